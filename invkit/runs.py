@@ -185,3 +185,93 @@ def top_resource_groups(spark: SparkSession, d: str) -> DataFrame:
 
 def trusted_partition_stats(spark: SparkSession, d: str) -> DataFrame:
     return kpi.trusted_partition_stats(_trusted(spark, d))
+
+
+# ---- landed objects ---------------------------------------------------------
+
+def _landing(spark, d):
+    ensure_conf(spark)
+    return read_table(spark, d, "landing_files")
+
+
+def _schema_fields(spark, d):
+    return read_table(spark, d, "schema_fields")
+
+
+def csv_scan(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.sources.landing import csv_records
+    return csv_records(_landing(spark, d))
+
+
+def csv_scan_inferred(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.csv_scan_inferred(_landing(spark, d))
+
+
+def expect_non_empty(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.expect_non_empty(_landing(spark, d))
+
+
+def expect_not_null(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.expect_not_null(_landing(spark, d))
+
+
+def validate_files(spark: SparkSession, d: str) -> DataFrame:
+    """Validate every landed object and append one validation event per object, partitioned by status."""
+    from invkit.operators import files
+    from invkit.plans import sinks
+    verdicts = files.validate_files(_landing(spark, d))
+    sinks.append(files.validation_events(verdicts), fresh_dir(spark, "validation_events"), ["status"])
+    return verdicts
+
+
+def normalize_headers(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.normalize_headers(_landing(spark, d))
+
+
+def header_layouts(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.header_layouts(_landing(spark, d))
+
+
+def profile_files(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.profile_files(_landing(spark, d))
+
+
+def rows_loaded(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.rows_loaded(_landing(spark, d), _schema_fields(spark, d))
+
+
+def load_rejections(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.load_rejections(_landing(spark, d), _schema_fields(spark, d))
+
+
+def load_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.load_reconciliation(_landing(spark, d), _schema_fields(spark, d))
+
+
+def object_versions(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.object_versions(_landing(spark, d))
+
+
+def missing_export_days(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.missing_export_days(_landing(spark, d))
+
+
+def daily_landing_summary(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.daily_landing_summary(_landing(spark, d), _schema_fields(spark, d))
+
+
+def approx_file_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import files
+    return files.approx_file_size_quantiles(_landing(spark, d))

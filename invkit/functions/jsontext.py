@@ -9,7 +9,7 @@ parses and holds the sentinel as its second and last element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invkit.functions.text import col_of, default_empty, strip_ws
@@ -25,13 +25,22 @@ def strict_json(c) -> Column:
     return F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+#: First character of a JSON text for each kind of value.
+OBJECT, ARRAY, STRING, NULL = "{", "[", '"', "n"
+
+
 def json_kind(v: Column) -> Column:
-    """Top-level JSON kind of a variant: OBJECT, ARRAY, STRING, VOID (null), BIGINT, ..."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z_]+)", 1)
+    """Kind of a variant as the first character of its JSON text.
+
+    Compare with OBJECT, ARRAY, STRING or NULL; any other character is a
+    number or a boolean. ``v`` appears once in the expression, which keeps
+    generated code small when kinds are tested repeatedly.
+    """
+    return F.substring(F.to_json(v), 1, 1)
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(json_kind(v) == F.lit("OBJECT"), F.lit(False))
+    return F.coalesce(json_kind(v) == F.lit(OBJECT), F.lit(False))
 
 
 def member(v: Column, key: str) -> Column:
@@ -39,30 +48,29 @@ def member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
-def tag_parts(tags) -> tuple[Column, Column, Column, Column]:
-    """(webapp_linked, rejected, tags_not_object, flag_not_string) for a raw tags text.
-
-    The text is NULL-defaulted and stripped first. ``webapp_linked``: a strict
-    JSON object whose ``WebAppLinked`` member is a string equal to 'true' in any
-    letter case. Rejected: strict JSON that is not an object, or an object whose
-    ``WebAppLinked`` member exists but is not a string. Empty or invalid JSON is
-    neither linked nor rejected.
-    """
-    v = strict_json(strip_ws(default_empty(col_of(tags))))
-    parsed = v.isNotNull()
-    obj = is_object(v)
-    flag = member(v, "WebAppLinked")
-    flag_is_string = F.coalesce(json_kind(flag) == F.lit("STRING"), F.lit(False))
-    not_object = parsed & ~obj
-    flag_not_string = obj & flag.isNotNull() & ~flag_is_string
-    linked = obj & flag_is_string & F.coalesce(
-        F.lower(F.try_variant_get(flag, "$", "string")) == F.lit("true"), F.lit(False))
-    return linked, not_object | flag_not_string, not_object, flag_not_string
-
+TAG_COLUMNS = ["_tags_linked", "_tags_rejected", "_tags_not_object", "_tags_flag_not_string"]
 
-def webapp_linked(tags) -> Column:
-    return tag_parts(tags)[0]
 
+def with_tag_flags(df: DataFrame, tags: str = "tags") -> DataFrame:
+    """Add the tag verdicts of each row's tags text as four boolean columns.
 
-def tag_rejected(tags) -> Column:
-    return tag_parts(tags)[1]
+    The text is NULL-defaulted and stripped first. ``_tags_linked``: a strict
+    JSON object whose ``WebAppLinked`` member is a string equal to 'true' in
+    any letter case. ``_tags_rejected``: strict JSON that is not an object
+    (``_tags_not_object``), or an object whose ``WebAppLinked`` member exists
+    but is not a string (``_tags_flag_not_string``). Empty or invalid JSON is
+    neither. The parse runs once per row; later steps read its result.
+    """
+    cols = [c for c in df.columns if c not in TAG_COLUMNS]
+    step = df.select(*cols, strict_json(strip_ws(default_empty(F.col(tags)))).alias("_tags_v"))
+    step = step.select(*cols, json_kind(F.col("_tags_v")).alias("_tags_kind"),
+                       member(F.col("_tags_v"), "WebAppLinked").alias("_tags_flag"))
+    step = step.select(*cols, "_tags_kind", "_tags_flag", json_kind(F.col("_tags_flag")).alias("_tags_flag_kind"))
+    obj = F.coalesce(F.col("_tags_kind") == F.lit(OBJECT), F.lit(False))
+    not_object = F.col("_tags_kind").isNotNull() & ~obj
+    flag_is_string = F.coalesce(F.col("_tags_flag_kind") == F.lit(STRING), F.lit(False))
+    flag_not_string = obj & F.col("_tags_flag").isNotNull() & ~flag_is_string
+    linked = obj & flag_is_string & F.coalesce(
+        F.lower(F.try_variant_get(F.col("_tags_flag"), "$", "string")) == F.lit("true"), F.lit(False))
+    return step.select(*cols, linked.alias("_tags_linked"), (not_object | flag_not_string).alias("_tags_rejected"),
+                       not_object.alias("_tags_not_object"), flag_not_string.alias("_tags_flag_not_string"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.functions.jsontext import is_object, json_kind, strict_json, tag_parts
+from invkit.functions.jsontext import STRING, is_object, json_kind, strict_json, with_tag_flags
 from invkit.functions.text import default_empty, present, strip_ws
 from invkit.session import ts_literal, utc_date
 
@@ -35,34 +35,38 @@ def filter_required_ids(raw: DataFrame) -> DataFrame:
     return raw.filter(has_required_ids())
 
 
-def clean_reject_reason(tags: str = "tags") -> Column:
-    """Why a row that passed the id filter cannot be cleaned, or NULL.
+def clean_reject_reason() -> Column:
+    """Why a flagged row (see :func:`with_tag_flags`) cannot be cleaned, or NULL.
 
     The first that applies: a NULL resource_name, location or type; stripped
     tags that are strict JSON but not an object; a WebAppLinked member that is
     not a string.
     """
-    _, _, not_object, flag_not_string = tag_parts(tags)
     return (F.when(F.col("resource_name").isNull(), F.lit("no_resource_name"))
             .when(F.col("location").isNull(), F.lit("no_location"))
             .when(F.col("type").isNull(), F.lit("no_type"))
-            .when(not_object, F.lit("tags_not_object"))
-            .when(flag_not_string, F.lit("flag_not_string")))
+            .when(F.col("_tags_not_object"), F.lit("tags_not_object"))
+            .when(F.col("_tags_flag_not_string"), F.lit("flag_not_string")))
 
 
 def is_clean_reject() -> Column:
-    nulls = _any([F.col(c).isNull() for c in schemas.CLEANABLE_REQUIRED])
-    return nulls | tag_parts("tags")[1]
+    """On a flagged row: a required column is NULL or the tags must be rejected."""
+    return _any([F.col(c).isNull() for c in schemas.CLEANABLE_REQUIRED]) | F.col("_tags_rejected")
+
+
+def flagged_rows(raw: DataFrame) -> DataFrame:
+    """Rows passing the id filter, with their tag verdict columns."""
+    return with_tag_flags(filter_required_ids(raw))
 
 
 def split_clean_rejects(raw: DataFrame) -> DataFrame:
     """Rows that pass the id filter but cannot be cleaned, unmodified."""
-    return filter_required_ids(raw).filter(is_clean_reject()).select(*schemas.RAW_COLUMNS)
+    return flagged_rows(raw).filter(is_clean_reject()).select(*schemas.RAW_COLUMNS)
 
 
 def cleanable_rows(raw: DataFrame) -> DataFrame:
-    """Rows that pass the id filter and can be cleaned (the complement of the rejects)."""
-    return filter_required_ids(raw).filter(~is_clean_reject())
+    """Rows that pass the id filter and can be cleaned, with their tag verdict columns."""
+    return flagged_rows(raw).filter(~is_clean_reject())
 
 
 def standard_columns() -> list[Column]:
@@ -100,7 +104,7 @@ def trusted_rows(raw: DataFrame, run_ts) -> DataFrame:
     return kept.select(
         *standard_columns(),
         ts.alias("ingestion_timestamp"),
-        tag_parts("tags")[0].alias("webapp_linked"),
+        F.col("_tags_linked").alias("webapp_linked"),
         F.substring(F.col("subscription_id"), 1, 8).alias("subscription_short"),
         utc_date(ts).alias("ingestion_date"),
     )
@@ -108,7 +112,7 @@ def trusted_rows(raw: DataFrame, run_ts) -> DataFrame:
 
 def dead_letter_reasons(raw: DataFrame) -> DataFrame:
     """Dead letters of the trusted stage counted per cleaned group and first cause."""
-    rejects = filter_required_ids(raw).withColumn("reason", clean_reject_reason()).filter(F.col("reason").isNotNull())
+    rejects = flagged_rows(raw).withColumn("reason", clean_reject_reason()).filter(F.col("reason").isNotNull())
     return (rejects.groupBy(F.upper(strip_ws("resource_group")).alias("resource_group"), "reason")
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -121,9 +125,8 @@ def dead_letter_lines(rejects: DataFrame) -> DataFrame:
 
 def tag_flags(raw: DataFrame) -> DataFrame:
     """Per distinct tags text (NULL included): its web-app flag and whether it is rejected."""
-    distinct = raw.select("tags").distinct()
-    linked, rejected, _, _ = tag_parts("tags")
-    return distinct.select("tags", linked.alias("webapp_linked"), rejected.alias("rejected"))
+    flags = with_tag_flags(raw.select("tags").distinct())
+    return flags.select("tags", F.col("_tags_linked").alias("webapp_linked"), F.col("_tags_rejected").alias("rejected"))
 
 
 def tag_key_frequency(raw: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def tag_key_frequency(raw: DataFrame) -> DataFrame:
                .select(F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("tag_key", "value")))
     return members.groupBy("tag_key").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(json_kind(F.col("value")) == F.lit("STRING")).alias("string_rows"),
+        F.count_if(json_kind(F.col("value")) == F.lit(STRING)).alias("string_rows"),
     )
 
 

@@ -94,8 +94,8 @@ def bad_row_metrics(spark: SparkSession, d: str) -> DataFrame:
 
 
 def raw_trusted_reconciliation(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.functions.jsontext import tag_parts
-    raw = _raw(spark, d)
+    from invkit.functions.jsontext import with_tag_flags
+    raw = with_tag_flags(_raw(spark, d))
     kept = cleaning.has_required_ids()
     reject = cleaning.is_clean_reject()
     trusted = kept & ~reject
@@ -106,7 +106,7 @@ def raw_trusted_reconciliation(spark: SparkSession, d: str) -> DataFrame:
         F.count_if(~kept).alias("dropped_rows"),
         F.count_if(kept & reject).alias("dead_letter_rows"),
         F.count_if(trusted).alias("trusted_rows"),
-        F.count_if(trusted & tag_parts("tags")[0]).alias("linked_rows"),
+        F.count_if(trusted & F.col("_tags_linked")).alias("linked_rows"),
         F.count_if(trusted & (rg != F.lit("")) & (ty != F.lit(""))).alias("countable_rows"),
     )
 
@@ -275,3 +275,154 @@ def daily_landing_summary(spark: SparkSession, d: str) -> DataFrame:
 def approx_file_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
     from invkit.operators import files
     return files.approx_file_size_quantiles(_landing(spark, d))
+
+
+def csv_load_append(spark: SparkSession, d: str) -> DataFrame:
+    """Load every landed export into a fresh raw table and return the rows appended."""
+    from invkit.plans import loading
+    paths = layers.LayerPaths(fresh_dir(spark, "layers"))
+    loading.csv_load_append(spark, _landing(spark, d), _schema_fields(spark, d), paths.raw, paths.load_events)
+    return spark.read.schema(schemas.RAW_SCHEMA).parquet(paths.raw)
+
+
+def daily_cycle(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.plans import loading
+    paths = layers.LayerPaths(fresh_dir(spark, "layers"))
+    loading.daily_cycle(spark, _raw(spark, d), _landing(spark, d), _schema_fields(spark, d), paths, run_ts_of(spark))
+    return layers.read_business(spark, paths.business)
+
+
+# ---- raw layer quality ----------------------------------------------------------
+
+def profile_table(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import profiling
+    return profiling.profile_table(_raw(spark, d))
+
+
+def whitespace_anomalies(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import profiling
+    return profiling.whitespace_anomalies(_raw(spark, d))
+
+
+def key_case_variants(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import profiling
+    return profiling.key_case_variants(_raw(spark, d))
+
+
+def duplicate_resource_ids(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import profiling
+    return profiling.duplicate_resource_ids(_raw(spark, d))
+
+
+def enforce_schema(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import profiling
+    return profiling.enforce_schema(_raw(spark, d), _schema_fields(spark, d))
+
+
+def approx_distinct_ids(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import profiling
+    return profiling.approx_distinct_ids(_raw(spark, d))
+
+
+def approx_distinct_resources_per_group(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import profiling
+    return profiling.approx_distinct_resources_per_group(_raw(spark, d))
+
+
+def approx_heavy_groups(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import profiling
+    return profiling.approx_heavy_groups(_raw(spark, d))
+
+
+# ---- notifications ------------------------------------------------------------
+
+def _envelopes(spark, d):
+    ensure_conf(spark)
+    return read_table(spark, d, "push_envelopes")
+
+
+def _events(spark, d):
+    ensure_conf(spark)
+    return read_table(spark, d, "bucket_events")
+
+
+def decode_notifications(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import notifications
+    return notifications.decode_notifications(_envelopes(spark, d))
+
+
+def dedup_notifications(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import notifications
+    return notifications.dedup_notifications(_envelopes(spark, d))
+
+
+def delivery_delays(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import notifications
+    return notifications.delivery_delays(_envelopes(spark, d)).drop("publish_time")
+
+
+def approx_delivery_delay_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import notifications
+    return notifications.approx_delivery_delay_quantiles(_envelopes(spark, d))
+
+
+def orphan_notifications(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import notifications
+    return notifications.orphan_notifications(_envelopes(spark, d), _events(spark, d), _landing(spark, d))
+
+
+def latest_object_state(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.plans import catalog
+    return catalog.merge_events(spark, _events(spark, d), fresh_dir(spark, "object_catalog"))
+
+
+def load_events(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.operators import notifications
+    outcomes = notifications.delivery_outcomes(_envelopes(spark, d), _landing(spark, d), _schema_fields(spark, d))
+    return notifications.load_events(outcomes)
+
+
+# ---- streams ------------------------------------------------------------------
+
+def stream_ingest(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.streaming import ingest
+    paths = ingest.IngestPaths(fresh_dir(spark, "stream_ingest"))
+    out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths)
+    return out.select("delivery_id", "status", "bucket", "name", "rows")
+
+
+def gated_ingest(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.streaming import ingest
+    paths = ingest.IngestPaths(fresh_dir(spark, "gated_ingest"))
+    out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths, gated=True)
+    return out.select("delivery_id", "status", "reason", "bucket", "name", "rows")
+
+
+def stream_dedup_ingest(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.streaming import ingest
+    paths = ingest.IngestPaths(fresh_dir(spark, "stream_dedup_ingest"))
+    out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths, dedup=True)
+    return out.select("message_id", "delivery_id", "status", "bucket", "name", "rows")
+
+
+def stream_validate(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.streaming import validate
+    return validate.run_validate(spark, d, _landing(spark, d), fresh_dir(spark, "stream_validate"))
+
+
+def events_per_hour(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.streaming import aggregates
+    ensure_conf(spark)
+    return aggregates.run_events_per_hour(spark, d, fresh_dir(spark, "events_per_hour"))
+
+
+def stream_kpi_running(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.streaming import aggregates
+    ensure_conf(spark)
+    return aggregates.run_kpi_running(spark, d, fresh_dir(spark, "stream_kpi_running"))
+
+
+def stream_trusted_incremental(spark: SparkSession, d: str) -> DataFrame:
+    from invkit.streaming import trusted
+    ensure_conf(spark)
+    return trusted.run_trusted_incremental(spark, d, fresh_dir(spark, "stream_trusted"))

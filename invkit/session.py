@@ -38,6 +38,9 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, **conf
     builder = SparkSession.builder.appName("invkit")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode every task runs inside the driver JVM.
+            builder = builder.config("spark.driver.memory", conf.pop("driver_memory", "8g"))
     merged = {**DEFAULT_CONF, **REQUIRED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions)}
     merged.update(conf)
     for k, v in merged.items():

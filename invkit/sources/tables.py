@@ -43,3 +43,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream of appended files.
+
+    A table kept as a folder streams every new file in it. A table kept as a
+    single ``<name>.parquet`` file streams from its parent folder, filtered to
+    that file name.
+    """
+    schema = KNOWN_SCHEMAS.get(name)
+    reader = spark.readStream
+    if schema is not None:
+        reader = reader.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    base = base_dir.rstrip("/")
+    if "://" not in base and os.path.isfile(f"{base}/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    return reader.parquet(table_path(base, name))

@@ -27,8 +27,11 @@ def strip_ws(c) -> Column:
 
 
 def present(c) -> Column:
-    """True when a value is neither NULL nor '' (whitespace counts as present)."""
-    return F.coalesce(col_of(c) != F.lit(""), F.lit(False))
+    """True when a value is neither NULL nor '' (whitespace counts as present).
+
+    Written as two simple predicates so both reach the Parquet scan as pushed filters.
+    """
+    return col_of(c).isNotNull() & (col_of(c) != F.lit(""))
 
 
 def missing(c) -> Column:

@@ -115,11 +115,9 @@ def build_trusted(spark: SparkSession, raw: DataFrame, paths: LayerPaths, run_ts
 
     rows = cleaning.trusted_rows(raw, when)
     sinks.check_required(rows, TRUSTED_REQUIRED)
-    obs = Observation("trusted_rows")
-    guarded = sinks.guard_required(rows, TRUSTED_REQUIRED).observe(obs, F.count(F.lit(1)).alias("rows"))
-    sinks.write_clustered(guarded, paths.trusted, "ingestion_date", schemas.KPI_KEYS,
-                          range_partition=range_partition)
-    written = int(obs.get["rows"])
+    guarded = sinks.guard_required(rows, TRUSTED_REQUIRED)
+    written = sinks.write_clustered(guarded, paths.trusted, "ingestion_date", schemas.KPI_KEYS,
+                                    range_partition=range_partition)
 
     lineage = sinks.lineage_rows(spark, "raw_inventory", "trusted_inventory", "processed_date", when,
                                  {when.date(): written})
@@ -146,12 +144,10 @@ def build_business(spark: SparkSession, trusted: DataFrame, paths: LayerPaths, r
 
     counts = kpi.business_rows(trusted, when)
     sinks.check_required(counts, BUSINESS_REQUIRED)
-    obs = Observation("business_rows")
-    guarded = sinks.guard_required(counts, BUSINESS_REQUIRED).observe(obs, F.count(F.lit(1)).alias("rows"))
+    guarded = sinks.guard_required(counts, BUSINESS_REQUIRED)
     # The aggregate is already hash-partitioned by its keys; sorting within
     # partitions clusters the files without another shuffle.
-    sinks.write_clustered(guarded, paths.business, "report_date", schemas.KPI_KEYS, range_partition=False)
-    written = int(obs.get["rows"])
+    written = sinks.write_clustered(guarded, paths.business, "report_date", schemas.KPI_KEYS, range_partition=False)
 
     lineage = sinks.lineage_rows(spark, "trusted_inventory", "business_counts", "report_date", when,
                                  {when.date(): written})

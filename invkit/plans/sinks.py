@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from invkit import schemas
@@ -52,7 +53,7 @@ def guard_required(df: DataFrame, required: list[str]) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str],
-                    mode: str = "overwrite", range_partition: bool = True) -> None:
+                    mode: str = "overwrite", range_partition: bool = True) -> int:
     """Write a day-partitioned table whose files are clustered by ``cluster_cols``.
 
     With ``range_partition`` the rows are range-partitioned on (partition
@@ -68,8 +69,11 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
         out = out.sortWithinPartitions(*keys, F.col("__tie")).drop("__tie")
     else:
         out = df.sortWithinPartitions(*keys)
+    obs = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
+    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     (out.write.mode(mode).option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).parquet(path))
+    return int(obs.get["rows"])
 
 
 def write_dead_letters(rejects: DataFrame, root: str, stage: str, run_id: str) -> str:

@@ -61,6 +61,9 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
     across several tasks instead of sending it to one. Each task then sorts its
     rows, so every file covers a narrow key range. ``mode='overwrite'`` replaces
     the whole table (static partition overwrite, so stale days disappear).
+    Returns the number of rows written, observed during the write itself; the
+    observation sits above the range exchange, so the pass that samples range
+    bounds is not counted.
     """
     keys = [F.col(partition_col)] + [F.col(c) for c in cluster_cols]
     if range_partition:

@@ -17,14 +17,23 @@ from invkit.functions.text import col_of, default_empty, strip_ws
 _SENTINEL = "~invkit-end-of-json-value~"
 
 
-def strict_json(c) -> Column:
-    """Variant of a text that is exactly one JSON value, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f',"{_SENTINEL}"]')))
+def wrapped_json(c) -> Column:
+    """The text parsed as the first element of ``[text, sentinel]`` (NULL if that is not JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f',"{_SENTINEL}"]')))
+
+
+def unwrap_json(wrapped: Column) -> Column:
+    """The value of a wrapped parse when the text was exactly one JSON value, else NULL."""
     exact = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
         wrapped, "$[2]", "variant").isNull()
     return F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def strict_json(c) -> Column:
+    """Variant of a text that is exactly one JSON value, else NULL."""
+    return unwrap_json(wrapped_json(c))
+
+
 #: First character of a JSON text for each kind of value.
 OBJECT, ARRAY, STRING, NULL = "{", "[", '"', "n"
 
@@ -48,7 +57,18 @@ def member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "variant")
 
 
-TAG_COLUMNS = ["_tags_linked", "_tags_rejected", "_tags_not_object", "_tags_flag_not_string"]
+TAG_COLUMNS = ["_tags_linked", "_tags_rejected", "_tags_not_object", "_tags_flag_not_string", "_tags_task"]
+
+
+def flags_ready() -> Column:
+    """Always true; referencing it in a filter keeps that filter above the tag parse.
+
+    ``_tags_task`` is the task's partition id, a non-deterministic value, so
+    the optimizer cannot push a filter that reads the tag verdicts below the
+    projection computing them. Without it, the pushed-down filter would inline
+    and repeat the JSON parse.
+    """
+    return F.col("_tags_task") >= F.lit(0)
 
 
 def with_tag_flags(df: DataFrame, tags: str = "tags") -> DataFrame:
@@ -62,7 +82,8 @@ def with_tag_flags(df: DataFrame, tags: str = "tags") -> DataFrame:
     neither. The parse runs once per row; later steps read its result.
     """
     cols = [c for c in df.columns if c not in TAG_COLUMNS]
-    step = df.select(*cols, strict_json(strip_ws(default_empty(F.col(tags)))).alias("_tags_v"))
+    step = df.select(*cols, wrapped_json(strip_ws(default_empty(F.col(tags)))).alias("_tags_w"))
+    step = step.select(*cols, unwrap_json(F.col("_tags_w")).alias("_tags_v"))
     step = step.select(*cols, json_kind(F.col("_tags_v")).alias("_tags_kind"),
                        member(F.col("_tags_v"), "WebAppLinked").alias("_tags_flag"))
     step = step.select(*cols, "_tags_kind", "_tags_flag", json_kind(F.col("_tags_flag")).alias("_tags_flag_kind"))
@@ -73,4 +94,5 @@ def with_tag_flags(df: DataFrame, tags: str = "tags") -> DataFrame:
     linked = obj & flag_is_string & F.coalesce(
         F.lower(F.try_variant_get(F.col("_tags_flag"), "$", "string")) == F.lit("true"), F.lit(False))
     return step.select(*cols, linked.alias("_tags_linked"), (not_object | flag_not_string).alias("_tags_rejected"),
-                       not_object.alias("_tags_not_object"), flag_not_string.alias("_tags_flag_not_string"))
+                       not_object.alias("_tags_not_object"), flag_not_string.alias("_tags_flag_not_string"),
+                       F.spark_partition_id().alias("_tags_task"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.functions.jsontext import STRING, is_object, json_kind, strict_json, with_tag_flags
+from invkit.functions.jsontext import STRING, flags_ready, is_object, json_kind, strict_json, with_tag_flags
 from invkit.functions.text import default_empty, present, strip_ws
 from invkit.session import ts_literal, utc_date
 
@@ -61,12 +61,12 @@ def flagged_rows(raw: DataFrame) -> DataFrame:
 
 def split_clean_rejects(raw: DataFrame) -> DataFrame:
     """Rows that pass the id filter but cannot be cleaned, unmodified."""
-    return flagged_rows(raw).filter(is_clean_reject()).select(*schemas.RAW_COLUMNS)
+    return flagged_rows(raw).filter(flags_ready() & is_clean_reject()).select(*schemas.RAW_COLUMNS)
 
 
 def cleanable_rows(raw: DataFrame) -> DataFrame:
     """Rows that pass the id filter and can be cleaned, with their tag verdict columns."""
-    return flagged_rows(raw).filter(~is_clean_reject())
+    return flagged_rows(raw).filter(flags_ready() & ~is_clean_reject())
 
 
 def standard_columns() -> list[Column]:
@@ -112,7 +112,8 @@ def trusted_rows(raw: DataFrame, run_ts) -> DataFrame:
 
 def dead_letter_reasons(raw: DataFrame) -> DataFrame:
     """Dead letters of the trusted stage counted per cleaned group and first cause."""
-    rejects = flagged_rows(raw).withColumn("reason", clean_reject_reason()).filter(F.col("reason").isNotNull())
+    rejects = flagged_rows(raw).withColumn("reason", clean_reject_reason()).filter(
+        flags_ready() & F.col("reason").isNotNull())
     return (rejects.groupBy(F.upper(strip_ws("resource_group")).alias("resource_group"), "reason")
             .agg(F.count(F.lit(1)).alias("rows")))
 

@@ -94,27 +94,40 @@ def read_business(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_trusted(spark: SparkSession, raw: DataFrame, paths: LayerPaths, run_ts=None,
-                  range_partition: bool = True) -> RunReport:
+                  range_partition: bool = False) -> RunReport:
     """Rebuild the trusted layer from raw.
 
     Rows failing the id filter are dropped; rows that cannot be cleaned are
     written, unmodified, as JSON-line dead letters; every other row is cleaned,
     enriched and written to the day-partitioned trusted table, which is
     replaced as a whole. Required columns are checked before the table is
-    touched. One lineage record per written day is appended. Rerunning with
+    touched. Files are sorted by day, group and type within each task; with
+    ``range_partition`` rows are first range-partitioned on those keys for a
+    global clustering, at the cost of a sampling pass and a shuffle. One lineage record per written day is appended. Rerunning with
     the same ``run_ts`` writes the same table.
     """
     ensure_conf(spark)
     when = to_utc_datetime(run_ts)
     run_id = _run_id(when)
 
-    rejects = cleaning.split_clean_rejects(raw)
+    # One pass writes the dead letters and, in the same scan, counts kept rows
+    # that would put a NULL into a REQUIRED trusted column, so the table is
+    # checked before it is touched without an extra pass over raw.
+    flagged = cleaning.flagged_rows(raw)
+    reject = cleaning.is_clean_reject()
+    cleaned = dict(zip(schemas.RAW_COLUMNS, cleaning.standard_columns()))
+    required_null = F.lit(False)
+    for c in schemas.RAW_REQUIRED:
+        required_null = required_null | cleaned[c].isNull()
     dl_obs = Observation("trusted_dead_letters")
-    dl_path = sinks.write_dead_letters(rejects.observe(dl_obs, F.count(F.lit(1)).alias("rows")),
-                                       paths.dead_letters, "trusted", run_id)
+    watched = flagged.observe(dl_obs, F.count_if(reject).alias("rows"),
+                              F.count_if(~reject & required_null).alias("required_nulls"))
+    rejects = watched.filter(cleaning.flags_ready() & reject).select(*schemas.RAW_COLUMNS)
+    dl_path = sinks.write_dead_letters(rejects, paths.dead_letters, "trusted", run_id)
+    if int(dl_obs.get["required_nulls"]):
+        raise sinks.RequiredFieldError(f"{dl_obs.get['required_nulls']} trusted rows would hold NULL in REQUIRED columns")
 
     rows = cleaning.trusted_rows(raw, when)
-    sinks.check_required(rows, TRUSTED_REQUIRED)
     guarded = sinks.guard_required(rows, TRUSTED_REQUIRED)
     written = sinks.write_clustered(guarded, paths.trusted, "ingestion_date", schemas.KPI_KEYS,
                                     range_partition=range_partition)
@@ -160,7 +173,7 @@ class RawTableMissing(FileNotFoundError):
 
 
 def inventory_refresh(spark: SparkSession, raw_path: str, paths: LayerPaths, run_ts=None,
-                      range_partition: bool = True) -> tuple[RunReport, RunReport]:
+                      range_partition: bool = False) -> tuple[RunReport, RunReport]:
     """Daily entry point: require the raw table, then rebuild trusted and business with one run time."""
     if not table_exists(spark, raw_path):
         raise RawTableMissing(f"raw table not found: {raw_path}")

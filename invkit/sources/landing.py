@@ -78,6 +78,20 @@ def is_utf8(content: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(content.cast("string")), F.lit(False))
 
 
+def _spread(objs: DataFrame) -> DataFrame:
+    """Spread objects over the cluster's task slots when the input has fewer partitions.
+
+    A small landing table can sit in one Parquet file, i.e. one task, while
+    tokenising is CPU-bound; a round-robin repartition then lets every core
+    parse. Large inputs already have more partitions than slots and are left
+    alone (no shuffle).
+    """
+    slots = objs.sparkSession.sparkContext.defaultParallelism
+    if objs.rdd.getNumPartitions() < slots:
+        return objs.repartition(slots)
+    return objs
+
+
 def csv_records(landing: DataFrame) -> DataFrame:
     """One row per CSV record of each valid UTF-8 object, the header included.
 
@@ -86,14 +100,14 @@ def csv_records(landing: DataFrame) -> DataFrame:
     part of the first field. Records keep their own field count.
     """
     objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content"))).select("generation", "content")
-    return objs.mapInPandas(_parser("csv"), RECORD_SCHEMA)
+    return _spread(objs).mapInPandas(_parser("csv"), RECORD_SCHEMA)
 
 
 def line_records(landing: DataFrame) -> DataFrame:
     """Records as a line-oriented validator sees them: split at every line
     break (including Unicode ones), then CSV-parsed line by line."""
     objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content"))).select("generation", "content")
-    return objs.mapInPandas(_parser("lines"), RECORD_SCHEMA)
+    return _spread(objs).mapInPandas(_parser("lines"), RECORD_SCHEMA)
 
 
 def strip_bom(fields: Column) -> Column:

@@ -117,16 +117,17 @@ def required_positions(schema_fields: DataFrame, table: str = "raw_inventory") -
     return [p for p, _, _, mode in schemas.declared_fields(schema_fields, table) if mode.upper() == "REQUIRED"]
 
 
-def load_checks(landing: DataFrame, schema_fields: DataFrame) -> DataFrame:
+def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Per object: whether an all-or-nothing load accepts it, and the first rule it breaks.
 
     Rules in order: ``empty_object`` (zero bytes), ``not_utf8``, ``field_count``
     (a data record without exactly 19 fields), ``quoted_line_break``,
     ``required_empty`` (an empty field at a REQUIRED position). ``record_no``
     and ``bad_records`` describe the records breaking the reported rule.
+    ``records`` may pass in the objects' CSV records when they are already at hand.
     """
     req = required_positions(schema_fields)
-    recs = csv_records(landing).filter(F.col("record_no") > 1)
+    recs = (records if records is not None else csv_records(landing)).filter(F.col("record_no") > 1)
     wrong_count = F.size("fields") != RAW_FIELD_COUNT
     line_break = F.exists("fields", lambda f: f.rlike("[\\r\\n]"))
     req_empty = F.lit(False)
@@ -170,11 +171,13 @@ def bind_raw(records: DataFrame, schema_fields: DataFrame) -> DataFrame:
     return records.select(*cols)
 
 
-def accepted_records(landing: DataFrame, schema_fields: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+def accepted_records(landing: DataFrame, schema_fields: DataFrame, checks: DataFrame | None = None,
+                     records: DataFrame | None = None) -> DataFrame:
     """Data records of accepted objects, with their generation and record number."""
-    checks = checks if checks is not None else load_checks(landing, schema_fields)
+    records = records if records is not None else csv_records(landing)
+    checks = checks if checks is not None else load_checks(landing, schema_fields, records)
     ok = checks.filter("accepted").select("generation")
-    return csv_records(landing).filter(F.col("record_no") > 1).join(ok, "generation", "left_semi")
+    return records.filter(F.col("record_no") > 1).join(ok, "generation", "left_semi")
 
 
 def csv_load_rows(landing: DataFrame, schema_fields: DataFrame) -> DataFrame:
@@ -376,3 +379,31 @@ def daily_landing_summary(landing: DataFrame, schema_fields: DataFrame) -> DataF
         F.count_if("passed").alias("passed"), F.count_if("accepted").alias("loaded"),
         F.sum(F.when(F.col("accepted"), F.col("rows_loaded")).otherwise(0)).cast("long").alias("rows_loaded"),
         F.count_if("reloaded").alias("reloaded_names"))
+
+
+OBJECT_VERSIONS_SQL = """
+WITH v AS (
+  SELECT generation, bucket, name, time_created, sha256(content) AS digest, octet_length(content) AS n,
+         count(*) OVER (PARTITION BY bucket, name) AS versions
+  FROM landing_files
+)
+SELECT generation, bucket, name,
+       CAST(row_number() OVER w AS INTEGER) AS version_no,
+       lag(generation) OVER w AS previous_generation,
+       CASE WHEN row_number() OVER w > 1 THEN lag(digest) OVER w = digest AND lag(n) OVER w = n END AS same_content
+FROM v WHERE versions >= 2
+WINDOW w AS (PARTITION BY bucket, name ORDER BY time_created, generation)
+"""
+
+MISSING_EXPORT_DAYS_SQL = """
+WITH d AS (
+  SELECT DISTINCT CAST(timezone('UTC', time_created) AS DATE) AS d FROM landing_files
+  WHERE bucket = 'inv-landing-zone' AND content_type = 'text/csv' AND size_bytes > 0
+),
+cal AS (
+  SELECT CAST(x AS DATE) AS day FROM (SELECT min(d) AS lo, max(d) AS hi FROM d),
+       generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(x)
+)
+SELECT day, CAST(day - (SELECT max(d) FROM d WHERE d < day) AS INTEGER) AS days_since_last
+FROM cal WHERE day NOT IN (SELECT d FROM d)
+"""

@@ -218,3 +218,27 @@ SPLIT_KEY_REJECTS_SQL = """
 SELECT * FROM trusted_inventory
 WHERE coalesce(resource_group, '') = '' OR coalesce(type, '') = ''
 """
+
+
+def _pinned_date_sql() -> str:
+    from invkit.session import PINNED_RUN_TS
+    return PINNED_RUN_TS[:10]
+
+
+#: Business rows of a rebuild at the pinned run time used by registered jobs.
+BUILD_BUSINESS_SQL = f"""
+SELECT resource_group, type, count(*) AS resource_count, DATE '{_pinned_date_sql()}' AS report_date
+FROM trusted_inventory
+WHERE coalesce(resource_group, '') <> '' AND coalesce(type, '') <> ''
+GROUP BY resource_group, type
+"""
+
+LINEAGE_BUSINESS_SQL = f"""
+SELECT 'trusted_inventory' AS source, 'business_counts' AS target, 'inventory_entry_group' AS entry_group,
+       'inventory_tag_template' AS tag_template, 'report_date' AS tag_field,
+       TIMESTAMP '{_pinned_date_sql()} 00:00:00' AS tagged_at, DATE '{_pinned_date_sql()}' AS partition_date,
+       count(*) AS row_count
+FROM (SELECT DISTINCT resource_group, type FROM trusted_inventory
+      WHERE coalesce(resource_group, '') <> '' AND coalesce(type, '') <> '')
+HAVING count(*) > 0
+"""

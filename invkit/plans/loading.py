@@ -6,6 +6,7 @@ import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from invkit import schemas
 from invkit.functions.text import pascal_to_snake
@@ -16,18 +17,21 @@ from invkit.session import ensure_conf, to_utc_datetime
 
 @dataclasses.dataclass
 class LoadReport:
+    """Where a load wrote, and one verdict row per object (generation, name, accepted, reason, rows_loaded)."""
+
     appended_path: str
     events_path: str
-    checks: DataFrame
+    objects: list
 
 
-def load_events_per_object(checks: DataFrame, landing: DataFrame) -> DataFrame:
+def load_events_per_object(checks: DataFrame, landing: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """One load event per object: rows loaded, or an error code with the rule broken.
 
     ``details`` also carries the object's header converted to snake_case, the
     names a load writes.
     """
-    header = files.csv_records(landing).filter(F.col("record_no") == 1).select(
+    records = records if records is not None else files.csv_records(landing)
+    header = records.filter(F.col("record_no") == 1).select(
         "generation", F.concat_ws(",", F.transform(files.strip_bom(F.col("fields")), pascal_to_snake)).alias("snake"))
     j = checks.join(header, "generation", "left")
     details = F.when(F.col("accepted"), F.concat(F.lit("columns: "), F.coalesce("snake", F.lit("")))).otherwise(
@@ -51,11 +55,20 @@ def csv_load_append(spark: SparkSession, landing: DataFrame, schema_fields: Data
     declared = [name for _, name, _, _ in schemas.declared_fields(schema_fields, "raw_inventory")]
     if declared != schemas.RAW_COLUMNS:
         raise sinks.RequiredFieldError(f"declared raw schema differs from the load layout: {declared}")
-    checks = files.load_checks(landing, schema_fields).cache()
-    rows = files.bind_raw(files.accepted_records(landing, schema_fields, checks), schema_fields)
-    rows.write.mode("append").parquet(raw_path)
-    sinks.append(load_events_per_object(checks, landing), events_path, ["status"])
-    return LoadReport(raw_path, events_path, checks)
+    # Tokenising is the expensive step and its records feed the checks, the
+    # appended rows and the events, so they are kept (spilling to disk) for
+    # the duration of the load; a lost executor recomputes its share.
+    records = files.csv_records(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    checks = files.load_checks(landing, schema_fields, records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = files.bind_raw(files.accepted_records(landing, schema_fields, checks, records), schema_fields)
+        rows.write.mode("append").parquet(raw_path)
+        sinks.append(load_events_per_object(checks, landing, records), events_path, ["status"])
+        summary = checks.select("generation", "name", "accepted", "reason", "rows_loaded").collect()
+    finally:
+        checks.unpersist()
+        records.unpersist()
+    return LoadReport(raw_path, events_path, summary)
 
 
 def daily_cycle(spark: SparkSession, raw: DataFrame, landing: DataFrame, schema_fields: DataFrame,

@@ -78,12 +78,13 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing
         decoded = notifications.deliveries(batch).persist()
         named = decoded.filter(F.col("status") == "decoded").select("bucket", "name").distinct()
         objects = landing.join(named, ["bucket", "name"], "left_semi").persist()
-        checks = files.load_checks(objects, schema_fields).persist()
+        records = files.csv_records(objects).persist()
+        checks = files.load_checks(objects, schema_fields, records).persist()
         outcomes = notifications.delivery_outcomes(batch, objects, schema_fields, gated=gated, checks=checks,
                                                    decoded=decoded).persist()
         outcomes.select(*OUTCOME_SCHEMA.fieldNames()).write.mode("overwrite").parquet(batch_dir(paths.outcomes, batch_id))
         loaded = outcomes.filter(F.col("status") == "loaded").select("delivery_id", "generation")
-        recs = files.accepted_records(objects, schema_fields, checks).join(loaded, "generation")
+        recs = files.accepted_records(objects, schema_fields, checks, records).join(loaded, "generation")
         files.bind_raw(recs, schema_fields).write.mode("overwrite").parquet(batch_dir(paths.raw, batch_id))
         (notifications.load_events(outcomes).write.mode("overwrite").partitionBy("status")
          .parquet(batch_dir(paths.load_events, batch_id)))
@@ -93,7 +94,7 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing
                 F.when(F.col("reason") == "passed", F.lit("success")).otherwise(F.lit("error")).alias("status"),
                 "reason")
             ev.write.mode("overwrite").partitionBy("status").parquet(batch_dir(paths.validation_events, batch_id))
-        for cached in (outcomes, checks, objects, decoded):
+        for cached in (outcomes, checks, records, objects, decoded):
             cached.unpersist()
     finally:
         batch.unpersist()

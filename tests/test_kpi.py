@@ -5,26 +5,36 @@ import datetime as dt
 import duckdb
 import pytest
 
-from invkit.operators import cleaning, kpi, profiling
+from invkit import runs
+from invkit.operators import cleaning, files, kpi, notifications, profiling
 from invkit.plans import layers
 from invkit.sources.tables import read_table
 
 ORACLES = {
-    "count_per_key": (kpi.count_per_key, kpi.COUNT_PER_KEY_SQL, "trusted_inventory"),
-    "distinct_resources_per_key": (kpi.distinct_resources_per_key, kpi.DISTINCT_RESOURCES_PER_KEY_SQL, "trusted_inventory"),
-    "counts_by_location": (kpi.counts_by_location, kpi.COUNTS_BY_LOCATION_SQL, "trusted_inventory"),
-    "counts_rollup": (kpi.counts_rollup, kpi.COUNTS_ROLLUP_SQL, "trusted_inventory"),
-    "ownership_gaps": (kpi.ownership_gaps, kpi.OWNERSHIP_GAPS_SQL, "trusted_inventory"),
-    "counts_by_team_domain": (kpi.counts_by_team_domain, kpi.COUNTS_BY_TEAM_DOMAIN_SQL, "trusted_inventory"),
-    "subscription_summary": (kpi.subscription_summary, kpi.SUBSCRIPTION_SUMMARY_SQL, "trusted_inventory"),
-    "top_resource_groups": (kpi.top_resource_groups, kpi.TOP_RESOURCE_GROUPS_SQL, "trusted_inventory"),
-    "trusted_partition_stats": (kpi.trusted_partition_stats, kpi.TRUSTED_PARTITION_STATS_SQL, "trusted_inventory"),
-    "filter_group_keys": (kpi.filter_group_keys, kpi.FILTER_GROUP_KEYS_SQL, "trusted_inventory"),
-    "split_key_rejects": (kpi.split_key_rejects, kpi.SPLIT_KEY_REJECTS_SQL, "trusted_inventory"),
-    "filter_required_ids": (cleaning.filter_required_ids, cleaning.FILTER_REQUIRED_IDS_SQL, "raw_inventory"),
-    "profile_table": (profiling.profile_table, profiling.PROFILE_TABLE_SQL, "raw_inventory"),
-    "duplicate_resource_ids": (profiling.duplicate_resource_ids, profiling.DUPLICATE_RESOURCE_IDS_SQL, "raw_inventory"),
+    "count_per_key": kpi.COUNT_PER_KEY_SQL,
+    "distinct_resources_per_key": kpi.DISTINCT_RESOURCES_PER_KEY_SQL,
+    "counts_by_location": kpi.COUNTS_BY_LOCATION_SQL,
+    "counts_rollup": kpi.COUNTS_ROLLUP_SQL,
+    "ownership_gaps": kpi.OWNERSHIP_GAPS_SQL,
+    "counts_by_team_domain": kpi.COUNTS_BY_TEAM_DOMAIN_SQL,
+    "subscription_summary": kpi.SUBSCRIPTION_SUMMARY_SQL,
+    "top_resource_groups": kpi.TOP_RESOURCE_GROUPS_SQL,
+    "trusted_partition_stats": kpi.TRUSTED_PARTITION_STATS_SQL,
+    "filter_group_keys": kpi.FILTER_GROUP_KEYS_SQL,
+    "split_key_rejects": kpi.SPLIT_KEY_REJECTS_SQL,
+    "build_business": kpi.BUILD_BUSINESS_SQL,
+    "lineage_business": kpi.LINEAGE_BUSINESS_SQL,
+    "filter_required_ids": cleaning.FILTER_REQUIRED_IDS_SQL,
+    "profile_table": profiling.PROFILE_TABLE_SQL,
+    "duplicate_resource_ids": profiling.DUPLICATE_RESOURCE_IDS_SQL,
+    "key_case_variants": profiling.KEY_CASE_VARIANTS_SQL,
+    "approx_heavy_groups": profiling.APPROX_HEAVY_GROUPS_SQL,
+    "enforce_schema": profiling.ENFORCE_SCHEMA_SQL,
+    "object_versions": files.OBJECT_VERSIONS_SQL,
+    "missing_export_days": files.MISSING_EXPORT_DAYS_SQL,
+    "latest_object_state": notifications.LATEST_OBJECT_STATE_SQL,
 }
+TABLES = ["raw_inventory", "trusted_inventory", "landing_files", "push_envelopes", "bucket_events", "schema_fields"]
 
 
 def _norm(row):
@@ -40,12 +50,12 @@ def _norm(row):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_duckdb(spark, tables, name):
-    op, sql, table = ORACLES[name]
-    got = sorted((_norm(r) for r in op(read_table(spark, tables, table)).collect()), key=repr)
+    got = sorted((_norm(r) for r in getattr(runs, name)(spark, tables).collect()), key=repr)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{tables}/{table}.parquet'")
-    want = sorted((_norm(r) for r in con.execute(sql).fetchall()), key=repr)
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{tables}/{table}.parquet'")
+    want = sorted((_norm(r) for r in con.execute(ORACLES[name]).fetchall()), key=repr)
     assert got == want
 
 

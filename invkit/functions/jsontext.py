@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invkit.functions.text import col_of, default_empty, strip_ws
+from invkit.session import ensure_conf
 
 _SENTINEL = "~invkit-end-of-json-value~"
 
@@ -81,6 +82,7 @@ def with_tag_flags(df: DataFrame, tags: str = "tags") -> DataFrame:
     but is not a string (``_tags_flag_not_string``). Empty or invalid JSON is
     neither. The parse runs once per row; later steps read its result.
     """
+    ensure_conf(df.sparkSession)
     cols = [c for c in df.columns if c not in TAG_COLUMNS]
     step = df.select(*cols, wrapped_json(strip_ws(default_empty(F.col(tags)))).alias("_tags_w"))
     step = step.select(*cols, unwrap_json(F.col("_tags_w")).alias("_tags_v"))

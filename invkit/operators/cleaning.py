@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from invkit import schemas
 from invkit.functions.jsontext import STRING, flags_ready, is_object, json_kind, strict_json, with_tag_flags
 from invkit.functions.text import default_empty, present, strip_ws
-from invkit.session import ts_literal, utc_date
+from invkit.session import ensure_conf, ts_literal, utc_date
 
 
 def _all(cols: list[Column]) -> Column:
@@ -136,6 +136,7 @@ def tag_key_frequency(raw: DataFrame) -> DataFrame:
     A key repeated inside one object counts once (the last value wins); string_rows
     counts rows whose value for the key is a JSON string.
     """
+    ensure_conf(raw.sparkSession)
     v = strict_json(strip_ws(default_empty("tags")))
     members = (raw.select(v.alias("v")).filter(is_object(F.col("v")))
                .select(F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("tag_key", "value")))

@@ -222,15 +222,14 @@ def header_layouts(landing: DataFrame) -> DataFrame:
     objs = landing.filter((F.length("content") > 0) & is_utf8(F.col("content")))
     line = F.regexp_extract(F.col("content").cast("string"), r"^([^\r\n]*)", 1)
     lines = objs.select("generation", "time_created", line.alias("header_line"))
-    unquoted = F.regexp_replace(F.col("header_line"), r'"[^"]*"', "")
-    columns = F.when(F.col("header_line") == "", F.lit(0)).otherwise(
-        F.size(F.split(unquoted, ",", -1)))
     header = csv_records(landing).filter(F.col("record_no") == 1).select("generation", "fields")
     names = F.transform(F.col("fields"), lambda f: pascal_to_snake(f))
     raw = F.array(*[F.lit(c) for c in schemas.RAW_COLUMNS])
     raw_alt = F.array(*[F.lit("resource_id" if c == "id" else c) for c in schemas.RAW_COLUMNS])
     matches = F.coalesce((names == raw) | (names == raw_alt), F.lit(False))
-    per = lines.join(header.select("generation", matches.alias("matches_raw")), "generation", "left")
+    per = lines.join(header.select("generation", matches.alias("matches_raw"), F.size("fields").alias("n")),
+                     "generation", "left")
+    columns = F.when(F.col("header_line") == "", F.lit(0)).otherwise(F.coalesce(F.col("n"), F.lit(0)))
     return per.groupBy("header_line").agg(
         F.count(F.lit(1)).alias("objects"), F.min("time_created").alias("first_seen"),
         F.max("time_created").alias("last_seen"),

@@ -113,3 +113,15 @@ def test_reconciliation_law(spark, tables):
     from invkit import runs
     r = runs.raw_trusted_reconciliation(spark, tables).first()
     assert r.raw_rows == r.dropped_rows + r.dead_letter_rows + r.trusted_rows
+
+
+def test_refresh_requires_raw_and_counts_agree(spark, tables, tmp_path):
+    import pytest
+    from invkit import runs
+    paths = layers.LayerPaths(str(tmp_path / "r"))
+    with pytest.raises(layers.RawTableMissing):
+        layers.inventory_refresh(spark, str(tmp_path / "absent"), paths, RUN_TS)
+    assert not (tmp_path / "r").exists()
+    layers.inventory_refresh(spark, f"{tables}/raw_inventory.parquet", paths, RUN_TS)
+    total = layers.read_business(spark, paths.business).agg(F.sum("resource_count")).first()[0] or 0
+    assert total == runs.raw_trusted_reconciliation(spark, tables).first().countable_rows

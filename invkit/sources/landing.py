@@ -17,10 +17,15 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The tokeniser runs in Python workers. Its functions are shipped by value, so
+# executors need only the standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("generation", T.LongType()),
     T.StructField("record_no", T.LongType()),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from invkit import schemas
 from invkit.functions.text import pascal_to_snake
 from invkit.session import utc_date
-from invkit.sources.landing import csv_records, is_utf8, line_records, strip_bom
+from invkit.sources.landing import csv_records, is_utf8, parse_objects, strip_bom
 
 #: Cell texts a profiling read treats as missing (exact, case-sensitive).
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -29,27 +29,27 @@ RAW_FIELD_COUNT = len(schemas.RAW_COLUMNS)
 
 def objects(landing: DataFrame) -> DataFrame:
     """One row per object version, without its bytes."""
-    return landing.select("generation", "bucket", "name", "content_type", "size_bytes", "time_created",
-                          is_utf8(F.col("content")).alias("utf8"), (F.length("content") == 0).alias("zero_bytes"))
+    return landing.select("generation", "bucket", "name", "content_type", "size_bytes", "time_created")
 
 
-def record_counts(records: DataFrame) -> DataFrame:
-    """Per object: its header fields and number of data records (records after the first)."""
-    return records.groupBy("generation").agg(
-        F.max_by(F.when(F.col("record_no") == 1, F.col("fields")), F.col("record_no") == 1).alias("header"),
-        F.count_if(F.col("record_no") > 1).alias("data_records"),
-    )
+def _header() -> Column:
+    """Aggregate: the object's first record (its header), from parsed rows."""
+    return F.max_by(F.when(F.col("record_no") == 1, F.col("fields")), F.col("record_no") == 1).alias("header")
 
 
 # ---- expectations and the validator ----------------------------------------
 
 def expect_non_empty(landing: DataFrame) -> DataFrame:
-    """Objects with no data record (zero bytes or header only) fail."""
-    counts = record_counts(csv_records(landing)).select("generation", "data_records")
-    out = objects(landing).join(counts, "generation", "left")
-    data_records = F.when(~F.col("utf8"), F.lit(None).cast("long")).otherwise(F.coalesce("data_records", F.lit(0)))
-    return out.select("generation", data_records.alias("data_records"),
-                      F.coalesce(data_records > 0, F.lit(False)).alias("passed"))
+    """Objects with no data record (zero bytes or header only) fail.
+
+    One parse of the bytes gives, per object, its UTF-8 status and records; a
+    single aggregate turns them into the verdict.
+    """
+    stats = parse_objects(landing, "csv").groupBy("generation").agg(
+        F.max("utf8").alias("utf8"), F.count_if(F.col("record_no") > 1).alias("n"))
+    data_records = F.when(F.col("utf8"), F.col("n"))
+    return stats.select("generation", data_records.alias("data_records"),
+                        F.coalesce(data_records > 0, F.lit(False)).alias("passed"))
 
 
 def _first_position(header: Column, column: str) -> Column:
@@ -62,17 +62,25 @@ def _last_position(header: Column, column: str) -> Column:
 
 
 def expect_not_null(landing: DataFrame, column: str = VALIDATED_COLUMN) -> DataFrame:
-    """Per object with data: is the column in the header, and how many records are too short to hold it."""
-    recs = csv_records(landing)
-    counts = record_counts(recs).filter(F.col("data_records") > 0)
-    pos = counts.select("generation", _first_position(F.col("header"), column).alias("pos"))
-    sizes = (recs.filter(F.col("record_no") > 1).groupBy("generation", F.size("fields").alias("n"))
-             .agg(F.count(F.lit(1)).alias("records")))
-    short = (sizes.join(pos, "generation").filter(F.col("n") < F.col("pos"))
-             .groupBy("generation").agg(F.sum("records").alias("short")))
-    out = pos.join(short, "generation", "left")
-    has = F.col("pos") > 0
-    null_count = F.when(has, F.coalesce(F.col("short"), F.lit(0))).cast("long")
+    """Per object with data: is the column in the header, and how many records are too short to hold it.
+
+    Records are first counted per (object, field count), so the per-object
+    step sees a short list of field counts rather than every record.
+    """
+    parsed = parse_objects(landing, "csv").filter(F.col("record_no") >= 1)
+    widths = parsed.groupBy(
+        "generation", F.when(F.col("record_no") == 1, F.col("fields")).alias("h"),
+        F.when(F.col("record_no") > 1, F.size("fields")).alias("n")).agg(F.count(F.lit(1)).alias("records"))
+    per = widths.groupBy("generation").agg(
+        F.max_by("h", F.col("h").isNotNull()).alias("header"),
+        F.sum(F.when(F.col("n").isNotNull(), F.col("records"))).alias("data_records"),
+        F.collect_list(F.when(F.col("n").isNotNull(), F.struct("n", "records"))).alias("widths"))
+    pos = _first_position(F.col("header"), column)
+    short = F.aggregate(F.filter("widths", lambda w: w["n"] < pos), F.lit(0).cast("long"),
+                        lambda acc, w: acc + w["records"])
+    out = per.filter(F.col("data_records") > 0)
+    has = pos > 0
+    null_count = F.when(has, short).cast("long")
     return out.select("generation", has.alias("has_column"), null_count.alias("null_count"),
                       (has & (null_count == 0)).alias("passed"))
 
@@ -85,9 +93,8 @@ def validate_files(landing: DataFrame, column: str = VALIDATED_COLUMN) -> DataFr
     data record too short to hold the column), else ``passed``. The text is
     split at every line break before CSV parsing, as a line-based validator does.
     """
-    recs = line_records(landing)
-    stats = recs.groupBy("generation").agg(
-        F.max_by(F.when(F.col("record_no") == 1, F.col("fields")), F.col("record_no") == 1).alias("header"),
+    stats = parse_objects(landing, "lines").groupBy("generation").agg(
+        F.max("utf8").alias("utf8"), _header(),
         F.count_if(F.col("record_no") > 1).alias("data_records"),
         F.min(F.when(F.col("record_no") > 1, F.size("fields"))).alias("min_fields"),
     )
@@ -124,17 +131,22 @@ def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame
     (a data record without exactly 19 fields), ``quoted_line_break``,
     ``required_empty`` (an empty field at a REQUIRED position). ``record_no``
     and ``bad_records`` describe the records breaking the reported rule.
-    ``records`` may pass in the objects' CSV records when they are already at hand.
+    ``records`` may pass in the objects' parsed rows (:func:`parse_objects`) when already at hand.
     """
     req = required_positions(schema_fields)
-    recs = (records if records is not None else csv_records(landing)).filter(F.col("record_no") > 1)
+    parsed = records if records is not None else parse_objects(landing, "csv")
     wrong_count = F.size("fields") != RAW_FIELD_COUNT
     line_break = F.exists("fields", lambda f: f.rlike("[\\r\\n]"))
     req_empty = F.lit(False)
     for p in req:
         req_empty = req_empty | F.coalesce(F.try_element_at("fields", F.lit(p)) == F.lit(""), F.lit(False))
-    stats = recs.groupBy("generation").agg(
-        F.count(F.lit(1)).alias("data_records"),
+    data = F.col("record_no") > 1
+    wrong_count = data & wrong_count
+    line_break = data & line_break
+    req_empty = data & req_empty
+    stats = parsed.groupBy("generation").agg(
+        F.max("utf8").alias("utf8"), F.max("n_bytes").alias("n_bytes"),
+        F.count_if(data).alias("data_records"),
         F.count_if(wrong_count).alias("n_count"), F.min(F.when(wrong_count, F.col("record_no"))).alias("r_count"),
         F.count_if(line_break).alias("n_break"), F.min(F.when(line_break, F.col("record_no"))).alias("r_break"),
         F.count_if(req_empty).alias("n_req"), F.min(F.when(req_empty, F.col("record_no"))).alias("r_req"),
@@ -144,7 +156,7 @@ def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame
     def n(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
 
-    reason = (F.when(F.col("zero_bytes"), F.lit("empty_object"))
+    reason = (F.when(F.col("n_bytes") == 0, F.lit("empty_object"))
               .when(~F.col("utf8"), F.lit("not_utf8"))
               .when(n("n_count") > 0, F.lit("field_count"))
               .when(n("n_break") > 0, F.lit("quoted_line_break"))
@@ -173,11 +185,15 @@ def bind_raw(records: DataFrame, schema_fields: DataFrame) -> DataFrame:
 
 def accepted_records(landing: DataFrame, schema_fields: DataFrame, checks: DataFrame | None = None,
                      records: DataFrame | None = None) -> DataFrame:
-    """Data records of accepted objects, with their generation and record number."""
-    records = records if records is not None else csv_records(landing)
+    """Data records of accepted objects, with their generation and record number.
+
+    ``records`` may pass in the objects' parsed rows (:func:`parse_objects`) when already at hand.
+    """
+    records = records if records is not None else parse_objects(landing, "csv")
     checks = checks if checks is not None else load_checks(landing, schema_fields, records)
     ok = checks.filter("accepted").select("generation")
-    return records.filter(F.col("record_no") > 1).join(ok, "generation", "left_semi")
+    return records.filter(F.col("record_no") > 1).select("generation", "record_no", "fields").join(
+        ok, "generation", "left_semi")
 
 
 def csv_load_rows(landing: DataFrame, schema_fields: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def load_events_per_object(checks: DataFrame, landing: DataFrame, records: DataF
     ``details`` also carries the object's header converted to snake_case, the
     names a load writes.
     """
-    records = records if records is not None else files.csv_records(landing)
+    records = records if records is not None else files.parse_objects(landing, "csv")
     header = records.filter(F.col("record_no") == 1).select(
         "generation", F.concat_ws(",", F.transform(files.strip_bom(F.col("fields")), pascal_to_snake)).alias("snake"))
     j = checks.join(header, "generation", "left")
@@ -58,7 +58,7 @@ def csv_load_append(spark: SparkSession, landing: DataFrame, schema_fields: Data
     # Tokenising is the expensive step and its records feed the checks, the
     # appended rows and the events, so they are kept (spilling to disk) for
     # the duration of the load; a lost executor recomputes its share.
-    records = files.csv_records(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    records = files.parse_objects(landing, "csv").persist(StorageLevel.MEMORY_AND_DISK)
     checks = files.load_checks(landing, schema_fields, records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = files.bind_raw(files.accepted_records(landing, schema_fields, checks, records), schema_fields)

@@ -32,6 +32,13 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("fields", T.ArrayType(T.StringType())),
 ])
 
+#: Parse output: one status row per object (record_no 0: whether its bytes are
+#: UTF-8 and how many there are) followed by its records (record_no 1, 2, ...).
+PARSED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [
+    T.StructField("utf8", T.BooleanType()),
+    T.StructField("n_bytes", T.LongType()),
+])
+
 BOM = "﻿"
 
 
@@ -61,19 +68,30 @@ def _parser(mode: str):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(sys.maxsize)
         for batch in batches:
-            gens, nos, fields = [], [], []
+            gens, nos, fields, utf8, sizes = [], [], [], [], []
             for gen, content in zip(batch["generation"], batch["content"]):
+                raw = bytes(content) if content is not None else b""
                 try:
-                    text = bytes(content).decode("utf-8")
+                    text = raw.decode("utf-8")
+                    ok = True
                 except UnicodeDecodeError:
-                    continue
+                    text, ok = "", False
+                gens.append(int(gen))
+                nos.append(0)
+                fields.append(None)
+                utf8.append(ok)
+                sizes.append(len(raw))
                 for no, rec in enumerate(split(text), start=1):
                     gens.append(int(gen))
                     nos.append(no)
                     fields.append(rec)
+                    utf8.append(None)
+                    sizes.append(None)
             yield pd.DataFrame({"generation": pd.Series(gens, dtype="int64"),
                                 "record_no": pd.Series(nos, dtype="int64"),
-                                "fields": pd.Series(fields, dtype="object")})
+                                "fields": pd.Series(fields, dtype="object"),
+                                "utf8": pd.Series(utf8, dtype="object"),
+                                "n_bytes": pd.Series(sizes, dtype="Int64")})
 
     return parse
 
@@ -97,6 +115,18 @@ def _spread(objs: DataFrame) -> DataFrame:
     return objs
 
 
+def parse_objects(landing: DataFrame, mode: str = "csv") -> DataFrame:
+    """Every object's status row and records in one pass over its bytes (see PARSED_SCHEMA).
+
+    ``mode='csv'``: comma, double quotes, line ends \\n, \\r\\n or \\r outside
+    quotes; a quoted field keeps its line breaks; blank lines give no record;
+    a leading byte-order mark stays part of the first field. ``mode='lines'``:
+    the text is first split at every line break (including Unicode ones) and
+    each line is CSV-parsed, as a line-based validator does.
+    """
+    return _spread(landing.select("generation", "content")).mapInPandas(_parser(mode), PARSED_SCHEMA)
+
+
 def csv_records(landing: DataFrame) -> DataFrame:
     """One row per CSV record of each valid UTF-8 object, the header included.
 
@@ -104,15 +134,14 @@ def csv_records(landing: DataFrame) -> DataFrame:
     breaks, blank lines give no record, and a leading byte-order mark stays
     part of the first field. Records keep their own field count.
     """
-    objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content"))).select("generation", "content")
-    return _spread(objs).mapInPandas(_parser("csv"), RECORD_SCHEMA)
+    objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content")))
+    return parse_objects(objs, "csv").filter(F.col("record_no") > 0).select(*RECORD_SCHEMA.fieldNames())
 
 
 def line_records(landing: DataFrame) -> DataFrame:
-    """Records as a line-oriented validator sees them: split at every line
-    break (including Unicode ones), then CSV-parsed line by line."""
-    objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content"))).select("generation", "content")
-    return _spread(objs).mapInPandas(_parser("lines"), RECORD_SCHEMA)
+    """Records as a line-based validator sees them (see :func:`parse_objects`)."""
+    objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content")))
+    return parse_objects(objs, "lines").filter(F.col("record_no") > 0).select(*RECORD_SCHEMA.fieldNames())
 
 
 def strip_bom(fields: Column) -> Column:

@@ -78,7 +78,7 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing
         decoded = notifications.deliveries(batch).persist()
         named = decoded.filter(F.col("status") == "decoded").select("bucket", "name").distinct()
         objects = landing.join(named, ["bucket", "name"], "left_semi").persist()
-        records = files.csv_records(objects).persist()
+        records = files.parse_objects(objects, "csv").persist()
         checks = files.load_checks(objects, schema_fields, records).persist()
         outcomes = notifications.delivery_outcomes(batch, objects, schema_fields, gated=gated, checks=checks,
                                                    decoded=decoded).persist()

@@ -108,3 +108,21 @@ def test_normalize_headers_flags_collisions(spark):
 def test_raw_layout_is_declared(spark, tables):
     declared = [n for _, n, _, _ in schemas.declared_fields(read_table(spark, tables, "schema_fields"), "raw_inventory")]
     assert declared == schemas.RAW_COLUMNS
+
+
+def test_expect_not_null_matches_python(spark, tables):
+    landing = _landing(spark, tables)
+    got = {r.generation: (r.has_column, r.null_count, r.passed) for r in files.expect_not_null(landing).collect()}
+    want = {}
+    for gen, content in _contents(spark, tables).items():
+        recs = brute.csv_records(content) if content else None
+        if not recs or len(recs) < 2:
+            continue
+        header, data = recs[0], recs[1:]
+        if "ResourceID" in header:
+            pos = header.index("ResourceID") + 1
+            short = sum(len(r) < pos for r in data)
+            want[gen] = (True, short, short == 0)
+        else:
+            want[gen] = (False, None, False)
+    assert got == want

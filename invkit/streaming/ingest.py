@@ -60,6 +60,18 @@ class IngestPaths:
         return f"{self.root}/seen_messages"
 
 
+def versions_of(landing: DataFrame, named: DataFrame) -> DataFrame:
+    """The landed objects (all versions) of the (bucket, name) pairs a micro-batch names.
+
+    Versions are resolved on the object metadata alone; only their bytes are
+    then read, through a ``generation IN (...)`` filter that Parquet applies
+    at the scan. The list holds the versions named by one micro-batch.
+    """
+    meta = landing.select("bucket", "name", "generation").join(named, ["bucket", "name"], "left_semi")
+    generations = [r.generation for r in meta.select("generation").distinct().collect()]
+    return landing.filter(F.col("generation").isin(generations)) if generations else landing.limit(0)
+
+
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: DataFrame,
                    schema_fields: DataFrame, paths: IngestPaths, gated: bool, dedup: bool) -> None:
     batch = batch.select("delivery_id", "received_at", "body").persist()
@@ -77,7 +89,7 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing
             batch = batch.join(d.select("delivery_id"), "delivery_id", "left_semi")
         decoded = notifications.deliveries(batch).persist()
         named = decoded.filter(F.col("status") == "decoded").select("bucket", "name").distinct()
-        objects = landing.join(named, ["bucket", "name"], "left_semi").persist()
+        objects = versions_of(landing, named).persist()
         records = files.parse_objects(objects, "csv").persist()
         checks = files.load_checks(objects, schema_fields, records).persist()
         outcomes = notifications.delivery_outcomes(batch, objects, schema_fields, gated=gated, checks=checks,

@@ -25,8 +25,12 @@ VERDICT_SCHEMA = T.StructType([
 
 def verdicts_for_events(finalizes: DataFrame, landing: DataFrame) -> DataFrame:
     """Verdicts of the object versions named by finalize events (same bucket and generation)."""
-    named = finalizes.select("bucket", "generation").distinct()
-    objects = landing.join(named, ["bucket", "generation"], "left_semi")
+    named = finalizes.select("bucket", "generation").filter(F.col("generation").isNotNull()).distinct()
+    # The events name their versions; only those objects' bytes are read, via
+    # a generation filter applied at the Parquet scan.
+    generations = [r.generation for r in named.select("generation").distinct().collect()]
+    candidates = landing.filter(F.col("generation").isin(generations)) if generations else landing.limit(0)
+    objects = candidates.join(named, ["bucket", "generation"], "left_semi")
     v = files.validate_files(objects).select("generation", F.col("bucket").alias("vb"), "status", "reason")
     j = finalizes.join(v, (finalizes.generation == v.generation) & (finalizes.bucket == v.vb), "left")
     reason = F.coalesce(F.col("reason"), F.lit("download_failed"))

@@ -234,23 +234,26 @@ def normalize_headers(landing: DataFrame) -> DataFrame:
 
 
 def header_layouts(landing: DataFrame) -> DataFrame:
-    """Distinct header lines among landed exports and whether they bind to raw correctly."""
-    objs = landing.filter((F.length("content") > 0) & is_utf8(F.col("content")))
-    line = F.regexp_extract(F.col("content").cast("string"), r"^([^\r\n]*)", 1)
-    lines = objs.select("generation", "time_created", line.alias("header_line"))
-    header = csv_records(landing).filter(F.col("record_no") == 1).select("generation", "fields")
-    names = F.transform(F.col("fields"), lambda f: pascal_to_snake(f))
+    """Distinct header lines among landed exports and whether they bind to raw correctly.
+
+    One parse gives each object's first line and header record; the
+    per-object rows are then grouped by header line.
+    """
+    per = parse_objects(landing, "csv").groupBy("generation").agg(
+        F.max("utf8").alias("utf8"), F.max("n_bytes").alias("n_bytes"),
+        F.max("first_line").alias("header_line"), _header())
+    per = per.filter(F.col("utf8") & (F.col("n_bytes") > 0))
+    names = F.transform(F.col("header"), lambda f: pascal_to_snake(f))
     raw = F.array(*[F.lit(c) for c in schemas.RAW_COLUMNS])
     raw_alt = F.array(*[F.lit("resource_id" if c == "id" else c) for c in schemas.RAW_COLUMNS])
     matches = F.coalesce((names == raw) | (names == raw_alt), F.lit(False))
-    per = lines.join(header.select("generation", matches.alias("matches_raw"), F.size("fields").alias("n")),
-                     "generation", "left")
-    columns = F.when(F.col("header_line") == "", F.lit(0)).otherwise(F.coalesce(F.col("n"), F.lit(0)))
-    return per.groupBy("header_line").agg(
+    columns = F.when(F.col("header_line") == "", F.lit(0)).otherwise(F.coalesce(F.size("header"), F.lit(0)))
+    j = per.select("generation", "header_line", matches.alias("matches_raw"), columns.alias("columns")).join(
+        landing.select("generation", "time_created"), "generation")
+    return j.groupBy("header_line").agg(
         F.count(F.lit(1)).alias("objects"), F.min("time_created").alias("first_seen"),
-        F.max("time_created").alias("last_seen"),
-        F.first(columns).cast("int").alias("columns"),
-        F.coalesce(F.max("matches_raw"), F.lit(False)).alias("matches_raw"))
+        F.max("time_created").alias("last_seen"), F.first("columns").cast("int").alias("columns"),
+        F.max("matches_raw").alias("matches_raw"))
 
 
 # ---- profiling ----------------------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -33,12 +34,16 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 #: Parse output: one status row per object (record_no 0: whether its bytes are
-#: UTF-8 and how many there are) followed by its records (record_no 1, 2, ...).
+#: UTF-8, how many there are, and its first line up to the line end) followed
+#: by its records (record_no 1, 2, ...).
 PARSED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [
     T.StructField("utf8", T.BooleanType()),
     T.StructField("n_bytes", T.LongType()),
+    T.StructField("first_line", T.StringType()),
 ])
 
+_LINE_END = re.compile(r"\r\n|\r|\n")
+
 BOM = "﻿"
 
 
@@ -68,7 +73,7 @@ def _parser(mode: str):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(sys.maxsize)
         for batch in batches:
-            gens, nos, fields, utf8, sizes = [], [], [], [], []
+            gens, nos, fields, utf8, sizes, firsts = [], [], [], [], [], []
             for gen, content in zip(batch["generation"], batch["content"]):
                 raw = bytes(content) if content is not None else b""
                 try:
@@ -81,17 +86,20 @@ def _parser(mode: str):
                 fields.append(None)
                 utf8.append(ok)
                 sizes.append(len(raw))
+                firsts.append(_LINE_END.split(text, maxsplit=1)[0] if ok else None)
                 for no, rec in enumerate(split(text), start=1):
                     gens.append(int(gen))
                     nos.append(no)
                     fields.append(rec)
                     utf8.append(None)
                     sizes.append(None)
+                    firsts.append(None)
             yield pd.DataFrame({"generation": pd.Series(gens, dtype="int64"),
                                 "record_no": pd.Series(nos, dtype="int64"),
                                 "fields": pd.Series(fields, dtype="object"),
                                 "utf8": pd.Series(utf8, dtype="object"),
-                                "n_bytes": pd.Series(sizes, dtype="Int64")})
+                                "n_bytes": pd.Series(sizes, dtype="Int64"),
+                                "first_line": pd.Series(firsts, dtype="object")})
 
     return parse
 

@@ -126,3 +126,25 @@ def test_expect_not_null_matches_python(spark, tables):
         else:
             want[gen] = (False, None, False)
     assert got == want
+
+
+def test_header_layouts_match_python(spark, tables):
+    import re
+    landing = _landing(spark, tables)
+    created = {r.generation: r.time_created for r in landing.select("generation", "time_created").collect()}
+    want = {}
+    for gen, content in _contents(spark, tables).items():
+        recs = brute.csv_records(content) if content else None
+        if not content or recs is None:
+            continue
+        line = re.split(r"\r\n|\r|\n", content.decode("utf-8"), maxsplit=1)[0]
+        header = recs[0] if recs else []
+        names = [brute.pascal_to_snake(h) for h in header]
+        alt = ["resource_id" if c == "id" else c for c in brute.RAW]
+        entry = want.setdefault(line, [0, [], 0 if line == "" else len(header), False])
+        entry[0] += 1
+        entry[1].append(created[gen])
+        entry[3] = entry[3] or names in (brute.RAW, alt)
+    got = {r.header_line: (r.objects, r.first_seen, r.last_seen, r.columns, r.matches_raw)
+           for r in files.header_layouts(landing).collect()}
+    assert got == {k: (v[0], min(v[1]), max(v[1]), v[2], v[3]) for k, v in want.items()}

@@ -312,32 +312,6 @@ _NUM = r"^[ \t]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infin
 _BOOL = ["True", "TRUE", "true", "False", "FALSE", "false"]
 
 
-def csv_scan_inferred(landing: DataFrame) -> DataFrame:
-    """Per readable export and header column: the type a profiling read infers and its missing cells."""
-    recs = _profile_cells(csv_records(landing))
-    prof = profile_files(landing).filter("readable").select("generation", "row_count")
-    header = recs.filter(F.col("record_no") == 1).select(
-        "generation", F.posexplode("fields").alias("p", "column_name"))
-    cells = (recs.filter(F.col("record_no") > 1).select("generation", F.posexplode("cells").alias("p", "v"))
-             .filter(F.col("v").isNotNull()))
-    stats = cells.groupBy("generation", "p").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count_if(~F.col("v").rlike(_INT)).alias("not_int"),
-        F.count_if(~F.col("v").rlike(_NUM)).alias("not_num"),
-        F.count_if(~F.col("v").isin(*_BOOL)).alias("not_bool"))
-    j = header.join(prof, "generation").join(stats, ["generation", "p"], "left")
-    present = F.coalesce(F.col("present"), F.lit(0))
-    nulls = F.col("row_count") - present
-    t = (F.when(F.col("row_count") == 0, F.lit("string"))
-         .when(present == 0, F.lit("double"))
-         .when((F.col("not_int") == 0) & (nulls == 0), F.lit("bigint"))
-         .when(F.col("not_num") == 0, F.lit("double"))
-         .when((F.col("not_bool") == 0) & (nulls == 0), F.lit("boolean"))
-         .otherwise(F.lit("string")))
-    return j.select("generation", (F.col("p") + 1).cast("int").alias("position"), "column_name",
-                    t.alias("inferred_type"), nulls.cast("long").alias("null_count"))
-
-
 def approx_file_size_quantiles(landing: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th/90th/99th percentiles of object sizes and data records per content type."""
     recs = expect_non_empty(landing).select("generation", "data_records")
@@ -425,3 +399,54 @@ cal AS (
 SELECT day, CAST(day - (SELECT max(d) FROM d WHERE d < day) AS INTEGER) AS days_since_last
 FROM cal WHERE day NOT IN (SELECT d FROM d)
 """
+
+
+def csv_scan_inferred(landing: DataFrame) -> DataFrame:
+    """Per readable export and header column: the type a profiling read infers and its missing cells.
+
+    One parse: every record is flattened into its non-missing cells plus one
+    marker carrying its width; one aggregate per (object, column) counts the
+    cells each type pattern rejects, and a window over each object's few
+    column rows spreads the object's record count and widths to them.
+    """
+    recs = _profile_cells(parse_objects(landing, "csv").filter(F.col("record_no") >= 1))
+    is_header = F.col("record_no") == 1
+    width = F.size("fields")
+
+    def item(p, name, v, header):
+        return F.struct(p.cast("int").alias("p"), name.cast("string").alias("name"), v.cast("string").alias("v"),
+                        F.lit(header).alias("h"), width.alias("w"))
+
+    marker_h = F.array(item(F.lit(-1), F.lit(None), F.lit(None), True))
+    marker_d = F.array(item(F.lit(-1), F.lit(None), F.lit(None), False))
+    header_items = F.transform("fields", lambda f, i: item(i, f, F.lit(None), True))
+    data_items = F.filter(F.transform("cells", lambda c, i: item(i, F.lit(None), c, False)),
+                          lambda x: x["v"].isNotNull())
+    items = F.when(is_header, F.concat(header_items, marker_h)).otherwise(F.concat(data_items, marker_d))
+    flat = recs.select("generation", F.explode(items).alias("x")).select("generation", "x.*")
+    cell = F.col("v").isNotNull()
+    stats = flat.groupBy("generation", "p").agg(
+        F.max("name").alias("column_name"),
+        F.count_if(cell).alias("present"),
+        F.count_if(cell & ~F.col("v").rlike(_INT)).alias("not_int"),
+        F.count_if(cell & ~F.col("v").rlike(_NUM)).alias("not_num"),
+        F.count_if(cell & ~F.col("v").isin(*_BOOL)).alias("not_bool"),
+        F.max(F.when(F.col("h") & (F.col("p") == -1), F.col("w"))).alias("header_width"),
+        F.count_if(~F.col("h") & (F.col("p") == -1)).alias("rows"),
+        F.max(F.when(~F.col("h") & (F.col("p") == -1), F.col("w"))).alias("max_width"))
+    # Per-object values spread over that object's column rows (one per header field).
+    obj = Window.partitionBy("generation")
+    spread = stats.select(
+        "*", F.max("header_width").over(obj).alias("hw"), F.max("rows").over(obj).alias("n"),
+        F.max("max_width").over(obj).alias("mw"))
+    cols = spread.filter((F.col("p") >= 0) & F.col("hw").isNotNull()
+                         & (F.col("mw").isNull() | (F.col("mw") <= F.col("hw"))))
+    nulls = F.col("n") - F.col("present")
+    t = (F.when(F.col("n") == 0, F.lit("string"))
+         .when(F.col("present") == 0, F.lit("double"))
+         .when((F.col("not_int") == 0) & (nulls == 0), F.lit("bigint"))
+         .when(F.col("not_num") == 0, F.lit("double"))
+         .when((F.col("not_bool") == 0) & (nulls == 0), F.lit("boolean"))
+         .otherwise(F.lit("string")))
+    return cols.select("generation", (F.col("p") + 1).cast("int").alias("position"), "column_name",
+                       t.alias("inferred_type"), nulls.cast("long").alias("null_count"))

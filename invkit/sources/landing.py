@@ -44,7 +44,7 @@ PARSED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [
 
 _LINE_END = re.compile(r"\r\n|\r|\n")
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def _csv_records(text: str):
@@ -155,4 +155,4 @@ def line_records(landing: DataFrame) -> DataFrame:
 def strip_bom(fields: Column) -> Column:
     """The record's fields with a leading byte-order mark removed from the first one."""
     return F.when(F.size(fields) > 0, F.concat(
-        F.array(F.regexp_replace(fields[0], "^﻿", "")), F.slice(fields, 2, 1 << 30))).otherwise(fields)
+        F.array(F.regexp_replace(fields[0], "^\ufeff", "")), F.slice(fields, 2, 1 << 30))).otherwise(fields)

@@ -46,7 +46,7 @@ def test_small_objects_parse(spark):
     df = spark.createDataFrame(objs, "generation long, content binary")
     got = sorted((r.generation, r.record_no, list(r.fields)) for r in csv_records(df).collect())
     assert got == [(1, 1, ["A", "B"]), (1, 2, ["x,1", 'say "hi"']), (1, 3, ["two\nlines", "z"]),
-                   (2, 1, ["﻿A", "B"]), (2, 2, ["short"])]
+                   (2, 1, ["\ufeffA", "B"]), (2, 2, ["short"])]
 
 
 def test_verdicts_match_python(spark, tables):
@@ -148,3 +148,39 @@ def test_header_layouts_match_python(spark, tables):
     got = {r.header_line: (r.objects, r.first_seen, r.last_seen, r.columns, r.matches_raw)
            for r in files.header_layouts(landing).collect()}
     assert got == {k: (v[0], min(v[1]), max(v[1]), v[2], v[3]) for k, v in want.items()}
+
+
+def test_inferred_types_match_python(spark, tables):
+    import re
+    int_re = re.compile(r"^[ \t]*[+-]?[0-9]+[ \t]*$")
+    num_re = re.compile(r"^[ \t]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ \t]*$")
+    bools = {"True", "TRUE", "true", "False", "FALSE", "false"}
+    tokens = set(files.MISSING_TOKENS)
+    want = {}
+    for gen, content in _contents(spark, tables).items():
+        recs = brute.csv_records(content) if content else None
+        if not recs:
+            continue
+        recs[0][0] = recs[0][0].lstrip("\ufeff") if recs[0] else recs[0]
+        header, data = recs[0], recs[1:]
+        if any(len(r) > len(header) for r in data):
+            continue
+        for i, name in enumerate(header):
+            vals = [r[i] for r in data if i < len(r) and r[i] not in tokens]
+            nulls = len(data) - len(vals)
+            if not data:
+                t = "string"
+            elif not vals:
+                t = "double"
+            elif all(int_re.match(v) for v in vals) and nulls == 0:
+                t = "bigint"
+            elif all(num_re.match(v) for v in vals):
+                t = "double"
+            elif all(v in bools for v in vals) and nulls == 0:
+                t = "boolean"
+            else:
+                t = "string"
+            want[(gen, i + 1)] = (name, t, nulls)
+    got = {(r.generation, r.position): (r.column_name, r.inferred_type, r.null_count)
+           for r in files.csv_scan_inferred(_landing(spark, tables)).collect()}
+    assert got == want

@@ -56,7 +56,7 @@ def test_tag_flag_table(spark):
         "red,blue": (False, False), "2024 prod": (False, False), "{'WebAppLinked':'true'}": (False, False),
         '{"WebAppLinked":"true",}': (False, False), '{"WebAppLinked":"true"} x': (False, False),
         '{"WebAppLinked":true}': (False, True), '{"WebAppLinked":null}': (False, True), "[]": (False, True),
-        "12": (False, True), "null": (False, True), ' 　{"WebAppLinked":"True"} ': (True, False),
+        "12": (False, True), "null": (False, True), ' \u3000{"WebAppLinked":"True"}\u00a0': (True, False),
         '"true"': (False, True), '{"a":1}, "x"': (False, False),
     }
     df = spark.createDataFrame([(t,) for t in expected] + [(None,)], "tags string")

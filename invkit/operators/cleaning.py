@@ -15,6 +15,7 @@ from invkit import schemas
 from invkit.functions.jsontext import STRING, flags_ready, is_object, json_kind, strict_json, with_tag_flags
 from invkit.functions.text import default_empty, present, strip_ws
 from invkit.session import ensure_conf, ts_literal, utc_date
+from invkit.sources.tables import spread
 
 
 def _all(cols: list[Column]) -> Column:
@@ -55,8 +56,12 @@ def is_clean_reject() -> Column:
 
 
 def flagged_rows(raw: DataFrame) -> DataFrame:
-    """Rows passing the id filter, with their tag verdict columns."""
-    return with_tag_flags(filter_required_ids(raw))
+    """Rows passing the id filter, with their tag verdict columns.
+
+    Parsing tags is the costly per-row step, so a raw table that arrives in
+    fewer partitions than there are task slots is spread first.
+    """
+    return with_tag_flags(spread(filter_required_ids(raw)))
 
 
 def split_clean_rejects(raw: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from invkit.sources.tables import spread
+
 # The tokeniser runs in Python workers. Its functions are shipped by value, so
 # executors need only the standard library and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,20 +111,6 @@ def is_utf8(content: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(content.cast("string")), F.lit(False))
 
 
-def _spread(objs: DataFrame) -> DataFrame:
-    """Spread objects over the cluster's task slots when the input has fewer partitions.
-
-    A small landing table can sit in one Parquet file, i.e. one task, while
-    tokenising is CPU-bound; a round-robin repartition then lets every core
-    parse. Large inputs already have more partitions than slots and are left
-    alone (no shuffle).
-    """
-    slots = objs.sparkSession.sparkContext.defaultParallelism
-    if objs.rdd.getNumPartitions() < slots:
-        return objs.repartition(slots)
-    return objs
-
-
 def parse_objects(landing: DataFrame, mode: str = "csv") -> DataFrame:
     """Every object's status row and records in one pass over its bytes (see PARSED_SCHEMA).
 
@@ -132,7 +120,7 @@ def parse_objects(landing: DataFrame, mode: str = "csv") -> DataFrame:
     the text is first split at every line break (including Unicode ones) and
     each line is CSV-parsed, as a line-based validator does.
     """
-    return _spread(landing.select("generation", "content")).mapInPandas(_parser(mode), PARSED_SCHEMA)
+    return spread(landing.select("generation", "content")).mapInPandas(_parser(mode), PARSED_SCHEMA)
 
 
 def csv_records(landing: DataFrame) -> DataFrame:

@@ -62,3 +62,20 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     if "://" not in base and os.path.isfile(f"{base}/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
     return reader.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the input has fewer partitions.
+
+    CPU-heavy row work (JSON parsing, CSV tokenising) runs one task per input
+    partition; a small table can arrive as one or two Parquet splits and
+    leave most cores idle. A round-robin repartition then uses every slot.
+    Inputs that already have at least as many partitions as slots, and
+    streams, are returned unchanged, so large tables are not shuffled.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

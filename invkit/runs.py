@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.operators import cleaning, kpi
-from invkit.plans import layers
-from invkit.session import ensure_conf, fresh_dir, run_ts_of, to_utc_datetime
+from invkit.operators import cleaning, files, kpi, notifications, profiling
+from invkit.plans import catalog, layers, loading, sinks
+from invkit.functions.jsontext import with_tag_flags
+from invkit.session import ensure_conf, fresh_dir, run_ts_of
+from invkit.sources.landing import csv_records
 from invkit.sources.tables import read_table, table_path
+from invkit.streaming import aggregates, ingest, trusted, validate
 
 
 def _raw(spark, d):
@@ -62,7 +65,6 @@ def dead_letter_reasons(spark: SparkSession, d: str) -> DataFrame:
 
 def write_dead_letters(spark: SparkSession, d: str) -> DataFrame:
     """Write the trusted stage's dead letters as JSON lines and return the lines written."""
-    from invkit.plans import sinks
     root = fresh_dir(spark, "dead_letters")
     path = sinks.write_dead_letters(cleaning.split_clean_rejects(_raw(spark, d)), root, "trusted", "adhoc")
     return spark.read.text(path).withColumnRenamed("value", "line")
@@ -94,7 +96,6 @@ def bad_row_metrics(spark: SparkSession, d: str) -> DataFrame:
 
 
 def raw_trusted_reconciliation(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.functions.jsontext import with_tag_flags
     raw = with_tag_flags(_raw(spark, d))
     kept = cleaning.has_required_ids()
     reject = cleaning.is_clean_reject()
@@ -199,94 +200,76 @@ def _schema_fields(spark, d):
 
 
 def csv_scan(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.sources.landing import csv_records
     return csv_records(_landing(spark, d))
 
 
 def csv_scan_inferred(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.csv_scan_inferred(_landing(spark, d))
 
 
 def expect_non_empty(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.expect_non_empty(_landing(spark, d))
 
 
 def expect_not_null(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.expect_not_null(_landing(spark, d))
 
 
 def validate_files(spark: SparkSession, d: str) -> DataFrame:
     """Validate every landed object and append one validation event per object, partitioned by status."""
-    from invkit.operators import files
-    from invkit.plans import sinks
     verdicts = files.validate_files(_landing(spark, d))
     sinks.append(files.validation_events(verdicts), fresh_dir(spark, "validation_events"), ["status"])
     return verdicts
 
 
 def normalize_headers(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.normalize_headers(_landing(spark, d))
 
 
 def header_layouts(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.header_layouts(_landing(spark, d))
 
 
 def profile_files(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.profile_files(_landing(spark, d))
 
 
 def rows_loaded(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.rows_loaded(_landing(spark, d), _schema_fields(spark, d))
 
 
 def load_rejections(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.load_rejections(_landing(spark, d), _schema_fields(spark, d))
 
 
 def load_reconciliation(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.load_reconciliation(_landing(spark, d), _schema_fields(spark, d))
 
 
 def object_versions(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.object_versions(_landing(spark, d))
 
 
 def missing_export_days(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.missing_export_days(_landing(spark, d))
 
 
 def daily_landing_summary(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.daily_landing_summary(_landing(spark, d), _schema_fields(spark, d))
 
 
 def approx_file_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import files
     return files.approx_file_size_quantiles(_landing(spark, d))
 
 
 def csv_load_append(spark: SparkSession, d: str) -> DataFrame:
     """Load every landed export into a fresh raw table and return the rows appended."""
-    from invkit.plans import loading
     paths = layers.LayerPaths(fresh_dir(spark, "layers"))
     loading.csv_load_append(spark, _landing(spark, d), _schema_fields(spark, d), paths.raw, paths.load_events)
     return spark.read.schema(schemas.RAW_SCHEMA).parquet(paths.raw)
 
 
 def daily_cycle(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.plans import loading
     paths = layers.LayerPaths(fresh_dir(spark, "layers"))
     loading.daily_cycle(spark, _raw(spark, d), _landing(spark, d), _schema_fields(spark, d), paths, run_ts_of(spark))
     return layers.read_business(spark, paths.business)
@@ -295,42 +278,34 @@ def daily_cycle(spark: SparkSession, d: str) -> DataFrame:
 # ---- raw layer quality ----------------------------------------------------------
 
 def profile_table(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import profiling
     return profiling.profile_table(_raw(spark, d))
 
 
 def whitespace_anomalies(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import profiling
     return profiling.whitespace_anomalies(_raw(spark, d))
 
 
 def key_case_variants(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import profiling
     return profiling.key_case_variants(_raw(spark, d))
 
 
 def duplicate_resource_ids(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import profiling
     return profiling.duplicate_resource_ids(_raw(spark, d))
 
 
 def enforce_schema(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import profiling
     return profiling.enforce_schema(_raw(spark, d), _schema_fields(spark, d))
 
 
 def approx_distinct_ids(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import profiling
     return profiling.approx_distinct_ids(_raw(spark, d))
 
 
 def approx_distinct_resources_per_group(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import profiling
     return profiling.approx_distinct_resources_per_group(_raw(spark, d))
 
 
 def approx_heavy_groups(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import profiling
     return profiling.approx_heavy_groups(_raw(spark, d))
 
 
@@ -347,37 +322,30 @@ def _events(spark, d):
 
 
 def decode_notifications(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import notifications
     return notifications.decode_notifications(_envelopes(spark, d))
 
 
 def dedup_notifications(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import notifications
     return notifications.dedup_notifications(_envelopes(spark, d))
 
 
 def delivery_delays(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import notifications
     return notifications.delivery_delays(_envelopes(spark, d)).drop("publish_time")
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import notifications
     return notifications.approx_delivery_delay_quantiles(_envelopes(spark, d))
 
 
 def orphan_notifications(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import notifications
     return notifications.orphan_notifications(_envelopes(spark, d), _events(spark, d), _landing(spark, d))
 
 
 def latest_object_state(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.plans import catalog
     return catalog.merge_events(spark, _events(spark, d), fresh_dir(spark, "object_catalog"))
 
 
 def load_events(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.operators import notifications
     outcomes = notifications.delivery_outcomes(_envelopes(spark, d), _landing(spark, d), _schema_fields(spark, d))
     return notifications.load_events(outcomes)
 
@@ -385,44 +353,37 @@ def load_events(spark: SparkSession, d: str) -> DataFrame:
 # ---- streams ------------------------------------------------------------------
 
 def stream_ingest(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.streaming import ingest
     paths = ingest.IngestPaths(fresh_dir(spark, "stream_ingest"))
     out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths)
     return out.select("delivery_id", "status", "bucket", "name", "rows")
 
 
 def gated_ingest(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.streaming import ingest
     paths = ingest.IngestPaths(fresh_dir(spark, "gated_ingest"))
     out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths, gated=True)
     return out.select("delivery_id", "status", "reason", "bucket", "name", "rows")
 
 
 def stream_dedup_ingest(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.streaming import ingest
     paths = ingest.IngestPaths(fresh_dir(spark, "stream_dedup_ingest"))
     out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths, dedup=True)
     return out.select("message_id", "delivery_id", "status", "bucket", "name", "rows")
 
 
 def stream_validate(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.streaming import validate
     return validate.run_validate(spark, d, _landing(spark, d), fresh_dir(spark, "stream_validate"))
 
 
 def events_per_hour(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.streaming import aggregates
     ensure_conf(spark)
     return aggregates.run_events_per_hour(spark, d, fresh_dir(spark, "events_per_hour"))
 
 
 def stream_kpi_running(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.streaming import aggregates
     ensure_conf(spark)
     return aggregates.run_kpi_running(spark, d, fresh_dir(spark, "stream_kpi_running"))
 
 
 def stream_trusted_incremental(spark: SparkSession, d: str) -> DataFrame:
-    from invkit.streaming import trusted
     ensure_conf(spark)
     return trusted.run_trusted_incremental(spark, d, fresh_dir(spark, "stream_trusted"))

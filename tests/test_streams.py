@@ -69,3 +69,28 @@ def test_running_kpi_and_incremental_trusted(spark, tables, tmp_path):
     cols = schemas.RAW_COLUMNS + ["webapp_linked", "subscription_short"]
     want = cleaning.trusted_rows(raw, "2024-02-01 00:00:00").select(*cols)
     assert rows.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(rows.select(*cols)).count() == 0
+
+
+def test_ingest_restart_with_new_files(spark, tables, tmp_path):
+    """Deliveries arriving in two files across two runs are each processed exactly once."""
+    landing = read_table(spark, tables, "landing_files")
+    fields = read_table(spark, tables, "schema_fields")
+    env = read_table(spark, tables, "push_envelopes")
+    ordered = [r.delivery_id for r in env.orderBy("received_at", "delivery_id").collect()]
+    cut = ordered[len(ordered) // 2]
+    src = tmp_path / "src"
+    first_half = env.filter(F.col("delivery_id") < cut)
+    second_half = env.filter(F.col("delivery_id") >= cut)
+    first_half.coalesce(1).write.parquet(str(src / "push_envelopes" / "part=1"))
+    paths = ingest.IngestPaths(str(tmp_path / "out"))
+    ingest.run_ingest(spark, str(src), landing, fields, paths, dedup=True)
+    seen_first = ingest.outcomes(spark, paths).count()
+    second_half.coalesce(1).write.parquet(str(src / "push_envelopes" / "part=2"))
+    ingest.run_ingest(spark, str(src), landing, fields, paths, dedup=True)
+    out = ingest.outcomes(spark, paths)
+    assert out.count() == out.select("delivery_id").distinct().count()
+    with_id = out.filter(F.col("message_id").isNotNull())
+    assert with_id.count() == with_id.select("message_id").distinct().count()
+    all_ids = notifications.deliveries(env).select("message_id").filter(F.col("message_id").isNotNull()).distinct()
+    assert with_id.count() == all_ids.count()
+    assert out.count() > seen_first or second_half.count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from invkit import schemas
 from invkit.functions.text import pascal_to_snake
 from invkit.session import utc_date
-from invkit.sources.landing import csv_records, is_utf8, parse_objects, strip_bom
+from invkit.sources.landing import csv_records, parse_objects, strip_bom
 
 #: Cell texts a profiling read treats as missing (exact, case-sensitive).
 MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",

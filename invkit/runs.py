@@ -37,14 +37,17 @@ def _trusted(spark, d):
 # ---- raw to trusted -------------------------------------------------------
 
 def filter_required_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Raw rows that carry an id, a subscription id and a resource group (tested before any trimming)."""
     return cleaning.filter_required_ids(_raw(spark, d))
 
 
 def split_clean_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Raw rows the trusted rebuild sends to dead letters: a required text missing, or tags it must reject."""
     return cleaning.split_clean_rejects(_raw(spark, d))
 
 
 def standardize(spark: SparkSession, d: str) -> DataFrame:
+    """Raw rows that can be cleaned, with every column's trim, case and default rule applied."""
     raw = _raw(spark, d)
     eligible = cleaning.filter_required_ids(raw).filter(
         F.col("resource_name").isNotNull() & F.col("location").isNotNull() & F.col("type").isNotNull())
@@ -52,14 +55,17 @@ def standardize(spark: SparkSession, d: str) -> DataFrame:
 
 
 def tag_flag(spark: SparkSession, d: str) -> DataFrame:
+    """Per distinct tags text: whether it marks a resource as web-app linked, and whether it is rejected."""
     return cleaning.tag_flags(_raw(spark, d))
 
 
 def tag_key_frequency(spark: SparkSession, d: str) -> DataFrame:
+    """How many raw rows use each top-level tag key, and how many give it a string value."""
     return cleaning.tag_key_frequency(_raw(spark, d))
 
 
 def dead_letter_reasons(spark: SparkSession, d: str) -> DataFrame:
+    """Dead letters of the trusted rebuild counted per cleaned resource group and first cause."""
     return cleaning.dead_letter_reasons(_raw(spark, d))
 
 
@@ -77,16 +83,19 @@ def _trusted_run(spark: SparkSession, d: str):
 
 
 def build_trusted(spark: SparkSession, d: str) -> DataFrame:
+    """Rebuild the trusted layer from raw (with dead letters and lineage) and return its rows."""
     paths, _ = _trusted_run(spark, d)
     return layers.read_trusted(spark, paths.trusted)
 
 
 def lineage_trusted(spark: SparkSession, d: str) -> DataFrame:
+    """Rebuild the trusted layer and return the lineage records that run appended."""
     _, report = _trusted_run(spark, d)
     return report.lineage
 
 
 def bad_row_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """Rows each stage sends to its dead letters."""
     trusted_bad = cleaning.split_clean_rejects(_raw(spark, d)).select(
         F.lit("trusted").alias("stage"), F.count(F.lit(1)).alias("bad_rows"))
     # The business stage checks keys after its own key filter, so its count is 0 by construction.
@@ -96,6 +105,7 @@ def bad_row_metrics(spark: SparkSession, d: str) -> DataFrame:
 
 
 def raw_trusted_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Account for every raw row of a trusted rebuild: dropped, dead-lettered or kept."""
     raw = with_tag_flags(_raw(spark, d))
     kept = cleaning.has_required_ids()
     reject = cleaning.is_clean_reject()
@@ -113,6 +123,7 @@ def raw_trusted_reconciliation(spark: SparkSession, d: str) -> DataFrame:
 
 
 def webapp_linked_share(spark: SparkSession, d: str) -> DataFrame:
+    """Per cleaned resource group: resources and how many of them are web-app linked."""
     rows = cleaning.trusted_rows(_raw(spark, d), run_ts_of(spark))
     return (rows.filter(F.col("resource_group") != F.lit("")).groupBy("resource_group")
             .agg(F.count(F.lit(1)).alias("resource_count"), F.count_if("webapp_linked").alias("linked_count"))
@@ -122,14 +133,17 @@ def webapp_linked_share(spark: SparkSession, d: str) -> DataFrame:
 # ---- trusted to business --------------------------------------------------
 
 def filter_group_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Trusted rows that have both a resource group and a type."""
     return kpi.filter_group_keys(_trusted(spark, d))
 
 
 def split_key_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Trusted rows missing a resource group or a type (the business stage's dead letters)."""
     return kpi.split_key_rejects(_trusted(spark, d))
 
 
 def count_per_key(spark: SparkSession, d: str) -> DataFrame:
+    """The KPI: trusted resources per resource group and type."""
     return kpi.count_per_key(_trusted(spark, d))
 
 
@@ -140,16 +154,19 @@ def _business_run(spark: SparkSession, d: str):
 
 
 def build_business(spark: SparkSession, d: str) -> DataFrame:
+    """Rebuild the business KPI table from trusted (with dead letters and lineage) and return its rows."""
     paths, _ = _business_run(spark, d)
     return layers.read_business(spark, paths.business)
 
 
 def lineage_business(spark: SparkSession, d: str) -> DataFrame:
+    """Rebuild the business table and return the lineage records that run appended."""
     _, report = _business_run(spark, d)
     return report.lineage
 
 
 def inventory_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Daily refresh: require raw, rebuild trusted then business with one run time; return business rows."""
     ensure_conf(spark)
     paths = layers.LayerPaths(fresh_dir(spark, "layers"))
     layers.inventory_refresh(spark, table_path(d, "raw_inventory"), paths, run_ts_of(spark))
@@ -157,34 +174,42 @@ def inventory_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 
 def distinct_resources_per_key(spark: SparkSession, d: str) -> DataFrame:
+    """Per group and type: rows, distinct resource ids and repeated loads."""
     return kpi.distinct_resources_per_key(_trusted(spark, d))
 
 
 def counts_by_location(spark: SparkSession, d: str) -> DataFrame:
+    """Trusted resources per location and type, with each location's share of the type."""
     return kpi.counts_by_location(_trusted(spark, d))
 
 
 def counts_rollup(spark: SparkSession, d: str) -> DataFrame:
+    """Resource counts by subscription prefix, group and type, with subtotals and a grand total."""
     return kpi.counts_rollup(_trusted(spark, d))
 
 
 def ownership_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Per resource group: resources lacking an owner, an environment or a team."""
     return kpi.ownership_gaps(_trusted(spark, d))
 
 
 def counts_by_team_domain(spark: SparkSession, d: str) -> DataFrame:
+    """Per owning domain and team: resources and the groups and types they span."""
     return kpi.counts_by_team_domain(_trusted(spark, d))
 
 
 def subscription_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per subscription: rows, distinct resources, groups, types, locations and ingestion span."""
     return kpi.subscription_summary(_trusted(spark, d))
 
 
 def top_resource_groups(spark: SparkSession, d: str) -> DataFrame:
+    """The ten resource groups with the most trusted resources."""
     return kpi.top_resource_groups(_trusted(spark, d))
 
 
 def trusted_partition_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Rows per ingestion day of the trusted layer."""
     return kpi.trusted_partition_stats(_trusted(spark, d))
 
 
@@ -200,18 +225,22 @@ def _schema_fields(spark, d):
 
 
 def csv_scan(spark: SparkSession, d: str) -> DataFrame:
+    """Every landed CSV object as records of string fields, numbered per object."""
     return csv_records(_landing(spark, d))
 
 
 def csv_scan_inferred(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed export and column: the type a profiling read infers and its missing cells."""
     return files.csv_scan_inferred(_landing(spark, d))
 
 
 def expect_non_empty(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed object: data records after the header, and whether there are any."""
     return files.expect_non_empty(_landing(spark, d))
 
 
 def expect_not_null(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed export with data: whether ResourceID is in the header and never missing."""
     return files.expect_not_null(_landing(spark, d))
 
 
@@ -223,42 +252,52 @@ def validate_files(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, d: str) -> DataFrame:
+    """Each landed export's header names with the snake_case names a load writes."""
     return files.normalize_headers(_landing(spark, d))
 
 
 def header_layouts(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct header lines among landed exports and whether they bind to raw correctly."""
     return files.header_layouts(_landing(spark, d))
 
 
 def profile_files(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed export: records, exact duplicates, all-empty records and missing cells."""
     return files.profile_files(_landing(spark, d))
 
 
 def rows_loaded(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed object a load accepts: the raw rows it appends."""
     return files.rows_loaded(_landing(spark, d), _schema_fields(spark, d))
 
 
 def load_rejections(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed object a load rejects: the first rule it breaks and where."""
     return files.load_rejections(_landing(spark, d), _schema_fields(spark, d))
 
 
 def load_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed object: the validator's verdict beside the loader's outcome."""
     return files.load_reconciliation(_landing(spark, d), _schema_fields(spark, d))
 
 
 def object_versions(spark: SparkSession, d: str) -> DataFrame:
+    """Landed object names with more than one version, in order, and whether the bytes changed."""
     return files.object_versions(_landing(spark, d))
 
 
 def missing_export_days(spark: SparkSession, d: str) -> DataFrame:
+    """Days without any inventory export between the first and the last one."""
     return files.missing_export_days(_landing(spark, d))
 
 
 def daily_landing_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per upload day: objects, bytes, validation passes, accepted loads and rows added."""
     return files.daily_landing_summary(_landing(spark, d), _schema_fields(spark, d))
 
 
 def approx_file_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Per content type: approximate size and record-count percentiles of landed objects."""
     return files.approx_file_size_quantiles(_landing(spark, d))
 
 
@@ -270,6 +309,7 @@ def csv_load_append(spark: SparkSession, d: str) -> DataFrame:
 
 
 def daily_cycle(spark: SparkSession, d: str) -> DataFrame:
+    """One day end to end: load landed exports, then rebuild trusted and business; return business rows."""
     paths = layers.LayerPaths(fresh_dir(spark, "layers"))
     loading.daily_cycle(spark, _raw(spark, d), _landing(spark, d), _schema_fields(spark, d), paths, run_ts_of(spark))
     return layers.read_business(spark, paths.business)
@@ -278,34 +318,42 @@ def daily_cycle(spark: SparkSession, d: str) -> DataFrame:
 # ---- raw layer quality ----------------------------------------------------------
 
 def profile_table(spark: SparkSession, d: str) -> DataFrame:
+    """Rows, exact duplicates, all-NULL rows and NULL cells of the raw layer."""
     return profiling.profile_table(_raw(spark, d))
 
 
 def whitespace_anomalies(spark: SparkSession, d: str) -> DataFrame:
+    """Per raw column: NULLs, padded values, blank values and case-variant values."""
     return profiling.whitespace_anomalies(_raw(spark, d))
 
 
 def key_case_variants(spark: SparkSession, d: str) -> DataFrame:
+    """Group and type values that reach raw under several spellings and merge once cleaned."""
     return profiling.key_case_variants(_raw(spark, d))
 
 
 def duplicate_resource_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Resource ids on more than one raw row, and whether those rows disagree."""
     return profiling.duplicate_resource_ids(_raw(spark, d))
 
 
 def enforce_schema(spark: SparkSession, d: str) -> DataFrame:
+    """The raw layer checked against its declared schema, field by field."""
     return profiling.enforce_schema(_raw(spark, d), _schema_fields(spark, d))
 
 
 def approx_distinct_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Raw rows with sketch estimates of distinct resources and subscriptions."""
     return profiling.approx_distinct_ids(_raw(spark, d))
 
 
 def approx_distinct_resources_per_group(spark: SparkSession, d: str) -> DataFrame:
+    """Per cleaned resource group: estimated distinct resources and exact rows."""
     return profiling.approx_distinct_resources_per_group(_raw(spark, d))
 
 
 def approx_heavy_groups(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned resource groups holding at least one percent of raw rows."""
     return profiling.approx_heavy_groups(_raw(spark, d))
 
 
@@ -322,30 +370,37 @@ def _events(spark, d):
 
 
 def decode_notifications(spark: SparkSession, d: str) -> DataFrame:
+    """Per push delivery: the bucket and object it names, or why it cannot be decoded."""
     return notifications.decode_notifications(_envelopes(spark, d))
 
 
 def dedup_notifications(spark: SparkSession, d: str) -> DataFrame:
+    """One row per message id, from its first delivery."""
     return notifications.dedup_notifications(_envelopes(spark, d))
 
 
 def delivery_delays(spark: SparkSession, d: str) -> DataFrame:
+    """Per delivery: delay after publication, lateness and whether it repeats an earlier one."""
     return notifications.delivery_delays(_envelopes(spark, d)).drop("publish_time")
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Per publication day: deliveries and approximate delay percentiles."""
     return notifications.approx_delivery_delay_quantiles(_envelopes(spark, d))
 
 
 def orphan_notifications(spark: SparkSession, d: str) -> DataFrame:
+    """Notifications and finalize events naming objects the bucket never held."""
     return notifications.orphan_notifications(_envelopes(spark, d), _events(spark, d), _landing(spark, d))
 
 
 def latest_object_state(spark: SparkSession, d: str) -> DataFrame:
+    """Merge bucket events into a persistent object catalog and return its current state."""
     return catalog.merge_events(spark, _events(spark, d), fresh_dir(spark, "object_catalog"))
 
 
 def load_events(spark: SparkSession, d: str) -> DataFrame:
+    """The loader's event per push delivery: rows loaded, or an error code."""
     outcomes = notifications.delivery_outcomes(_envelopes(spark, d), _landing(spark, d), _schema_fields(spark, d))
     return notifications.load_events(outcomes)
 
@@ -353,37 +408,44 @@ def load_events(spark: SparkSession, d: str) -> DataFrame:
 # ---- streams ------------------------------------------------------------------
 
 def stream_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming loader over push deliveries; return one outcome per delivery."""
     paths = ingest.IngestPaths(fresh_dir(spark, "stream_ingest"))
     out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths)
     return out.select("delivery_id", "status", "bucket", "name", "rows")
 
 
 def gated_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming loader that validates each object first; return one outcome per delivery."""
     paths = ingest.IngestPaths(fresh_dir(spark, "gated_ingest"))
     out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths, gated=True)
     return out.select("delivery_id", "status", "reason", "bucket", "name", "rows")
 
 
 def stream_dedup_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming loader processing each message id once; return the processed deliveries."""
     paths = ingest.IngestPaths(fresh_dir(spark, "stream_dedup_ingest"))
     out = ingest.run_ingest(spark, d, _landing(spark, d), _schema_fields(spark, d), paths, dedup=True)
     return out.select("message_id", "delivery_id", "status", "bucket", "name", "rows")
 
 
 def stream_validate(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming validator over finalize events; return one verdict per event."""
     return validate.run_validate(spark, d, _landing(spark, d), fresh_dir(spark, "stream_validate"))
 
 
 def events_per_hour(spark: SparkSession, d: str) -> DataFrame:
+    """Hourly bucket-event counts computed on the stream; return the final counts."""
     ensure_conf(spark)
     return aggregates.run_events_per_hour(spark, d, fresh_dir(spark, "events_per_hour"))
 
 
 def stream_kpi_running(spark: SparkSession, d: str) -> DataFrame:
+    """Running KPI counts updated as raw rows stream in; return the final counts."""
     ensure_conf(spark)
     return aggregates.run_kpi_running(spark, d, fresh_dir(spark, "stream_kpi_running"))
 
 
 def stream_trusted_incremental(spark: SparkSession, d: str) -> DataFrame:
+    """Clean raw rows as they stream in; return the trusted rows appended."""
     ensure_conf(spark)
     return trusted.run_trusted_incremental(spark, d, fresh_dir(spark, "stream_trusted"))

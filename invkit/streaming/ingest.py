@@ -72,20 +72,32 @@ def versions_of(landing: DataFrame, named: DataFrame) -> DataFrame:
     return landing.filter(F.col("generation").isin(generations)) if generations else landing.limit(0)
 
 
+SEEN_SCHEMA = T.StructType([T.StructField("message_id", T.StringType()),
+                            T.StructField("received_at", T.TimestampType())])
+
+
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: DataFrame,
-                   schema_fields: DataFrame, paths: IngestPaths, gated: bool, dedup: bool) -> None:
+                   schema_fields: DataFrame, paths: IngestPaths, gated: bool, dedup: bool,
+                   dedup_horizon_hours: int) -> None:
     batch = batch.select("delivery_id", "received_at", "body").persist()
     try:
         if dedup:
             d = notifications.deliveries(batch).select("delivery_id", "received_at", "message_id")
             d = first_per(d, "message_id", ["received_at", "delivery_id"])
             if table_exists(spark, paths.seen_messages):
-                seen = read_batches(spark, paths.seen_messages, T.StructType([T.StructField("message_id", T.StringType())]))
+                # Only ids first seen within the horizon before this batch's
+                # oldest delivery are read; Parquet skips older row groups.
+                oldest = batch.agg(F.min("received_at")).first()[0]
+                seen = read_batches(spark, paths.seen_messages, SEEN_SCHEMA)
+                if oldest is not None:
+                    horizon = F.lit(oldest) - F.make_interval(hours=F.lit(dedup_horizon_hours))
+                    seen = seen.filter(F.col("received_at") >= horizon)
                 # Ids recorded by this same batch id (a replay) do not count as seen.
                 seen = seen.filter(F.col("batch") != batch_id).select("message_id")
                 d = d.join(seen, "message_id", "left_anti")
-            d.filter(F.col("message_id").isNotNull()).select("message_id").write.mode("overwrite").parquet(
-                batch_dir(paths.seen_messages, batch_id))
+            (d.filter(F.col("message_id").isNotNull()).select("message_id", "received_at")
+             .sortWithinPartitions("received_at").write.mode("overwrite").parquet(
+                 batch_dir(paths.seen_messages, batch_id)))
             batch = batch.join(d.select("delivery_id"), "delivery_id", "left_semi")
         decoded = notifications.deliveries(batch).persist()
         named = decoded.filter(F.col("status") == "decoded").select("bucket", "name").distinct()
@@ -114,11 +126,17 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing
 
 def start_ingest(spark: SparkSession, source_dir: str, landing: DataFrame, schema_fields: DataFrame,
                  paths: IngestPaths, gated: bool = False, dedup: bool = False, available_now: bool = True,
-                 max_files_per_trigger: int | None = None):
-    """Start the loader stream over the ``push_envelopes`` table in ``source_dir``."""
+                 max_files_per_trigger: int | None = None, dedup_horizon_hours: int = 7 * 24):
+    """Start the loader stream over the ``push_envelopes`` table in ``source_dir``.
+
+    With ``dedup`` a message id is remembered for ``dedup_horizon_hours``
+    after its first delivery (default a week), far beyond the day-late
+    redeliveries a push subscription produces.
+    """
     stream = stream_table(spark, source_dir, "push_envelopes", max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(
-        lambda df, bid: _process_batch(spark, df, bid, landing, schema_fields, paths, gated, dedup))
+        lambda df, bid: _process_batch(spark, df, bid, landing, schema_fields, paths, gated, dedup,
+                                       dedup_horizon_hours))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

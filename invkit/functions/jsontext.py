@@ -35,18 +35,22 @@ def strict_json(c) -> Column:
     return unwrap_json(wrapped_json(c))
 
 
-#: First character of a JSON text for each kind of value.
-OBJECT, ARRAY, STRING, NULL = "{", "[", '"', "n"
+#: Codes for each kind of JSON value, as returned by :func:`json_kind`.
+OBJECT, ARRAY, STRING, NULL, OTHER = "{", "[", '"', "n", "0"
+
+_KIND_OF_TYPE = {"OBJECT": OBJECT, "ARRAY": ARRAY, "STRING": STRING, "VOID": NULL}
 
 
 def json_kind(v: Column) -> Column:
-    """Kind of a variant as the first character of its JSON text.
+    """Kind of a variant value: OBJECT, ARRAY, STRING, NULL, or OTHER (numbers, booleans); NULL when absent.
 
-    Compare with OBJECT, ARRAY, STRING or NULL; any other character is a
-    number or a boolean. ``v`` appears once in the expression, which keeps
-    generated code small when kinds are tested repeatedly.
+    Read from the variant's own type name (a double that overflowed is a
+    number, even though its JSON text is the string "Infinity"). The map
+    lookup keeps ``v`` to two references, so generated code stays small.
     """
-    return F.substring(F.to_json(v), 1, 1)
+    kinds = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
+    named = F.try_element_at(kinds, F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1))
+    return F.coalesce(named, F.when(v.isNotNull(), F.lit(OTHER)))
 
 
 def is_object(v: Column) -> Column:

@@ -125,3 +125,14 @@ def test_refresh_requires_raw_and_counts_agree(spark, tables, tmp_path):
     layers.inventory_refresh(spark, f"{tables}/raw_inventory.parquet", paths, RUN_TS)
     total = layers.read_business(spark, paths.business).agg(F.sum("resource_count")).first()[0] or 0
     assert total == runs.raw_trusted_reconciliation(spark, tables).first().countable_rows
+
+
+def test_tag_edge_cases_match_python(spark):
+    # Made-up tag texts probing strict-JSON corner cases.
+    cases = ['{"WebAppLinked":1e400}', '{"WebAppLinked":"true","x":1e400}', '{"WebAppLinked":"\\u0074rue"}',
+             '{"WebAppLinked":"true\\u0000"}', '{"a":"\\ud800"}', '{"a":-0}', '{"a":1.5E+3}', '[1,2',
+             '{"WebAppLinked":"true","WebAppLinked":1}', '{"WebAppLinked":1,"WebAppLinked":"true"}',
+             '"abc', '\t{"WebAppLinked":"true"}\n', '{"a":01}', '{"a":.5}', '{"\\u0057ebAppLinked":"true"}']
+    df = spark.createDataFrame([(c,) for c in cases], "tags string")
+    got = {r.tags: (r.webapp_linked, r.rejected) for r in cleaning.tag_flags(df).collect()}
+    assert got == {c: brute.tag_verdict(c)[:2] for c in cases}

@@ -91,3 +91,16 @@ def test_filters_reach_the_scan(spark, tables):
     # round-robin over the task slots before the tags parse.
     assert "EvalPython" not in text
     assert "hashpartitioning" not in text and "rangepartitioning" not in text
+
+
+def test_business_rerun_is_identical_and_lineage_accumulates(spark, tables, tmp_path):
+    trusted = read_table(spark, tables, "trusted_inventory")
+    paths = layers.LayerPaths(str(tmp_path / "again"))
+    layers.build_business(spark, trusted, paths, "2024-02-01 10:00:00")
+    first = sorted(map(tuple, layers.read_business(spark, paths.business).collect()), key=repr)
+    layers.build_business(spark, trusted, paths, "2024-02-01 10:00:00")
+    second = sorted(map(tuple, layers.read_business(spark, paths.business).collect()), key=repr)
+    assert first == second
+    lineage = spark.read.parquet(paths.lineage).collect()
+    assert len(lineage) == (2 if first else 0)
+    assert all(r.row_count == len(first) and r.tag_field == "report_date" for r in lineage)

@@ -184,3 +184,19 @@ def test_inferred_types_match_python(spark, tables):
     got = {(r.generation, r.position): (r.column_name, r.inferred_type, r.null_count)
            for r in files.csv_scan_inferred(_landing(spark, tables)).collect()}
     assert got == want
+
+
+def test_daily_cycle_counts_raw_plus_loaded_rows(spark, tables, tmp_path):
+    from invkit.operators import cleaning, kpi
+    from invkit.plans import layers, loading
+    raw = read_table(spark, tables, "raw_inventory")
+    landing = _landing(spark, tables)
+    fields = read_table(spark, tables, "schema_fields")
+    paths = layers.LayerPaths(str(tmp_path / "cycle"))
+    loading.daily_cycle(spark, raw, landing, fields, paths, "2024-02-01 00:00:00")
+    got = sorted(map(tuple, layers.read_business(spark, paths.business).drop("report_date").collect()), key=repr)
+    combined = raw.unionByName(files.csv_load_rows(landing, fields))
+    want = kpi.count_per_key(cleaning.trusted_rows(combined, "2024-02-01 00:00:00"))
+    assert got == sorted(map(tuple, want.collect()), key=repr)
+    events = spark.read.parquet(paths.load_events)
+    assert events.count() == landing.count()

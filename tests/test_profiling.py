@@ -48,3 +48,14 @@ def test_whitespace_anomalies_match_python(spark, tables):
                 sum(brute.strip(v) == "" for v in values), variants)
         g = got[c]
         assert (g.null_values, g.padded_values, g.blank_values, g.case_variant_values) == want, c
+
+
+def test_enforce_schema_reports_absent_fields(spark, tables):
+    from invkit.operators import profiling
+    raw = read_table(spark, tables, "raw_inventory").drop("tags")
+    fields = read_table(spark, tables, "schema_fields")
+    out = {r.field_name: r for r in profiling.enforce_schema(raw, fields).collect()}
+    assert out["tags"].present is False and out["tags"].null_rows is None and out["tags"].conforms is False
+    ids = out["id"]
+    assert ids.present and ids.violations == ids.null_rows == raw.filter("id IS NULL").count()
+    assert out["kind"].violations == 0

@@ -200,3 +200,14 @@ def test_daily_cycle_counts_raw_plus_loaded_rows(spark, tables, tmp_path):
     assert got == sorted(map(tuple, want.collect()), key=repr)
     events = spark.read.parquet(paths.load_events)
     assert events.count() == landing.count()
+
+
+def test_validation_events_are_partitioned_by_status(spark, tables, tmp_path):
+    from invkit.plans import sinks
+    verdicts = files.validate_files(_landing(spark, tables))
+    path = str(tmp_path / "validation_events")
+    sinks.append(files.validation_events(verdicts), path, ["status"])
+    events = spark.read.parquet(path)
+    assert events.count() == verdicts.count()
+    statuses = {p.name for p in (tmp_path / "validation_events").iterdir() if p.name.startswith("status=")}
+    assert statuses == {f"status={s.status}" for s in verdicts.select("status").distinct().collect()}

@@ -211,3 +211,22 @@ def test_validation_events_are_partitioned_by_status(spark, tables, tmp_path):
     assert events.count() == verdicts.count()
     statuses = {p.name for p in (tmp_path / "validation_events").iterdir() if p.name.startswith("status=")}
     assert statuses == {f"status={s.status}" for s in verdicts.select("status").distinct().collect()}
+
+
+def test_file_size_quantiles_within_rank_bounds(spark, tables):
+    landing = _landing(spark, tables)
+    meta = {r.generation: (r.content_type, r.size_bytes) for r in landing.select("generation", "content_type", "size_bytes").collect()}
+    records = {r.generation: r.data_records for r in files.expect_non_empty(landing).collect()}
+    for row in files.approx_file_size_quantiles(landing).collect():
+        sizes = sorted(s for ct, s in meta.values() if ct == row.content_type)
+        recs = sorted(records[g] for g, (ct, _) in meta.items() if ct == row.content_type and records[g] is not None)
+        assert row.objects == len(sizes)
+        for values, got in ((sizes, (row.size_p50, row.size_p90, row.size_p99)),
+                            (recs, (row.records_p50, row.records_p90, row.records_p99))):
+            if not values:
+                continue
+            n = len(values)
+            for q, v in zip((0.5, 0.9, 0.99), got):
+                assert v in values
+                ranks = [i + 1 for i, x in enumerate(values) if x == v]
+                assert any(abs(rank - q * n) <= max(1, 0.01 * n) for rank in ranks)

@@ -71,3 +71,15 @@ def test_object_catalog_matches_replay(spark, tables, tmp_path):
     assert got == want
     again = catalog.merge_events(spark, events, root)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
+
+
+def test_delay_quantiles_within_rank_bounds(spark, tables):
+    env = read_table(spark, tables, "push_envelopes")
+    delays = notifications.delivery_delays(env).collect()
+    for row in notifications.approx_delivery_delay_quantiles(env).collect():
+        values = sorted(r.delay_seconds for r in delays if r.publish_time.date() == row.publish_date)
+        n = len(values)
+        assert row.deliveries == n and row.max_delay == values[-1]
+        for q, v in zip((0.5, 0.95, 0.99), (row.p50, row.p95, row.p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and any(abs(rank - q * n) <= max(1, 0.01 * n) for rank in ranks)

@@ -83,3 +83,21 @@ def test_delay_quantiles_within_rank_bounds(spark, tables):
         for q, v in zip((0.5, 0.95, 0.99), (row.p50, row.p95, row.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and any(abs(rank - q * n) <= max(1, 0.01 * n) for rank in ranks)
+
+
+def test_orphans_match_python(spark, tables):
+    env = read_table(spark, tables, "push_envelopes")
+    events = read_table(spark, tables, "bucket_events")
+    landing = read_table(spark, tables, "landing_files")
+    held = {(r.bucket, r.name) for r in landing.select("bucket", "name").collect()}
+    want = set()
+    for r in env.collect():
+        status, bucket, name = brute.decode_body(r.body)
+        if status == "decoded" and (bucket, name) not in held:
+            want.add(("push", r.delivery_id, bucket, name))
+    for e in {e.event_id: e for e in events.collect()}.values():
+        if e.event_type == "OBJECT_FINALIZE" and (e.bucket, e.name) not in held:
+            want.add(("event", e.event_id, e.bucket, e.name))
+    got = {(r.source, r.ref, r.bucket, r.name)
+           for r in notifications.orphan_notifications(env, events, landing).collect()}
+    assert got == want

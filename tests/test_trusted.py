@@ -136,3 +136,15 @@ def test_tag_edge_cases_match_python(spark):
     df = spark.createDataFrame([(c,) for c in cases], "tags string")
     got = {r.tags: (r.webapp_linked, r.rejected) for r in cleaning.tag_flags(df).collect()}
     assert got == {c: brute.tag_verdict(c)[:2] for c in cases}
+
+
+def test_dead_letter_reasons_match_python(spark, tables):
+    from collections import Counter
+    raw = read_table(spark, tables, "raw_inventory")
+    want = Counter()
+    for r in raw.collect():
+        kind, reason = brute.route(r.asDict())
+        if kind == "dead":
+            want[(brute.strip(r.resource_group).upper(), reason)] += 1
+    got = {(r.resource_group, r.reason): r.rows for r in cleaning.dead_letter_reasons(raw).collect()}
+    assert got == dict(want)

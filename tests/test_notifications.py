@@ -101,3 +101,22 @@ def test_orphans_match_python(spark, tables):
     got = {(r.source, r.ref, r.bucket, r.name)
            for r in notifications.orphan_notifications(env, events, landing).collect()}
     assert got == want
+
+
+def test_dedup_matches_python(spark, tables):
+    import json
+    env = read_table(spark, tables, "push_envelopes")
+    groups = {}
+    for r in env.collect():
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            continue
+        msg = body.get("message") if isinstance(body, dict) else None
+        mid = msg.get("messageId") if isinstance(msg, dict) else None
+        if isinstance(mid, str):
+            groups.setdefault(mid, []).append((r.received_at, r.delivery_id))
+    want = {m: (min(v)[1], min(v)[0], len(v)) for m, v in groups.items()}
+    got = {r.message_id: (r.first_delivery_id, r.first_received_at, r.deliveries)
+           for r in notifications.dedup_notifications(env).collect()}
+    assert got == want

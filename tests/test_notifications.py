@@ -120,3 +120,26 @@ def test_dedup_matches_python(spark, tables):
     got = {r.message_id: (r.first_delivery_id, r.first_received_at, r.deliveries)
            for r in notifications.dedup_notifications(env).collect()}
     assert got == want
+
+
+def test_delays_match_python(spark, tables):
+    import datetime as dt
+    import json
+    env = read_table(spark, tables, "push_envelopes")
+    rows = []
+    for r in env.collect():
+        try:
+            msg = json.loads(r.body).get("message")
+            mid, pub = msg.get("messageId"), dt.datetime.fromisoformat(msg.get("publishTime").replace("Z", "+00:00"))
+        except (ValueError, AttributeError, TypeError):
+            continue
+        if isinstance(mid, str):
+            rows.append((r.delivery_id, mid, r.received_at, pub.replace(tzinfo=None)))
+    want = {}
+    for d, mid, rec, pub in rows:
+        delay = (rec - pub).total_seconds()
+        earlier = any(m == mid and (x < rec or (x == rec and e < d)) for e, m, x, _ in rows)
+        want[d] = (mid, round(delay, 6), delay > 3600, earlier)
+    got = {r.delivery_id: (r.message_id, round(r.delay_seconds, 6), r.late, r.repeat)
+           for r in notifications.delivery_delays(env).collect()}
+    assert got == want

@@ -148,3 +148,17 @@ def test_dead_letter_reasons_match_python(spark, tables):
             want[(brute.strip(r.resource_group).upper(), reason)] += 1
     got = {(r.resource_group, r.reason): r.rows for r in cleaning.dead_letter_reasons(raw).collect()}
     assert got == dict(want)
+
+
+def test_tag_key_frequency_matches_python(spark, tables):
+    from collections import Counter
+    raw = read_table(spark, tables, "raw_inventory")
+    rows, strings = Counter(), Counter()
+    for r in raw.select("tags").collect():
+        ok, v = brute.strict_json(brute.strip(r.tags or ""))
+        if ok and isinstance(v, dict):
+            for k, val in v.items():
+                rows[k] += 1
+                strings[k] += isinstance(val, str)
+    got = {r.tag_key: (r.rows, r.string_rows) for r in cleaning.tag_key_frequency(raw).collect()}
+    assert got == {k: (rows[k], strings[k]) for k in rows}

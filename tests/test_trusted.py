@@ -162,3 +162,18 @@ def test_tag_key_frequency_matches_python(spark, tables):
                 strings[k] += isinstance(val, str)
     got = {r.tag_key: (r.rows, r.string_rows) for r in cleaning.tag_key_frequency(raw).collect()}
     assert got == {k: (rows[k], strings[k]) for k in rows}
+
+
+def test_webapp_linked_share_matches_python(spark, tables):
+    from invkit import runs
+    raw = read_table(spark, tables, "raw_inventory")
+    counts = {}
+    for r in raw.collect():
+        kind, out = brute.route(r.asDict())
+        if kind == "kept" and out["resource_group"] != "":
+            c = counts.setdefault(out["resource_group"], [0, 0])
+            c[0] += 1
+            c[1] += out["webapp_linked"]
+    got = {r.resource_group: (r.resource_count, r.linked_count, round(r.linked_share, 12))
+           for r in runs.webapp_linked_share(spark, tables).collect()}
+    assert got == {g: (n, k, round(k / n, 12)) for g, (n, k) in counts.items()}

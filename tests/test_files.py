@@ -230,3 +230,23 @@ def test_file_size_quantiles_within_rank_bounds(spark, tables):
                 assert v in values
                 ranks = [i + 1 for i, x in enumerate(values) if x == v]
                 assert any(abs(rank - q * n) <= max(1, 0.01 * n) for rank in ranks)
+
+
+def test_load_rejection_details_match_python(spark, tables):
+    landing = _landing(spark, tables)
+    fields = read_table(spark, tables, "schema_fields")
+    rules = {"field_count": lambda r: len(r) != 19,
+             "quoted_line_break": lambda r: any("\n" in f or "\r" in f for f in r),
+             "required_empty": lambda r: any(r[p - 1] == "" for p in (1, 2, 3, 4, 5, 8) if p <= len(r))}
+    want = {}
+    for gen, content in _contents(spark, tables).items():
+        reason, _ = brute.load_verdict(content)
+        if reason is None:
+            continue
+        if reason in rules:
+            bad = [i + 2 for i, r in enumerate(brute.csv_records(content)[1:]) if rules[reason](r)]
+            want[gen] = (reason, bad[0], len(bad))
+        else:
+            want[gen] = (reason, None, None)
+    got = {r.generation: (r.reason, r.record_no, r.bad_records) for r in files.load_rejections(landing, fields).collect()}
+    assert got == want

@@ -250,3 +250,17 @@ def test_load_rejection_details_match_python(spark, tables):
             want[gen] = (reason, None, None)
     got = {r.generation: (r.reason, r.record_no, r.bad_records) for r in files.load_rejections(landing, fields).collect()}
     assert got == want
+
+
+def test_normalize_headers_match_python(spark, tables):
+    want = {}
+    for gen, content in _contents(spark, tables).items():
+        recs = brute.csv_records(content) if content else None
+        if not recs:
+            continue
+        names = [brute.pascal_to_snake(h) for h in recs[0]]
+        for i, h in enumerate(recs[0]):
+            want[(gen, i + 1)] = (h, names[i], names.count(names[i]) > 1)
+    got = {(r.generation, r.position): (r.header, r.column_name, r.collides)
+           for r in files.normalize_headers(_landing(spark, tables)).collect()}
+    assert got == want

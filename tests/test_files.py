@@ -264,3 +264,27 @@ def test_normalize_headers_match_python(spark, tables):
     got = {(r.generation, r.position): (r.header, r.column_name, r.collides)
            for r in files.normalize_headers(_landing(spark, tables)).collect()}
     assert got == want
+
+
+def test_daily_landing_summary_matches_python(spark, tables):
+    landing = _landing(spark, tables)
+    fields = read_table(spark, tables, "schema_fields")
+    rows = landing.select("generation", "bucket", "name", "time_created", "size_bytes", "content").collect()
+    first = {}
+    for r in rows:
+        key = (r.bucket, r.name)
+        first[key] = min(first.get(key, r.time_created), r.time_created)
+    want = {}
+    for r in rows:
+        content = bytes(r.content)
+        reason, loaded = brute.load_verdict(content)
+        d = want.setdefault(r.time_created.date(), [0, 0, 0, 0, 0, 0])
+        d[0] += 1
+        d[1] += r.size_bytes
+        d[2] += brute.validate(content) == "passed"
+        d[3] += reason is None
+        d[4] += len(loaded) if reason is None else 0
+        d[5] += r.time_created > first[(r.bucket, r.name)]
+    got = {r.day: [r.objects, r.bytes, r.passed, r.loaded, r.rows_loaded, r.reloaded_names]
+           for r in files.daily_landing_summary(landing, fields).collect()}
+    assert got == want

@@ -26,7 +26,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     the node itself. Both keep components intact and flatten them to stars, in
     a number of rounds that grows with the logarithm of the graph's size.
     """
-    links = links.select("a", "b").filter("a <> b")
+    links = materialize(links.select("a", "b").filter("a <> b"), "component_links")  # each round reads them several times
     before = None
     while True:
         both = links.union(links.select("b", "a"))

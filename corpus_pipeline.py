@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from invkit.llm import decontamination, packing, pii, quality_classifier, simhash_dedup
 from invkit.llm.jobs import tokenizer_definition
-from invkit.llm.shared import materialize, row_of_first
+from invkit.llm.shared import broadcast_if_small, materialize, row_of_first
 from invkit.sources.tables import read_table
 
 
@@ -31,15 +31,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     groups = simhash_dedup.near_duplicates(docs)
     surplus = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_surplus")).distinct()
-    kept = docs.join(surplus, docs["doc_id"].eqNullSafe(surplus["_surplus"]), "left_anti")
-    return row_of_first(kept, "doc_id")
+    surplus = broadcast_if_small(surplus, "surplus_documents")
+    return row_of_first(docs, "doc_id").join(surplus, F.col("doc_id").eqNullSafe(F.col("_surplus")), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item; rows with one id, or none, go together."""
     found = decontamination.benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
     leaking = found.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["_leaking"]), "left_anti")
+    leaking = broadcast_if_small(leaking, "leaking_documents")
+    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("_leaking")), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

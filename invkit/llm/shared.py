@@ -15,6 +15,10 @@ BATCH_CONF = {
 }
 
 
+#: Rows of a few numbers each that may be sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Lower the session's Arrow batch limits to values that long documents fit in."""
     ensure_conf(spark)
@@ -35,6 +39,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, label: str) -> DataFrame:
+    """``df``, written and counted, and marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    For tables of ids that are joined to whole documents: while they are few,
+    the documents need no shuffle.
+    """
+    table = materialize(df, label)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, '' for NULL."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -56,5 +70,6 @@ def row_of_first(df: DataFrame, key: str) -> DataFrame:
     Only rows of repeated keys are shuffled with their other columns.
     """
     repeated = df.groupBy(key).count().filter((F.col("count") > 1) & F.col(key).isNotNull()).select(key)
+    repeated = broadcast_if_small(repeated, "repeated_keys")
     once = df.join(repeated, key, "left_anti")
     return once.unionByName(df.join(repeated, key, "left_semi").dropDuplicates([key])).select(*df.columns)

@@ -9,13 +9,18 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
+import regex
 from tokenizers import Tokenizer
 
-#: Chunks that a worker remembers.
-CACHED = 1 << 18
+#: Chunks, and words within them, that a worker remembers.
+CACHED = 1 << 19
+#: Normalisers that do nothing to a chunk of Latin-1 characters but lower-case it.
+_LOWERING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_LATIN = re.compile("[\x00-\xff]*")
 #: Control characters that Python counts as white space and tokenizers do not.
 _ODD_SPACES = re.compile("[\x1c-\x1f]")
 
@@ -54,12 +59,55 @@ def count_after_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) ->
     return len(symbols) - merges
 
 
+def _byte_characters() -> list[str]:
+    """The character that byte-level vocabularies use for each byte: itself if printable, else the next one from U+0100."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return [chr(b if b in printable else next(spare)) for b in range(256)]
+
+
+def _splitter(definition: dict, tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    """A function that cuts a chunk into the words that merging works on, in byte-level characters.
+
+    The library normalises and splits. For Latin-1 chunks and definitions that
+    lower-case and split by one pattern, the same is done here in a fraction of the time.
+    """
+    def by_library(chunk: str) -> list[str]:
+        if tokenizer.normalizer:
+            chunk = tokenizer.normalizer.normalize_str(chunk)
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(chunk) if word]
+
+    steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    plain = ((definition["normalizer"] or {}).get("normalizers") == _LOWERING and [x["type"] for x in steps] == ["Split", "ByteLevel"]
+             and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and "Regex" in steps[0]["pattern"]
+             and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"])
+    if not plain:
+        return by_library
+    pattern, characters = regex.compile(steps[0]["pattern"]["Regex"]), _byte_characters()
+
+    def split(chunk: str) -> list[str]:
+        if chunk.isascii() and chunk.isprintable():
+            return pattern.findall(chunk.lower())
+        if not _LATIN.fullmatch(chunk) or _ODD_SPACES.search(chunk):
+            return by_library(chunk)
+        return [word if word.isascii() and word.isprintable() else "".join([characters[b] for b in word.encode()])
+                for word in pattern.findall(chunk.lower())]
+
+    return split
+
+
+def _special(definition: dict) -> re.Pattern | None:
+    """A pattern with one group for the special strings of a definition."""
+    found = [re.escape(t["content"]) for t in definition["added_tokens"]]
+    return re.compile("(" + "|".join(found) + ")") if found else None
+
+
 @lru_cache(maxsize=2)
 def token_counter(definition: str) -> Callable[[str], int]:
     """A function that counts the tokens of a chunk, given a tokenizer's JSON definition.
 
-    The library normalises and splits the text; merging happens here and emits
-    no ids. Special strings in the text count as one token, the library's default.
+    Merging happens here and emits no ids. Special strings in the text count as
+    one token, the library's default.
     """
     parsed, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
     model = parsed["model"]
@@ -68,23 +116,16 @@ def token_counter(definition: str) -> Callable[[str], int]:
     merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
     ranks = {pair: i for i, pair in enumerate(merges)}
     end = model.get("end_of_word_suffix") or ""
-    special = [re.escape(t["content"]) for t in parsed["added_tokens"]]
-    cut = re.compile("(" + "|".join(special) + ")") if special else None
+    words, special = _splitter(parsed, tokenizer), _special(parsed)
 
     @lru_cache(maxsize=CACHED)
     def of_word(word: str) -> int:
         return count_after_merges([*word[:-1], word[-1] + end], ranks)
 
-    def of_plain(text: str) -> int:
-        if tokenizer.normalizer:
-            text = tokenizer.normalizer.normalize_str(text)
-        return sum(of_word(word) for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text) if word)
-
     @lru_cache(maxsize=CACHED)
     def of_chunk(chunk: str) -> int:
-        if cut is None or "<" not in chunk:
-            return of_plain(chunk)
-        return sum(i % 2 or of_plain(part) for i, part in enumerate(cut.split(chunk)) if part)
+        parts = special.split(chunk) if special else [chunk]
+        return len(parts) // 2 + sum([of_word(word) for part in parts[::2] for word in words(part)])
 
     return of_chunk
 
@@ -92,10 +133,20 @@ def token_counter(definition: str) -> Callable[[str], int]:
 @lru_cache(maxsize=2)
 def token_ids(definition: str) -> Callable[[str], bytes]:
     """A function that gives the ids of a chunk as little-endian unsigned 32-bit integers."""
-    tokenizer = Tokenizer.from_str(definition)
+    parsed, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+    words, special, merged = _splitter(parsed, tokenizer), _special(parsed), tokenizer.model.tokenize
+
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    @lru_cache(maxsize=CACHED)
+    def of_word(word: str) -> bytes:
+        return packed([token.id for token in merged(word)])
 
     @lru_cache(maxsize=CACHED)
     def of_chunk(chunk: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(chunk, add_special_tokens=False).ids)
+        if special and special.search(chunk):
+            return packed(tokenizer.encode(chunk, add_special_tokens=False).ids)
+        return b"".join([of_word(word) for word in words(chunk)])
 
     return of_chunk

@@ -18,6 +18,15 @@ from invkit.session import ensure_conf
 _SENTINEL = "~invkit-end-of-json-value~"
 
 
+def evaluated_once(c: Column) -> Column:
+    """``c`` as a value that the optimizer leaves where it is.
+
+    Otherwise it would copy a costly expression into every later filter and
+    projection that reads it. It never moves what depends on the task.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), c)
+
+
 def wrapped_json(c) -> Column:
     """The text parsed as the first element of ``[text, sentinel]`` (NULL if that is not JSON)."""
     return F.try_parse_json(F.concat(F.lit("["), col_of(c), F.lit(f',"{_SENTINEL}"]')))

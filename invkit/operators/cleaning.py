@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.functions.jsontext import STRING, flags_ready, is_object, json_kind, strict_json, with_tag_flags
+from invkit.functions.jsontext import STRING, evaluated_once, flags_ready, is_object, json_kind, strict_json, with_tag_flags
 from invkit.functions.text import default_empty, present, strip_ws
 from invkit.session import ensure_conf, ts_literal, utc_date
-from invkit.sources.tables import spread
 
 
 def _all(cols: list[Column]) -> Column:
@@ -61,7 +60,7 @@ def flagged_rows(raw: DataFrame) -> DataFrame:
     Parsing tags is the costly per-row step, so a raw table that arrives in
     fewer partitions than there are task slots is spread first.
     """
-    return with_tag_flags(spread(filter_required_ids(raw)))
+    return with_tag_flags(filter_required_ids(raw))
 
 
 def split_clean_rejects(raw: DataFrame) -> DataFrame:
@@ -142,7 +141,7 @@ def tag_key_frequency(raw: DataFrame) -> DataFrame:
     counts rows whose value for the key is a JSON string.
     """
     ensure_conf(raw.sparkSession)
-    v = strict_json(strip_ws(default_empty("tags")))
+    v = evaluated_once(strict_json(strip_ws(default_empty("tags"))))
     members = (raw.select(v.alias("v")).filter(is_object(F.col("v")))
                .select(F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("tag_key", "value")))
     return members.groupBy("tag_key").agg(

@@ -128,9 +128,9 @@ def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame
     """Per object: whether an all-or-nothing load accepts it, and the first rule it breaks.
 
     Rules in order: ``empty_object`` (zero bytes), ``not_utf8``, ``field_count``
-    (a data record without exactly 19 fields), ``quoted_line_break``,
+    (a data record without exactly 19 fields), ``quoted_line_break`` (in the header too),
     ``required_empty`` (an empty field at a REQUIRED position). ``record_no``
-    and ``bad_records`` describe the records breaking the reported rule.
+    and ``bad_records`` describe the data records breaking the reported rule.
     ``records`` may pass in the objects' parsed rows (:func:`parse_objects`) when already at hand.
     """
     req = required_positions(schema_fields)
@@ -142,6 +142,7 @@ def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame
         req_empty = req_empty | F.coalesce(F.try_element_at("fields", F.lit(p)) == F.lit(""), F.lit(False))
     data = F.col("record_no") > 1
     wrong_count = data & wrong_count
+    header_break = ~data & (F.col("record_no") == 1) & line_break
     line_break = data & line_break
     req_empty = data & req_empty
     stats = parsed.groupBy("generation").agg(
@@ -149,6 +150,7 @@ def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame
         F.count_if(data).alias("data_records"),
         F.count_if(wrong_count).alias("n_count"), F.min(F.when(wrong_count, F.col("record_no"))).alias("r_count"),
         F.count_if(line_break).alias("n_break"), F.min(F.when(line_break, F.col("record_no"))).alias("r_break"),
+        F.max(header_break).alias("header_break"),
         F.count_if(req_empty).alias("n_req"), F.min(F.when(req_empty, F.col("record_no"))).alias("r_req"),
     )
     out = objects(landing).join(stats, "generation", "left")
@@ -159,7 +161,7 @@ def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame
     reason = (F.when(F.col("n_bytes") == 0, F.lit("empty_object"))
               .when(~F.col("utf8"), F.lit("not_utf8"))
               .when(n("n_count") > 0, F.lit("field_count"))
-              .when(n("n_break") > 0, F.lit("quoted_line_break"))
+              .when((n("n_break") > 0) | F.col("header_break"), F.lit("quoted_line_break"))
               .when(n("n_req") > 0, F.lit("required_empty")))
     record_no = (F.when(reason == "field_count", F.col("r_count")).when(reason == "quoted_line_break", F.col("r_break"))
                  .when(reason == "required_empty", F.col("r_req")))
@@ -246,7 +248,7 @@ def header_layouts(landing: DataFrame) -> DataFrame:
     names = F.transform(F.col("header"), lambda f: pascal_to_snake(f))
     raw = F.array(*[F.lit(c) for c in schemas.RAW_COLUMNS])
     raw_alt = F.array(*[F.lit("resource_id" if c == "id" else c) for c in schemas.RAW_COLUMNS])
-    matches = F.coalesce((names == raw) | (names == raw_alt), F.lit(False))
+    matches = (F.col("header_line") != "") & F.coalesce((names == raw) | (names == raw_alt), F.lit(False))
     columns = F.when(F.col("header_line") == "", F.lit(0)).otherwise(F.coalesce(F.size("header"), F.lit(0)))
     j = per.select("generation", "header_line", matches.alias("matches_raw"), columns.alias("columns")).join(
         landing.select("generation", "time_created"), "generation")
@@ -263,10 +265,9 @@ def _missing_cell(c: Column) -> Column:
 
 
 def _profile_cells(recs: DataFrame) -> DataFrame:
-    """Records with cells normalised for profiling: BOM removed, missing tokens as NULL."""
-    fields = F.when(F.col("record_no") == 1, strip_bom(F.col("fields"))).otherwise(F.col("fields"))
-    cells = F.transform(fields, lambda c: F.when(~_missing_cell(c), c))
-    return recs.select("generation", "record_no", fields.alias("fields"), cells.alias("cells"))
+    """Records with cells normalised for profiling: missing tokens as NULL."""
+    cells = F.transform("fields", lambda c: F.when(~_missing_cell(c), c))
+    return recs.select("generation", "record_no", "fields", cells.alias("cells"))
 
 
 def profile_files(landing: DataFrame) -> DataFrame:
@@ -277,7 +278,7 @@ def profile_files(landing: DataFrame) -> DataFrame:
     found by grouping records on their cells with trailing missing cells
     dropped, which equals comparing padded records.
     """
-    recs = _profile_cells(csv_records(landing))
+    recs = _profile_cells(csv_records(landing, drop_bom=True))
     nonmissing = F.size(F.filter("cells", lambda c: c.isNotNull()))
     present_mask = F.transform("cells", lambda c: c.isNotNull())
     last_idx = F.when(F.array_position(F.reverse(present_mask), F.lit(True)) > 0,
@@ -307,8 +308,8 @@ def profile_files(landing: DataFrame) -> DataFrame:
         when_ok(rows * F.col("header_width") - F.coalesce(F.col("present"), F.lit(0))).alias("null_cells"))
 
 
-_INT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
-_NUM = r"^[ \t]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ \t]*$"
+_INT = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
+_NUM = r"^[ \t]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ \t]*\z"
 _BOOL = ["True", "TRUE", "true", "False", "FALSE", "false"]
 
 
@@ -409,7 +410,7 @@ def csv_scan_inferred(landing: DataFrame) -> DataFrame:
     cells each type pattern rejects, and a window over each object's few
     column rows spreads the object's record count and widths to them.
     """
-    recs = _profile_cells(parse_objects(landing, "csv").filter(F.col("record_no") >= 1))
+    recs = _profile_cells(parse_objects(landing, "csv", drop_bom=True).filter(F.col("record_no") >= 1))
     is_header = F.col("record_no") == 1
     width = F.size("fields")
 

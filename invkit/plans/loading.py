@@ -17,11 +17,10 @@ from invkit.session import ensure_conf, to_utc_datetime
 
 @dataclasses.dataclass
 class LoadReport:
-    """Where a load wrote, and one verdict row per object (generation, name, accepted, reason, rows_loaded)."""
+    """Where a load wrote its rows and its events, one per object."""
 
     appended_path: str
     events_path: str
-    objects: list
 
 
 def load_events_per_object(checks: DataFrame, landing: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -64,11 +63,10 @@ def csv_load_append(spark: SparkSession, landing: DataFrame, schema_fields: Data
         rows = files.bind_raw(files.accepted_records(landing, schema_fields, checks, records), schema_fields)
         rows.write.mode("append").parquet(raw_path)
         sinks.append(load_events_per_object(checks, landing, records), events_path, ["status"])
-        summary = checks.select("generation", "name", "accepted", "reason", "rows_loaded").collect()
     finally:
         checks.unpersist()
         records.unpersist()
-    return LoadReport(raw_path, events_path, summary)
+    return LoadReport(raw_path, events_path)
 
 
 def daily_cycle(spark: SparkSession, raw: DataFrame, landing: DataFrame, schema_fields: DataFrame,

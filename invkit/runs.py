@@ -169,7 +169,7 @@ def inventory_refresh(spark: SparkSession, d: str) -> DataFrame:
     """Daily refresh: require raw, rebuild trusted then business with one run time; return business rows."""
     ensure_conf(spark)
     paths = layers.LayerPaths(fresh_dir(spark, "layers"))
-    layers.inventory_refresh(spark, table_path(d, "raw_inventory"), paths, run_ts_of(spark))
+    layers.inventory_refresh(spark, table_path(spark, d, "raw_inventory"), paths, run_ts_of(spark))
     return layers.read_business(spark, paths.business)
 
 
@@ -339,7 +339,9 @@ def duplicate_resource_ids(spark: SparkSession, d: str) -> DataFrame:
 
 def enforce_schema(spark: SparkSession, d: str) -> DataFrame:
     """The raw layer checked against its declared schema, field by field."""
-    return profiling.enforce_schema(_raw(spark, d), _schema_fields(spark, d))
+    ensure_conf(spark)
+    stored = spark.read.parquet(table_path(spark, d, "raw_inventory"))  # with the columns its files really have
+    return profiling.enforce_schema(stored, _schema_fields(spark, d))
 
 
 def approx_distinct_ids(spark: SparkSession, d: str) -> DataFrame:

@@ -85,12 +85,6 @@ LINEAGE_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
 ])
 
-_TYPE_NAMES = {
-    "STRING": T.StringType(), "TIMESTAMP": T.TimestampType(), "INTEGER": T.LongType(),
-    "INT64": T.LongType(), "DATE": T.DateType(), "BOOLEAN": T.BooleanType(), "FLOAT": T.DoubleType(),
-}
-
-
 def declared_fields(schema_fields: DataFrame, table_name: str) -> list[tuple[int, str, str, str]]:
     """(position, name, type, mode) of one table's declared fields, in position order.
 
@@ -100,10 +94,3 @@ def declared_fields(schema_fields: DataFrame, table_name: str) -> list[tuple[int
     rows = (schema_fields.filter(schema_fields.table_name == table_name)
             .select("position", "field_name", "field_type", "mode").distinct().collect())
     return sorted((int(r.position), r.field_name, r.field_type, r.mode) for r in rows)
-
-
-def struct_from_declared(fields: list[tuple[int, str, str, str]]) -> T.StructType:
-    return T.StructType([
-        T.StructField(name, _TYPE_NAMES.get(ftype.upper(), T.StringType()), mode.upper() != "REQUIRED")
-        for _, name, ftype, mode in fields
-    ])

@@ -61,8 +61,9 @@ def ensure_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``. When a session has none (local runs and
-    tests), a fresh folder is made and registered, so lineage can still be cut.
+    Read from ``spark.checkpoint.dir``. Where a local session has none, a fresh
+    folder is made and registered. On a cluster that is an error: executors
+    would each write to a disk of their own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -70,6 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="invkit-ckpt-")
     sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)

@@ -23,8 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from invkit.sources.tables import spread
-
 # The tokeniser runs in Python workers. Its functions are shipped by value, so
 # executors need only the standard library and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,19 +55,13 @@ def _csv_records(text: str):
 
 
 def _line_records(text: str):
-    """Records of a text first split into lines at any line break, then parsed as CSV.
-
-    Blank records are skipped, except that the first line is always the header
-    (a blank first line gives an empty header).
-    """
-    first = True
+    """Records of a text first split into lines at any line break, then parsed as CSV; blank ones are skipped."""
     for row in csv.reader(text.splitlines()):
-        if row or first:
+        if row:
             yield row
-        first = False
 
 
-def _parser(mode: str):
+def _parser(mode: str, drop_bom: bool = False):
     split = _csv_records if mode == "csv" else _line_records
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,6 +72,7 @@ def _parser(mode: str):
                 raw = bytes(content) if content is not None else b""
                 try:
                     text = raw.decode("utf-8")
+                    text = text.removeprefix(BOM) if drop_bom else text
                     ok = True
                 except UnicodeDecodeError:
                     text, ok = "", False
@@ -111,33 +104,30 @@ def is_utf8(content: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(content.cast("string")), F.lit(False))
 
 
-def parse_objects(landing: DataFrame, mode: str = "csv") -> DataFrame:
+def parse_objects(landing: DataFrame, mode: str = "csv", drop_bom: bool = False) -> DataFrame:
     """Every object's status row and records in one pass over its bytes (see PARSED_SCHEMA).
 
     ``mode='csv'``: comma, double quotes, line ends \\n, \\r\\n or \\r outside
     quotes; a quoted field keeps its line breaks; blank lines give no record;
     a leading byte-order mark stays part of the first field. ``mode='lines'``:
     the text is first split at every line break (including Unicode ones) and
-    each line is CSV-parsed, as a line-based validator does.
+    each line is CSV-parsed, as a line-based validator does. ``drop_bom``
+    removes a leading byte-order mark before anything else, so that a quoted
+    first field keeps its quotes' meaning.
     """
-    return spread(landing.select("generation", "content")).mapInPandas(_parser(mode), PARSED_SCHEMA)
+    return landing.select("generation", "content").mapInPandas(_parser(mode, drop_bom), PARSED_SCHEMA)
 
 
-def csv_records(landing: DataFrame) -> DataFrame:
+def csv_records(landing: DataFrame, drop_bom: bool = False) -> DataFrame:
     """One row per CSV record of each valid UTF-8 object, the header included.
 
     Quoting is undone, nothing is trimmed, a quoted field keeps its line
     breaks, blank lines give no record, and a leading byte-order mark stays
-    part of the first field. Records keep their own field count.
+    part of the first field unless ``drop_bom`` is set. Records keep their own
+    field count.
     """
     objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content")))
-    return parse_objects(objs, "csv").filter(F.col("record_no") > 0).select(*RECORD_SCHEMA.fieldNames())
-
-
-def line_records(landing: DataFrame) -> DataFrame:
-    """Records as a line-based validator sees them (see :func:`parse_objects`)."""
-    objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content")))
-    return parse_objects(objs, "lines").filter(F.col("record_no") > 0).select(*RECORD_SCHEMA.fieldNames())
+    return parse_objects(objs, "csv", drop_bom).filter(F.col("record_no") > 0).select(*RECORD_SCHEMA.fieldNames())
 
 
 def strip_bom(fields: Column) -> Column:

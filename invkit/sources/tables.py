@@ -21,17 +21,15 @@ KNOWN_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Path of a table in a folder: ``<name>.parquet`` if present, else ``<name>``."""
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of a table in a folder of any file system: ``<name>.parquet`` if present, else ``<name>``."""
     base = base_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    return candidate if table_exists(spark, candidate) else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    path = table_path(base_dir, name)
+    path = table_path(spark, base_dir, name)
     schema = KNOWN_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
@@ -61,21 +59,4 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     base = base_dir.rstrip("/")
     if "://" not in base and os.path.isfile(f"{base}/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-    return reader.parquet(table_path(base, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's task slots when the input has fewer partitions.
-
-    CPU-heavy row work (JSON parsing, CSV tokenising) runs one task per input
-    partition; a small table can arrive as one or two Parquet splits and
-    leave most cores idle. A round-robin repartition then uses every slot.
-    Inputs that already have at least as many partitions as slots, and
-    streams, are returned unchanged, so large tables are not shuffled.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return reader.parquet(table_path(spark, base, name))

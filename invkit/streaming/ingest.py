@@ -63,13 +63,9 @@ class IngestPaths:
 def versions_of(landing: DataFrame, named: DataFrame) -> DataFrame:
     """The landed objects (all versions) of the (bucket, name) pairs a micro-batch names.
 
-    Versions are resolved on the object metadata alone; only their bytes are
-    then read, through a ``generation IN (...)`` filter that Parquet applies
-    at the scan. The list holds the versions named by one micro-batch.
+    A semi-join, so a backlog of any size stays off the driver.
     """
-    meta = landing.select("bucket", "name", "generation").join(named, ["bucket", "name"], "left_semi")
-    generations = [r.generation for r in meta.select("generation").distinct().collect()]
-    return landing.filter(F.col("generation").isin(generations)) if generations else landing.limit(0)
+    return landing.join(named, ["bucket", "name"], "left_semi").select(*landing.columns)
 
 
 SEEN_SCHEMA = T.StructType([T.StructField("message_id", T.StringType()),
@@ -77,21 +73,15 @@ SEEN_SCHEMA = T.StructType([T.StructField("message_id", T.StringType()),
 
 
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: DataFrame,
-                   schema_fields: DataFrame, paths: IngestPaths, gated: bool, dedup: bool,
-                   dedup_horizon_hours: int) -> None:
+                   schema_fields: DataFrame, paths: IngestPaths, gated: bool,
+                   dedup: bool) -> None:
     batch = batch.select("delivery_id", "received_at", "body").persist()
     try:
         if dedup:
             d = notifications.deliveries(batch).select("delivery_id", "received_at", "message_id")
             d = first_per(d, "message_id", ["received_at", "delivery_id"])
             if table_exists(spark, paths.seen_messages):
-                # Only ids first seen within the horizon before this batch's
-                # oldest delivery are read; Parquet skips older row groups.
-                oldest = batch.agg(F.min("received_at")).first()[0]
                 seen = read_batches(spark, paths.seen_messages, SEEN_SCHEMA)
-                if oldest is not None:
-                    horizon = F.lit(oldest) - F.make_interval(hours=F.lit(dedup_horizon_hours))
-                    seen = seen.filter(F.col("received_at") >= horizon)
                 # Ids recorded by this same batch id (a replay) do not count as seen.
                 seen = seen.filter(F.col("batch") != batch_id).select("message_id")
                 d = d.join(seen, "message_id", "left_anti")
@@ -126,17 +116,15 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing
 
 def start_ingest(spark: SparkSession, source_dir: str, landing: DataFrame, schema_fields: DataFrame,
                  paths: IngestPaths, gated: bool = False, dedup: bool = False, available_now: bool = True,
-                 max_files_per_trigger: int | None = None, dedup_horizon_hours: int = 7 * 24):
+                 max_files_per_trigger: int | None = None):
     """Start the loader stream over the ``push_envelopes`` table in ``source_dir``.
 
-    With ``dedup`` a message id is remembered for ``dedup_horizon_hours``
-    after its first delivery (default a week), far beyond the day-late
-    redeliveries a push subscription produces.
+    With ``dedup`` a message id is never loaded again, however late it returns.
+    Only the ids of earlier messages are read to tell.
     """
     stream = stream_table(spark, source_dir, "push_envelopes", max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(
-        lambda df, bid: _process_batch(spark, df, bid, landing, schema_fields, paths, gated, dedup,
-                                       dedup_horizon_hours))
+        lambda df, bid: _process_batch(spark, df, bid, landing, schema_fields, paths, gated, dedup))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -29,7 +29,9 @@ def incremental_rows(raw: DataFrame) -> DataFrame:
 
 def run_trusted_incremental(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     raw = stream_table(spark, source_dir, "raw_inventory")
-    rows = (incremental_rows(raw).writeStream.format("parquet").partitionBy("ingestion_date")
+    cleaned = incremental_rows(raw)
+    rows_schema = cleaned.schema  # no file tells it when no row is kept
+    rows = (cleaned.writeStream.format("parquet").partitionBy("ingestion_date")
             .option("checkpointLocation", f"{root}/_checkpoint/trusted").trigger(availableNow=True)
             .start(f"{root}/trusted_inventory"))
     dead = (cleaning.dead_letter_lines(cleaning.split_clean_rejects(raw)).writeStream.format("text")
@@ -38,4 +40,4 @@ def run_trusted_incremental(spark: SparkSession, source_dir: str, root: str) ->
     run_to_end(rows)
     run_to_end(dead)
     cols = schemas.RAW_COLUMNS + ["webapp_linked", "subscription_short", "ingestion_timestamp", "ingestion_date"]
-    return spark.read.parquet(f"{root}/trusted_inventory").select(*cols)
+    return spark.read.schema(rows_schema).parquet(f"{root}/trusted_inventory").select(*cols)

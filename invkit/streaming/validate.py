@@ -1,9 +1,9 @@
 """Continuous validation: one verdict per object-finalize event.
 
-Redelivered events are dropped with a watermark-bounded deduplication on
-event_id (events arrive up to two days late, so the default allowed lateness
-is three days); state older than that is evicted. Each micro-batch validates
-only the object versions its events name.
+A redelivered event is one whose event_id has a stored verdict, or that is
+repeated within its micro-batch. So events get their verdict however late they
+arrive, and the stream keeps no state. Each micro-batch validates only the
+object versions its events name.
 """
 
 from __future__ import annotations
@@ -26,11 +26,7 @@ VERDICT_SCHEMA = T.StructType([
 def verdicts_for_events(finalizes: DataFrame, landing: DataFrame) -> DataFrame:
     """Verdicts of the object versions named by finalize events (same bucket and generation)."""
     named = finalizes.select("bucket", "generation").filter(F.col("generation").isNotNull()).distinct()
-    # The events name their versions; only those objects' bytes are read, via
-    # a generation filter applied at the Parquet scan.
-    generations = [r.generation for r in named.select("generation").distinct().collect()]
-    candidates = landing.filter(F.col("generation").isin(generations)) if generations else landing.limit(0)
-    objects = candidates.join(named, ["bucket", "generation"], "left_semi")
+    objects = landing.join(named, ["bucket", "generation"], "left_semi").select(*landing.columns)
     v = files.validate_files(objects).select("generation", F.col("bucket").alias("vb"), "status", "reason")
     j = finalizes.join(v, (finalizes.generation == v.generation) & (finalizes.bucket == v.vb), "left")
     reason = F.coalesce(F.col("reason"), F.lit("download_failed"))
@@ -40,17 +36,20 @@ def verdicts_for_events(finalizes: DataFrame, landing: DataFrame) -> DataFrame:
 
 
 def start_validate(spark: SparkSession, source_dir: str, landing: DataFrame, root: str,
-                   lateness: str = "3 days", available_now: bool = True):
+                   available_now: bool = True):
     events = stream_table(spark, source_dir, "bucket_events")
-    finals = (events.filter(F.col("event_type") == "OBJECT_FINALIZE")
-              .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"]))
+    finals = events.filter(F.col("event_type") == "OBJECT_FINALIZE")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        out = verdicts_for_events(batch, landing).persist()
+        # Verdicts that this same batch stored before a replay do not count as earlier ones.
+        judged = read_batches(spark, f"{root}/verdicts", VERDICT_SCHEMA).filter(F.col("batch") != batch_id).select("event_id")
+        fresh = batch.dropDuplicates(["event_id"]).join(judged, "event_id", "left_anti")
+        out = verdicts_for_events(fresh.persist(), landing).persist()
         out.write.mode("overwrite").parquet(batch_dir(f"{root}/verdicts", batch_id))
         (out.withColumnRenamed("name", "file").write.mode("overwrite").partitionBy("status")
          .parquet(batch_dir(f"{root}/validation_events", batch_id)))
         out.unpersist()
+        fresh.unpersist()
 
     writer = finals.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

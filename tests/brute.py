@@ -7,7 +7,6 @@ import binascii
 import csv
 import io
 import json
-import re
 import sys
 
 csv.field_size_limit(sys.maxsize)
@@ -86,19 +85,19 @@ def csv_records(content: bytes):
 
 
 def validate(content: bytes, column="ResourceID"):
+    """Verdict on one object, read line by line; blank lines are no records and the first record is the header."""
     try:
-        text = content.decode("utf-8")
+        lines = content.decode("utf-8").splitlines()
     except UnicodeDecodeError:
         return "download_failed"
-    reader = csv.DictReader(text.splitlines())
-    data = list(reader)
-    if not data:
+    records = [fields for fields in csv.reader(lines) if fields]
+    if len(records) < 2:
         return "empty_file"
-    if column not in (reader.fieldnames or []):
+    header, *rows = records
+    places = [i for i, name in enumerate(header) if name == column]
+    if not places:
         return "missing_column"
-    if any(r.get(column) is None for r in data):
-        return "null_values"
-    return "passed"
+    return "null_values" if min(map(len, rows)) <= places[-1] else "passed"
 
 
 def load_verdict(content: bytes, required=(1, 2, 3, 4, 5, 8)):
@@ -111,7 +110,7 @@ def load_verdict(content: bytes, required=(1, 2, 3, 4, 5, 8)):
     for reason, bad in (("field_count", lambda r: len(r) != 19),
                         ("quoted_line_break", lambda r: any("\n" in f or "\r" in f for f in r)),
                         ("required_empty", lambda r: any(r[p - 1] == "" for p in required if p <= len(r)))):
-        if any(bad(r) for r in data):
+        if any(bad(r) for r in (recs if reason == "quoted_line_break" else data)):
             return reason, None
     return None, [[None if (f == "" and i + 1 not in required) else f for i, f in enumerate(r)] for r in data]
 
@@ -137,5 +136,27 @@ def decode_body(body: str):
 
 
 def pascal_to_snake(name):
-    s1 = re.sub("([^\n])([A-Z][a-z]+)", r"\1_\2", name)
-    return re.sub("([a-z0-9])([A-Z])", r"\1_\2", s1).lower()
+    """Snake-case header name, found by walking over the characters twice."""
+    def capital(c):
+        return "A" <= c <= "Z"
+
+    def small(c):
+        return "a" <= c <= "z"
+
+    # A word is a capital and the small letters after it; it gets an underscore unless nothing stands before it.
+    words, i, taken = "", 0, 0  # taken: up to where a word has already been read
+    while i < len(name):
+        starts = capital(name[i]) and i + 1 < len(name) and small(name[i + 1])
+        if starts and i > taken and name[i - 1] != "\n":
+            end = i + 1
+            while end < len(name) and small(name[end]):
+                end += 1
+            words += "_" + name[i:end]
+            i = taken = end
+        else:
+            words += name[i]
+            i += 1
+    out = words[:1]
+    for before, c in zip(words, words[1:]):
+        out += ("_" if capital(c) and (small(before) or "0" <= before <= "9") else "") + c
+    return out.lower()

@@ -44,6 +44,16 @@ def default_empty(c) -> Column:
     return F.coalesce(col_of(c), F.lit(""))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 digest of text columns; rows share it when they are equal, NULL equalling NULL.
+
+    Each value is preceded by its length, so that moving characters between
+    columns changes the digest.
+    """
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def pascal_to_snake(c) -> Column:
     """PascalCase header name to the snake_case column name the loader writes.
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.functions.jsontext import STRING, evaluated_once, flags_ready, is_object, json_kind, strict_json, with_tag_flags
+from invkit.functions.jsontext import (
+    ARRAY, NULL, OBJECT, OTHER, STRING, evaluated_once, flags_ready, is_object, json_kind, strict_json, with_tag_flags)
 from invkit.functions.text import default_empty, present, strip_ws
 from invkit.session import ensure_conf, ts_literal, utc_date
 
@@ -55,11 +56,7 @@ def is_clean_reject() -> Column:
 
 
 def flagged_rows(raw: DataFrame) -> DataFrame:
-    """Rows passing the id filter, with their tag verdict columns.
-
-    Parsing tags is the costly per-row step, so a raw table that arrives in
-    fewer partitions than there are task slots is spread first.
-    """
+    """Rows passing the id filter, with their tag verdict columns."""
     return with_tag_flags(filter_required_ids(raw))
 
 
@@ -150,6 +147,40 @@ def tag_key_frequency(raw: DataFrame) -> DataFrame:
     )
 
 
+#: Names of JSON value types by the variant type they parse to.
+_VALUE_TYPES = {OBJECT: "object", ARRAY: "array", STRING: "string", NULL: "null"}
+
+#: What precedes a number in JSON text (strings are passed as a whole), and the number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def tag_value_distribution(raw: DataFrame) -> DataFrame:
+    """Per top-level tag key, value type and value: raw rows and cleaned resource groups that carry it.
+
+    Numbers are kept as written, so ``1.50`` and ``1.5`` differ. Nulls, objects
+    and arrays have no value, and form one row per key and type.
+    """
+    ensure_conf(raw.sparkSession)
+    text = strip_ws(default_empty("tags"))
+    group = F.nullif(F.upper(strip_ws("resource_group")), F.lit(""))
+    # Parsing normalises numbers, unless they are quoted first.
+    quoted = F.regexp_replace("t", _UP_TO_NUMBER, '$1"$2"')
+    members = (raw.select(group.alias("g"), text.alias("t"), evaluated_once(strict_json(text)).alias("v"))
+               .filter(is_object(F.col("v")))
+               .select("g", evaluated_once(F.map_entries(F.from_json(quoted, "map<string,string>"))).alias("written"),
+                       F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("tag_key", "value")))
+    typed = members.select("g", "tag_key", "value", "written", evaluated_once(json_kind(F.col("value"))).alias("kind"))
+    is_boolean = F.schema_of_variant("value") == "BOOLEAN"
+    kinds = F.create_map(*[F.lit(x) for pair in _VALUE_TYPES.items() for x in pair])
+    value_type = F.coalesce(F.try_element_at(kinds, F.col("kind")), F.when(is_boolean, F.lit("boolean")), F.lit("number"))
+    # A key repeated inside one object keeps its last value.
+    as_written = F.try_element_at(F.filter("written", lambda e: e["key"] == F.col("tag_key")), F.lit(-1))["value"]
+    value = (F.when(F.col("kind") == STRING, F.try_variant_get("value", "$", "string"))
+             .when(F.col("kind") == OTHER, as_written))
+    return typed.groupBy("tag_key", value_type.alias("value_type"), value.alias("tag_value")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("g").alias("resource_groups"))
+
+
 FILTER_REQUIRED_IDS_SQL = """
 SELECT * FROM raw_inventory
 WHERE coalesce(id, '') <> '' AND coalesce(subscription_id, '') <> '' AND coalesce(resource_group, '') <> ''

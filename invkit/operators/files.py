@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.functions.text import pascal_to_snake
+from invkit.functions.text import pascal_to_snake, strip_ws
 from invkit.session import utc_date
 from invkit.sources.landing import csv_records, parse_objects, strip_bom
 
@@ -32,9 +32,9 @@ def objects(landing: DataFrame) -> DataFrame:
     return landing.select("generation", "bucket", "name", "content_type", "size_bytes", "time_created")
 
 
-def _header() -> Column:
-    """Aggregate: the object's first record (its header), from parsed rows."""
-    return F.max_by(F.when(F.col("record_no") == 1, F.col("fields")), F.col("record_no") == 1).alias("header")
+def _header(is_header: Column) -> Column:
+    """Aggregate: the object's header record, from parsed rows."""
+    return F.max_by(F.when(is_header, F.col("fields")), F.coalesce(is_header, F.lit(False)))
 
 
 # ---- expectations and the validator ----------------------------------------
@@ -85,6 +85,22 @@ def expect_not_null(landing: DataFrame, column: str = VALIDATED_COLUMN) -> DataF
                       (has & (null_count == 0)).alias("passed"))
 
 
+def _validation_stats() -> list[Column]:
+    """Per-object aggregates over records read line by line, for :func:`_validation_reason`."""
+    data = F.col("by_line") & (F.col("record_no") > 1)
+    return [F.max("utf8").alias("utf8"), _header(F.col("by_line") & (F.col("record_no") == 1)).alias("line_header"),
+            F.count_if(data).alias("line_records"), F.min(F.when(data, F.size("fields"))).alias("min_fields")]
+
+
+def _validation_reason(column: str) -> Column:
+    pos = _last_position(F.coalesce(F.col("line_header"), F.array().cast("array<string>")), column)
+    return (F.when(~F.col("utf8"), F.lit("download_failed"))
+            .when(F.col("line_records") == 0, F.lit("empty_file"))
+            .when(pos == 0, F.lit("missing_column"))
+            .when(F.col("min_fields") < pos, F.lit("null_values"))
+            .otherwise(F.lit("passed")))
+
+
 def validate_files(landing: DataFrame, column: str = VALIDATED_COLUMN) -> DataFrame:
     """One verdict per object version; the first failing check gives the reason.
 
@@ -93,21 +109,11 @@ def validate_files(landing: DataFrame, column: str = VALIDATED_COLUMN) -> DataFr
     data record too short to hold the column), else ``passed``. The text is
     split at every line break before CSV parsing, as a line-based validator does.
     """
-    stats = parse_objects(landing, "lines").groupBy("generation").agg(
-        F.max("utf8").alias("utf8"), _header(),
-        F.count_if(F.col("record_no") > 1).alias("data_records"),
-        F.min(F.when(F.col("record_no") > 1, F.size("fields"))).alias("min_fields"),
-    )
-    out = objects(landing).join(stats, "generation", "left")
-    pos = _last_position(F.coalesce(F.col("header"), F.array().cast("array<string>")), column)
-    reason = (F.when(~F.col("utf8"), F.lit("download_failed"))
-              .when(F.coalesce(F.col("data_records"), F.lit(0)) == 0, F.lit("empty_file"))
-              .when(pos == 0, F.lit("missing_column"))
-              .when(F.col("min_fields") < pos, F.lit("null_values"))
-              .otherwise(F.lit("passed")))
-    return out.select("generation", "bucket", "name",
-                      F.when(reason == "passed", F.lit("success")).otherwise(F.lit("error")).alias("status"),
-                      reason.alias("reason"))
+    stats = parse_objects(landing, "lines").groupBy("generation").agg(*_validation_stats())
+    verdicts = stats.select("generation", _validation_reason(column).alias("reason"))
+    return objects(landing).join(verdicts, "generation").select(
+        "generation", "bucket", "name",
+        F.when(F.col("reason") == "passed", F.lit("success")).otherwise(F.lit("error")).alias("status"), "reason")
 
 
 def validation_events(verdicts: DataFrame) -> DataFrame:
@@ -124,6 +130,40 @@ def required_positions(schema_fields: DataFrame, table: str = "raw_inventory") -
     return [p for p, _, _, mode in schemas.declared_fields(schema_fields, table) if mode.upper() == "REQUIRED"]
 
 
+def _load_stats(schema_fields: DataFrame) -> list[Column]:
+    """Per-object aggregates over records read as CSV, for :func:`_load_verdict`."""
+    record = ~F.col("by_line")
+    data = record & (F.col("record_no") > 1)
+    line_break = F.exists("fields", lambda f: f.rlike("[\\r\\n]"))
+    req_empty = F.lit(False)
+    for p in required_positions(schema_fields):
+        req_empty = req_empty | F.coalesce(F.try_element_at("fields", F.lit(p)) == F.lit(""), F.lit(False))
+    stats = [F.max("utf8").alias("utf8"), F.max("n_bytes").alias("n_bytes"), F.count_if(data).alias("n_data"),
+             F.coalesce(F.max(record & (F.col("record_no") == 1) & line_break), F.lit(False)).alias("header_break")]
+    for rule, broken in (("count", F.size("fields") != RAW_FIELD_COUNT), ("break", line_break), ("req", req_empty)):
+        stats += [F.count_if(data & broken).alias(f"n_{rule}"),
+                  F.min(F.when(data & broken, F.col("record_no"))).alias(f"r_{rule}")]
+    return stats
+
+
+def _load_verdict() -> list[Column]:
+    """What :func:`load_checks` tells of an object, from its aggregates."""
+    reason = (F.when(F.col("n_bytes") == 0, F.lit("empty_object"))
+              .when(~F.col("utf8"), F.lit("not_utf8"))
+              .when(F.col("n_count") > 0, F.lit("field_count"))
+              .when((F.col("n_break") > 0) | F.col("header_break"), F.lit("quoted_line_break"))
+              .when(F.col("n_req") > 0, F.lit("required_empty")))
+
+    def of_rule(prefix: str) -> Column:
+        return (F.when(reason == "field_count", F.col(f"{prefix}_count"))
+                .when(reason == "quoted_line_break", F.col(f"{prefix}_break"))
+                .when(reason == "required_empty", F.col(f"{prefix}_req")))
+
+    return [reason.isNull().alias("accepted"), reason.alias("reason"), of_rule("r").alias("record_no"),
+            of_rule("n").alias("bad_records"), F.when(F.col("utf8"), F.col("n_data")).alias("data_records"),
+            F.when(reason.isNull(), F.col("n_data")).otherwise(F.lit(0)).alias("rows_loaded")]
+
+
 def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Per object: whether an all-or-nothing load accepts it, and the first rule it breaks.
 
@@ -133,46 +173,17 @@ def load_checks(landing: DataFrame, schema_fields: DataFrame, records: DataFrame
     and ``bad_records`` describe the data records breaking the reported rule.
     ``records`` may pass in the objects' parsed rows (:func:`parse_objects`) when already at hand.
     """
-    req = required_positions(schema_fields)
     parsed = records if records is not None else parse_objects(landing, "csv")
-    wrong_count = F.size("fields") != RAW_FIELD_COUNT
-    line_break = F.exists("fields", lambda f: f.rlike("[\\r\\n]"))
-    req_empty = F.lit(False)
-    for p in req:
-        req_empty = req_empty | F.coalesce(F.try_element_at("fields", F.lit(p)) == F.lit(""), F.lit(False))
-    data = F.col("record_no") > 1
-    wrong_count = data & wrong_count
-    header_break = ~data & (F.col("record_no") == 1) & line_break
-    line_break = data & line_break
-    req_empty = data & req_empty
-    stats = parsed.groupBy("generation").agg(
-        F.max("utf8").alias("utf8"), F.max("n_bytes").alias("n_bytes"),
-        F.count_if(data).alias("data_records"),
-        F.count_if(wrong_count).alias("n_count"), F.min(F.when(wrong_count, F.col("record_no"))).alias("r_count"),
-        F.count_if(line_break).alias("n_break"), F.min(F.when(line_break, F.col("record_no"))).alias("r_break"),
-        F.max(header_break).alias("header_break"),
-        F.count_if(req_empty).alias("n_req"), F.min(F.when(req_empty, F.col("record_no"))).alias("r_req"),
-    )
-    out = objects(landing).join(stats, "generation", "left")
+    stats = parsed.groupBy("generation").agg(*_load_stats(schema_fields)).select("generation", *_load_verdict())
+    return objects(landing).join(stats, "generation").select(
+        "generation", "bucket", "name", "time_created", "size_bytes", *stats.columns[1:])
 
-    def n(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
 
-    reason = (F.when(F.col("n_bytes") == 0, F.lit("empty_object"))
-              .when(~F.col("utf8"), F.lit("not_utf8"))
-              .when(n("n_count") > 0, F.lit("field_count"))
-              .when((n("n_break") > 0) | F.col("header_break"), F.lit("quoted_line_break"))
-              .when(n("n_req") > 0, F.lit("required_empty")))
-    record_no = (F.when(reason == "field_count", F.col("r_count")).when(reason == "quoted_line_break", F.col("r_break"))
-                 .when(reason == "required_empty", F.col("r_req")))
-    bad = (F.when(reason == "field_count", F.col("n_count")).when(reason == "quoted_line_break", F.col("n_break"))
-           .when(reason == "required_empty", F.col("n_req")))
-    data_records = F.when(F.col("utf8"), n("data_records"))
-    return out.select("generation", "bucket", "name", "time_created", "size_bytes",
-                      reason.isNull().alias("accepted"), reason.alias("reason"),
-                      record_no.cast("long").alias("record_no"), bad.cast("long").alias("bad_records"),
-                      data_records.cast("long").alias("data_records"),
-                      F.when(reason.isNull(), n("data_records")).otherwise(F.lit(0)).cast("long").alias("rows_loaded"))
+def object_verdicts(landing: DataFrame, schema_fields: DataFrame, column: str = VALIDATED_COLUMN) -> DataFrame:
+    """Per object, from one pass over its bytes: the validator's ``verdict`` beside what :func:`load_checks` tells."""
+    validation = _validation_stats()[1:]  # both begin with the object's UTF-8 status
+    stats = parse_objects(landing, "both").groupBy("generation").agg(*_load_stats(schema_fields), *validation)
+    return stats.select("generation", _validation_reason(column).alias("verdict"), *_load_verdict())
 
 
 def bind_raw(records: DataFrame, schema_fields: DataFrame) -> DataFrame:
@@ -213,20 +224,61 @@ def load_rejections(landing: DataFrame, schema_fields: DataFrame) -> DataFrame:
 
 
 def load_reconciliation(landing: DataFrame, schema_fields: DataFrame) -> DataFrame:
-    v = validate_files(landing).select("generation", "reason")
-    c = load_checks(landing, schema_fields).select("generation", "accepted", "data_records", "rows_loaded")
-    j = v.join(c, "generation")
-    mismatch = (((F.col("reason") == "passed") & ~F.col("accepted"))
-                | ((F.col("reason") != "passed") & F.col("accepted") & (F.col("rows_loaded") > 0)))
-    return j.select("generation", "reason", F.col("accepted").alias("loaded"), "data_records", "rows_loaded",
-                    mismatch.alias("mismatch"))
+    """Per object: the validator's reason beside the load's outcome, and whether the two disagree."""
+    passed = F.col("verdict") == "passed"
+    mismatch = (passed & ~F.col("accepted")) | (~passed & F.col("accepted") & (F.col("rows_loaded") > 0))
+    return object_verdicts(landing, schema_fields).select(
+        "generation", F.col("verdict").alias("reason"), F.col("accepted").alias("loaded"), "data_records",
+        "rows_loaded", mismatch.alias("mismatch"))
+
+
+def failures_by_exporter(landing: DataFrame, sources: DataFrame, schema_fields: DataFrame) -> DataFrame:
+    """Per exporter: its landed objects, how many fail validation, loading or either, and the latest failure.
+
+    ``sources`` names the exporter of each generation. Objects that it does
+    not name one for form a group of their own, with exporter NULL.
+    """
+    invalid, rejected = F.col("verdict") != "passed", ~F.col("accepted")
+    judged = objects(landing).join(object_verdicts(landing, schema_fields), "generation").join(
+        sources.select("generation", "exporter"), "generation", "left")
+    return judged.groupBy("exporter").agg(
+        F.count(F.lit(1)).alias("objects"), F.count_if(invalid).alias("invalid"), F.count_if(rejected).alias("rejected"),
+        F.count_if(invalid | rejected).alias("failed"),
+        F.max(F.when(invalid | rejected, F.col("time_created"))).alias("last_failure"))
+
+
+def misbound_loads(landing: DataFrame, schema_fields: DataFrame) -> DataFrame:
+    """Accepted objects with rows whose resource id contradicts their subscription or group column.
+
+    Fields bind by position, so an export with other columns than expected
+    puts values in the wrong ones. A resource id names its subscription and
+    group, which shows the mistake. The counts come from the same pass that
+    decides whether an object is accepted.
+    """
+    def cleaned(column: str) -> Column:
+        return F.upper(strip_ws(F.try_element_at("fields", F.lit(schemas.RAW_COLUMNS.index(column) + 1))))
+
+    path = "^/SUBSCRIPTIONS/([^/]+)/RESOURCEGROUPS/([^/]+)/"
+    checked = ~F.col("by_line") & (F.col("record_no") > 1) & cleaned("id").rlike(path)
+
+    def contradicts(column: str, group: int) -> Column:
+        return checked & (cleaned(column) != F.regexp_extract(cleaned("id"), path, group))
+
+    counts = parse_objects(landing, "csv").groupBy("generation").agg(
+        *_load_stats(schema_fields), F.count_if(checked).alias("checked_rows"),
+        F.count_if(contradicts("subscription_id", 1)).alias("subscription_mismatches"),
+        F.count_if(contradicts("resource_group", 2)).alias("group_mismatches"))
+    found = ["checked_rows", "subscription_mismatches", "group_mismatches"]
+    return counts.select("generation", *_load_verdict(), *found).filter(
+        F.col("accepted") & ((F.col("subscription_mismatches") > 0) | (F.col("group_mismatches") > 0))).select(
+        "generation", "rows_loaded", *found)
 
 
 # ---- headers ----------------------------------------------------------------
 
 def normalize_headers(landing: DataFrame) -> DataFrame:
     """Each export's header fields with the snake_case names a load writes."""
-    header = csv_records(landing).filter(F.col("record_no") == 1)
+    header = csv_records(landing, header_only=True)
     cells = header.select("generation", F.posexplode("fields").alias("p", "header"))
     named = cells.select("generation", (F.col("p") + 1).cast("int").alias("position"), "header",
                          pascal_to_snake(F.col("header")).alias("column_name"))
@@ -241,9 +293,9 @@ def header_layouts(landing: DataFrame) -> DataFrame:
     One parse gives each object's first line and header record; the
     per-object rows are then grouped by header line.
     """
-    per = parse_objects(landing, "csv").groupBy("generation").agg(
+    per = parse_objects(landing, "csv", header_only=True).groupBy("generation").agg(
         F.max("utf8").alias("utf8"), F.max("n_bytes").alias("n_bytes"),
-        F.max("first_line").alias("header_line"), _header())
+        F.max("first_line").alias("header_line"), _header(F.col("record_no") == 1).alias("header"))
     per = per.filter(F.col("utf8") & (F.col("n_bytes") > 0))
     names = F.transform(F.col("header"), lambda f: pascal_to_snake(f))
     raw = F.array(*[F.lit(c) for c in schemas.RAW_COLUMNS])
@@ -364,12 +416,10 @@ def daily_landing_summary(landing: DataFrame, schema_fields: DataFrame) -> DataF
     first_seen = F.min("time_created").over(Window.partitionBy("bucket", "name"))
     meta = landing.select("generation", "bucket", "name", "time_created", "size_bytes").withColumn(
         "reloaded", F.col("time_created") > first_seen)
-    v = validate_files(landing).select("generation", (F.col("reason") == "passed").alias("passed"))
-    c = load_checks(landing, schema_fields).select("generation", "accepted", "rows_loaded")
-    j = meta.join(v, "generation").join(c, "generation")
+    j = meta.join(object_verdicts(landing, schema_fields), "generation")
     return j.groupBy(utc_date(F.col("time_created")).alias("day")).agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size_bytes").alias("bytes"),
-        F.count_if("passed").alias("passed"), F.count_if("accepted").alias("loaded"),
+        F.count_if(F.col("verdict") == "passed").alias("passed"), F.count_if("accepted").alias("loaded"),
         F.sum(F.when(F.col("accepted"), F.col("rows_loaded")).otherwise(0)).cast("long").alias("rows_loaded"),
         F.count_if("reloaded").alias("reloaded_names"))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +81,8 @@ class RunReport:
 
 
 def _run_id(run_ts: _dt.datetime) -> str:
-    return run_ts.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    """Names a run by its time, so that a rerun replaces its own dead letters."""
+    return run_ts.strftime("%Y%m%dT%H%M%S%f")
 
 
 def read_trusted(spark: SparkSession, path: str) -> DataFrame:
@@ -93,18 +93,18 @@ def read_business(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BUSINESS_READ_SCHEMA).parquet(path).select(*schemas.BUSINESS_COLUMNS)
 
 
-def build_trusted(spark: SparkSession, raw: DataFrame, paths: LayerPaths, run_ts=None,
-                  range_partition: bool = False) -> RunReport:
+def build_trusted(spark: SparkSession, raw: DataFrame, paths: LayerPaths, run_ts=None) -> RunReport:
     """Rebuild the trusted layer from raw.
 
     Rows failing the id filter are dropped; rows that cannot be cleaned are
     written, unmodified, as JSON-line dead letters; every other row is cleaned,
     enriched and written to the day-partitioned trusted table, which is
     replaced as a whole. Required columns are checked before the table is
-    touched. Files are sorted by day, group and type within each task; with
-    ``range_partition`` rows are first range-partitioned on those keys for a
-    global clustering, at the cost of a sampling pass and a shuffle. One lineage record per written day is appended. Rerunning with
-    the same ``run_ts`` writes the same table.
+    touched. Rows are range-partitioned by cleaned group and type, so each file
+    covers few groups; a hash of the row and its origin splits a large group over several
+    tasks. That happens before the tags are parsed, as the pass that samples
+    the ranges would otherwise parse them too. One lineage record per written
+    day is appended. Rerunning with the same ``run_ts`` writes the same table.
     """
     ensure_conf(spark)
     when = to_utc_datetime(run_ts)
@@ -127,10 +127,11 @@ def build_trusted(spark: SparkSession, raw: DataFrame, paths: LayerPaths, run_ts
     if int(dl_obs.get["required_nulls"]):
         raise sinks.RequiredFieldError(f"{dl_obs.get['required_nulls']} trusted rows would hold NULL in REQUIRED columns")
 
-    rows = cleaning.trusted_rows(raw, when)
-    guarded = sinks.guard_required(rows, TRUSTED_REQUIRED)
-    written = sinks.write_clustered(guarded, paths.trusted, "ingestion_date", schemas.KPI_KEYS,
-                                    range_partition=range_partition)
+    cleaned_keys = [cleaned[c] for c in schemas.KPI_KEYS]
+    clustered = cleaning.filter_required_ids(raw).repartitionByRange(*cleaned_keys, F.xxhash64(*schemas.RAW_COLUMNS),
+                                                                   F.spark_partition_id())
+    guarded = sinks.guard_required(cleaning.trusted_rows(clustered, when), TRUSTED_REQUIRED)
+    written = sinks.write_sorted(guarded, paths.trusted, "ingestion_date", schemas.KPI_KEYS)
 
     lineage = sinks.lineage_rows(spark, "raw_inventory", "trusted_inventory", "processed_date", when,
                                  {when.date(): written})
@@ -156,11 +157,11 @@ def build_business(spark: SparkSession, trusted: DataFrame, paths: LayerPaths, r
                                        paths.dead_letters, "business", run_id)
 
     counts = kpi.business_rows(trusted, when)
-    sinks.check_required(counts, BUSINESS_REQUIRED)
+    # Counts exist only for rows with both keys, so no NULL can reach a REQUIRED column.
     guarded = sinks.guard_required(counts, BUSINESS_REQUIRED)
     # The aggregate is already hash-partitioned by its keys; sorting within
     # partitions clusters the files without another shuffle.
-    written = sinks.write_clustered(guarded, paths.business, "report_date", schemas.KPI_KEYS, range_partition=False)
+    written = sinks.write_sorted(guarded, paths.business, "report_date", schemas.KPI_KEYS)
 
     lineage = sinks.lineage_rows(spark, "trusted_inventory", "business_counts", "report_date", when,
                                  {when.date(): written})
@@ -172,13 +173,12 @@ class RawTableMissing(FileNotFoundError):
     pass
 
 
-def inventory_refresh(spark: SparkSession, raw_path: str, paths: LayerPaths, run_ts=None,
-                      range_partition: bool = False) -> tuple[RunReport, RunReport]:
+def inventory_refresh(spark: SparkSession, raw_path: str, paths: LayerPaths, run_ts=None) -> tuple[RunReport, RunReport]:
     """Daily entry point: require the raw table, then rebuild trusted and business with one run time."""
     if not table_exists(spark, raw_path):
         raise RawTableMissing(f"raw table not found: {raw_path}")
     when = to_utc_datetime(run_ts)
     raw = spark.read.schema(schemas.RAW_SCHEMA).parquet(raw_path)
-    trusted_report = build_trusted(spark, raw, paths, when, range_partition=range_partition)
+    trusted_report = build_trusted(spark, raw, paths, when)
     business_report = build_business(spark, read_trusted(spark, paths.trusted), paths, when)
     return trusted_report, business_report

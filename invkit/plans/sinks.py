@@ -19,29 +19,8 @@ class RequiredFieldError(ValueError):
     """A REQUIRED column holds NULLs; the target table is left untouched."""
 
 
-def check_required(df: DataFrame, required: list[str]) -> dict[str, int]:
-    """Count NULLs in REQUIRED columns before a table is replaced.
-
-    Columns that the plan already proves non-null (Spark tracks nullability
-    through filters and projections) need no data pass; the rest are counted in
-    one aggregate. Raises when any count is positive.
-    """
-    nullable = [f.name for f in df.schema.fields if f.name in required and f.nullable]
-    missing_cols = [c for c in required if c not in df.columns]
-    if missing_cols:
-        raise RequiredFieldError(f"required columns absent: {missing_cols}")
-    if not nullable:
-        return {c: 0 for c in required}
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nullable]).first()
-    counts = {c: int(row[c]) for c in nullable}
-    bad = {c: n for c, n in counts.items() if n}
-    if bad:
-        raise RequiredFieldError(f"NULLs in REQUIRED columns: {bad}")
-    return {c: counts.get(c, 0) for c in required}
-
-
 def guard_required(df: DataFrame, required: list[str]) -> DataFrame:
-    """Fail the write task that meets a NULL in a REQUIRED column (belt and braces)."""
+    """Fail the write task that meets a NULL in a REQUIRED column."""
     nullable = [f.name for f in df.schema.fields if f.name in required and f.nullable]
     if not nullable:
         return df
@@ -52,29 +31,16 @@ def guard_required(df: DataFrame, required: list[str]) -> DataFrame:
     return df.filter(guard.isNull())
 
 
-def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols: list[str],
-                    mode: str = "overwrite", range_partition: bool = True) -> int:
-    """Write a day-partitioned table whose files are clustered by ``cluster_cols``.
+def write_sorted(df: DataFrame, path: str, partition_col: str, sort_cols: list[str]) -> int:
+    """Replace a day-partitioned table; each task sorts its rows by ``sort_cols``.
 
-    With ``range_partition`` the rows are range-partitioned on (partition
-    column, cluster columns, row hash): the hash tie-breaker splits a hot group
-    across several tasks instead of sending it to one. Each task then sorts its
-    rows, so every file covers a narrow key range. ``mode='overwrite'`` replaces
-    the whole table (static partition overwrite, so stale days disappear).
-    Returns the number of rows written, observed during the write itself; the
-    observation sits above the range exchange, so the pass that samples range
-    bounds is not counted.
+    The whole table is replaced (static partition overwrite, so stale days
+    disappear). Returns the number of rows written, observed during the write.
     """
-    keys = [F.col(partition_col)] + [F.col(c) for c in cluster_cols]
-    if range_partition:
-        tie = F.xxhash64(*[F.col(c) for c in df.columns])
-        out = df.withColumn("__tie", tie).repartitionByRange(*keys, F.col("__tie"))
-        out = out.sortWithinPartitions(*keys, F.col("__tie")).drop("__tie")
-    else:
-        out = df.sortWithinPartitions(*keys)
+    out = df.sortWithinPartitions(partition_col, *sort_cols)
     obs = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (out.write.mode(mode).option("partitionOverwriteMode", "static")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).parquet(path))
     return int(obs.get["rows"])
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.operators import cleaning, files, kpi, notifications, profiling
-from invkit.plans import catalog, layers, loading, sinks
+from invkit.operators import changes, cleaning, files, kpi, notifications, profiling
+from invkit.plans import catalog, history, layers, loading, sinks
 from invkit.functions.jsontext import with_tag_flags
 from invkit.session import ensure_conf, fresh_dir, run_ts_of
 from invkit.sources.landing import csv_records
@@ -64,6 +64,11 @@ def tag_key_frequency(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.tag_key_frequency(_raw(spark, d))
 
 
+def tag_value_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Raw rows and resource groups per tag key and value."""
+    return cleaning.tag_value_distribution(_raw(spark, d))
+
+
 def dead_letter_reasons(spark: SparkSession, d: str) -> DataFrame:
     """Dead letters of the trusted rebuild counted per cleaned resource group and first cause."""
     return cleaning.dead_letter_reasons(_raw(spark, d))
@@ -213,6 +218,31 @@ def trusted_partition_stats(spark: SparkSession, d: str) -> DataFrame:
     return kpi.trusted_partition_stats(_trusted(spark, d))
 
 
+# ---- successive trusted rebuilds --------------------------------------------
+
+def _previous(spark, d):
+    ensure_conf(spark)
+    return read_table(spark, d, "trusted_previous")
+
+
+def trusted_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Per resource: the columns whose values differ between the last two trusted rebuilds."""
+    return changes.trusted_drift(_previous(spark, d), _trusted(spark, d))
+
+
+def kpi_movement(spark: SparkSession, d: str) -> DataFrame:
+    """Per group and type: how its count moved between the last two trusted rebuilds, and why."""
+    return changes.kpi_movement(_previous(spark, d), _trusted(spark, d))
+
+
+def resource_history(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the last two trusted rebuilds into a fresh history table and return every version in it."""
+    root = fresh_dir(spark, "resource_history")
+    for snapshot in (_previous(spark, d), _trusted(spark, d)):
+        history.merge_snapshot(spark, snapshot, root)
+    return history.read_history(spark, root)
+
+
 # ---- landed objects ---------------------------------------------------------
 
 def _landing(spark, d):
@@ -281,6 +311,16 @@ def load_reconciliation(spark: SparkSession, d: str) -> DataFrame:
     return files.load_reconciliation(_landing(spark, d), _schema_fields(spark, d))
 
 
+def failures_by_exporter(spark: SparkSession, d: str) -> DataFrame:
+    """Per exporter: landed objects, and how many failed validation or loading."""
+    return files.failures_by_exporter(_landing(spark, d), read_table(spark, d, "object_sources"), _schema_fields(spark, d))
+
+
+def misbound_loads(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted exports whose values went into the wrong raw columns."""
+    return files.misbound_loads(_landing(spark, d), _schema_fields(spark, d))
+
+
 def object_versions(spark: SparkSession, d: str) -> DataFrame:
     """Landed object names with more than one version, in order, and whether the bytes changed."""
     return files.object_versions(_landing(spark, d))
@@ -407,6 +447,14 @@ def load_events(spark: SparkSession, d: str) -> DataFrame:
     return notifications.load_events(outcomes)
 
 
+def load_event_history(spark: SparkSession, d: str) -> DataFrame:
+    """Per object name: every load attempt in order, with the rows added so far."""
+    outcomes = notifications.delivery_outcomes(_envelopes(spark, d), _landing(spark, d), _schema_fields(spark, d))
+    path = fresh_dir(spark, "load_outcomes")
+    outcomes.write.parquet(path)
+    return notifications.load_event_history(spark.read.schema(outcomes.schema).parquet(path))
+
+
 # ---- streams ------------------------------------------------------------------
 
 def stream_ingest(spark: SparkSession, d: str) -> DataFrame:

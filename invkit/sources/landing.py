@@ -16,6 +16,7 @@ import io
 import re
 import sys
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,66 +36,81 @@ RECORD_SCHEMA = T.StructType([
 
 #: Parse output: one status row per object (record_no 0: whether its bytes are
 #: UTF-8, how many there are, and its first line up to the line end) followed
-#: by its records (record_no 1, 2, ...).
+#: by its records (record_no 1, 2, ...) and how they were read.
 PARSED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [
+    T.StructField("by_line", T.BooleanType()),
     T.StructField("utf8", T.BooleanType()),
     T.StructField("n_bytes", T.LongType()),
     T.StructField("first_line", T.StringType()),
 ])
 
+#: Records and characters after which a frame of records is handed to Spark,
+#: so that an object of any size never has all its records in memory.
+FRAME_RECORDS = 20_000
+FRAME_CHARS = 8_000_000
+
 _LINE_END = re.compile(r"\r\n|\r|\n")
+#: Every line break of Unicode text.
+_ANY_BREAK = re.compile("\r\n|[\n\r\x0b\x0c\x1c-\x1e\x85\u2028\u2029]")
 
 BOM = "\ufeff"
 
 
-def _csv_records(text: str):
-    """Records of a CSV text: comma, double quotes, line ends \\n, \\r\\n or \\r."""
-    for row in csv.reader(io.StringIO(text, newline="")):
-        if row:
-            yield row
-
+def _lines(text: str) -> Iterator[str]:
+    start = 0
+    for found in _ANY_BREAK.finditer(text):
+        yield text[start:found.start()]
+        start = found.end()
+    if start < len(text):
+        yield text[start:]
 
-def _line_records(text: str):
-    """Records of a text first split into lines at any line break, then parsed as CSV; blank ones are skipped."""
-    for row in csv.reader(text.splitlines()):
-        if row:
-            yield row
 
+def _records(text: str, by_line: bool) -> Iterator[list[str]]:
+    """Records of a CSV text (comma and double quotes) without the blank ones.
 
-def _parser(mode: str, drop_bom: bool = False):
-    split = _csv_records if mode == "csv" else _line_records
+    Lines end in \\n, \\r\\n or \\r outside quotes or, ``by_line``, at any line
+    break, before quotes are looked at. A blank first line is then a header
+    without fields.
+    """
+    records = csv.reader(_lines(text) if by_line else io.StringIO(text, newline=""))
+    return chain(islice(records, 1), filter(None, records)) if by_line else filter(None, records)
+
+
+def _parser(mode: str, drop_bom: bool, header_only: bool):
+    readings = {"csv": [False], "lines": [True], "both": [False, True]}[mode]
+
+    def rows(generation: int, raw: bytes) -> Iterator[tuple]:
+        try:
+            text, ok = raw.decode("utf-8"), True
+        except UnicodeDecodeError:
+            text, ok = "", False
+        if drop_bom:
+            text = text.removeprefix(BOM)
+        end = _LINE_END.search(text)
+        first_line = (text[:end.start()] if end else text) if ok else None
+        yield generation, 0, None, None, ok, len(raw), first_line
+        for by_line in readings:
+            records = _records(text, by_line)
+            for no, fields in enumerate(islice(records, 1) if header_only else records, start=1):
+                yield generation, no, fields, by_line, None, None, None
+
+    def frame(held: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(held, columns=PARSED_SCHEMA.fieldNames(), dtype="object").astype(
+            {"generation": "int64", "record_no": "int64", "n_bytes": "Int64"})
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(sys.maxsize)
+        held, chars = [], 0
         for batch in batches:
-            gens, nos, fields, utf8, sizes, firsts = [], [], [], [], [], []
-            for gen, content in zip(batch["generation"], batch["content"]):
-                raw = bytes(content) if content is not None else b""
-                try:
-                    text = raw.decode("utf-8")
-                    text = text.removeprefix(BOM) if drop_bom else text
-                    ok = True
-                except UnicodeDecodeError:
-                    text, ok = "", False
-                gens.append(int(gen))
-                nos.append(0)
-                fields.append(None)
-                utf8.append(ok)
-                sizes.append(len(raw))
-                firsts.append(_LINE_END.split(text, maxsplit=1)[0] if ok else None)
-                for no, rec in enumerate(split(text), start=1):
-                    gens.append(int(gen))
-                    nos.append(no)
-                    fields.append(rec)
-                    utf8.append(None)
-                    sizes.append(None)
-                    firsts.append(None)
-            yield pd.DataFrame({"generation": pd.Series(gens, dtype="int64"),
-                                "record_no": pd.Series(nos, dtype="int64"),
-                                "fields": pd.Series(fields, dtype="object"),
-                                "utf8": pd.Series(utf8, dtype="object"),
-                                "n_bytes": pd.Series(sizes, dtype="Int64"),
-                                "first_line": pd.Series(firsts, dtype="object")})
+            for generation, content in zip(batch["generation"], batch["content"]):
+                for row in rows(int(generation), bytes(content or b"")):
+                    held.append(row)
+                    chars += sum(map(len, row[2] or ()))
+                    if len(held) >= FRAME_RECORDS or chars >= FRAME_CHARS:
+                        yield frame(held)
+                        held, chars = [], 0
+        if held:
+            yield frame(held)
 
     return parse
 
@@ -104,21 +120,24 @@ def is_utf8(content: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(content.cast("string")), F.lit(False))
 
 
-def parse_objects(landing: DataFrame, mode: str = "csv", drop_bom: bool = False) -> DataFrame:
+def parse_objects(landing: DataFrame, mode: str = "csv", drop_bom: bool = False, header_only: bool = False) -> DataFrame:
     """Every object's status row and records in one pass over its bytes (see PARSED_SCHEMA).
 
     ``mode='csv'``: comma, double quotes, line ends \\n, \\r\\n or \\r outside
     quotes; a quoted field keeps its line breaks; blank lines give no record;
     a leading byte-order mark stays part of the first field. ``mode='lines'``:
     the text is first split at every line break (including Unicode ones) and
-    each line is CSV-parsed, as a line-based validator does. ``drop_bom``
+    each line is CSV-parsed, as a line-based validator does; if the first one
+    is blank, the header has no fields. ``mode='both'``
+    gives both readings, told apart by ``by_line``. ``drop_bom``
     removes a leading byte-order mark before anything else, so that a quoted
-    first field keeps its quotes' meaning.
+    first field keeps its quotes' meaning. ``header_only`` stops each reading
+    after its first record.
     """
-    return landing.select("generation", "content").mapInPandas(_parser(mode, drop_bom), PARSED_SCHEMA)
+    return landing.select("generation", "content").mapInPandas(_parser(mode, drop_bom, header_only), PARSED_SCHEMA)
 
 
-def csv_records(landing: DataFrame, drop_bom: bool = False) -> DataFrame:
+def csv_records(landing: DataFrame, drop_bom: bool = False, header_only: bool = False) -> DataFrame:
     """One row per CSV record of each valid UTF-8 object, the header included.
 
     Quoting is undone, nothing is trimmed, a quoted field keeps its line
@@ -127,7 +146,7 @@ def csv_records(landing: DataFrame, drop_bom: bool = False) -> DataFrame:
     field count.
     """
     objs = landing.filter(F.length("content") > 0).filter(is_utf8(F.col("content")))
-    return parse_objects(objs, "csv", drop_bom).filter(F.col("record_no") > 0).select(*RECORD_SCHEMA.fieldNames())
+    return parse_objects(objs, "csv", drop_bom, header_only).filter(F.col("record_no") > 0).select(*RECORD_SCHEMA.fieldNames())
 
 
 def strip_bom(fields: Column) -> Column:

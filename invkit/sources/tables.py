@@ -14,6 +14,7 @@ from invkit import schemas
 KNOWN_SCHEMAS: dict[str, T.StructType] = {
     "raw_inventory": schemas.RAW_SCHEMA,
     "trusted_inventory": schemas.TRUSTED_STORED_SCHEMA,
+    "trusted_previous": schemas.TRUSTED_STORED_SCHEMA,
     "landing_files": schemas.LANDING_SCHEMA,
     "push_envelopes": schemas.ENVELOPE_SCHEMA,
     "bucket_events": schemas.BUCKET_EVENT_SCHEMA,
@@ -43,6 +44,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder of any file system; none if it does not exist."""
+    if not table_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a stream of appended files.
 

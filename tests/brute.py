@@ -85,15 +85,15 @@ def csv_records(content: bytes):
 
 
 def validate(content: bytes, column="ResourceID"):
-    """Verdict on one object, read line by line; blank lines are no records and the first record is the header."""
+    """Verdict on one object, read line by line; the first line starts the header, and later blank lines are no records."""
     try:
         lines = content.decode("utf-8").splitlines()
     except UnicodeDecodeError:
         return "download_failed"
-    records = [fields for fields in csv.reader(lines) if fields]
-    if len(records) < 2:
+    header, *rows = [*csv.reader(lines)] or [[]]
+    rows = [fields for fields in rows if fields]
+    if not rows:
         return "empty_file"
-    header, *rows = records
     places = [i for i, name in enumerate(header) if name == column]
     if not places:
         return "missing_column"

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from invkit import runs
-from invkit.operators import cleaning, files, kpi, notifications, profiling
+from invkit.operators import changes, cleaning, files, kpi, notifications, profiling
 from invkit.plans import layers
 from invkit.sources.tables import read_table
 
@@ -33,8 +33,10 @@ ORACLES = {
     "object_versions": files.OBJECT_VERSIONS_SQL,
     "missing_export_days": files.MISSING_EXPORT_DAYS_SQL,
     "latest_object_state": notifications.LATEST_OBJECT_STATE_SQL,
+    "trusted_drift": changes.TRUSTED_DRIFT_SQL,
+    "kpi_movement": changes.KPI_MOVEMENT_SQL,
 }
-TABLES = ["raw_inventory", "trusted_inventory", "landing_files", "push_envelopes", "bucket_events", "schema_fields"]
+TABLES = ["raw_inventory", "trusted_inventory", "trusted_previous", "landing_files", "push_envelopes", "bucket_events", "schema_fields"]
 
 
 def _norm(row):

@@ -9,7 +9,6 @@ from __future__ import annotations
 import heapq
 import json
 import re
-import struct
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -25,6 +24,20 @@ _LATIN = re.compile("[\x00-\xff]*")
 _ODD_SPACES = re.compile("[\x1c-\x1f]")
 
 
+class Remembered(dict):
+    """The results of a function by its argument; forgets all of them when there are ``CACHED``."""
+
+    def __init__(self, function: Callable[[str], object]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, argument: str):
+        if len(self) >= CACHED:
+            self.clear()
+        result = self[argument] = self.function(argument)
+        return result
+
+
 def chunks(text: str) -> list[str]:
     """The text cut at white space, or uncut where Python's idea of white space may differ."""
     return [text] if _ODD_SPACES.search(text) else text.split()
@@ -83,11 +96,16 @@ def _splitter(definition: dict, tokenizer: Tokenizer) -> Callable[[str], list[st
              and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"])
     if not plain:
         return by_library
-    pattern, characters = regex.compile(steps[0]["pattern"]["Regex"]), _byte_characters()
+    source = steps[0]["pattern"]["Regex"]
+    pattern, characters = regex.compile(source), _byte_characters()
+    ascii_words = pattern.findall
+    spelled_out = source.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
+    if r"\p" not in re.sub(r"\[[^]]*]", "", source) + spelled_out:  # all classes stand in brackets and are known
+        ascii_words = re.compile(spelled_out).findall
 
     def split(chunk: str) -> list[str]:
         if chunk.isascii() and chunk.isprintable():
-            return pattern.findall(chunk.lower())
+            return ascii_words(chunk.lower())
         if not _LATIN.fullmatch(chunk) or _ODD_SPACES.search(chunk):
             return by_library(chunk)
         return [word if word.isascii() and word.isprintable() else "".join([characters[b] for b in word.encode()])
@@ -136,17 +154,16 @@ def token_ids(definition: str) -> Callable[[str], bytes]:
     parsed, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
     words, special, merged = _splitter(parsed, tokenizer), _special(parsed), tokenizer.model.tokenize
 
-    def packed(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+    codes = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values()) + 1)]
 
-    @lru_cache(maxsize=CACHED)
     def of_word(word: str) -> bytes:
-        return packed([token.id for token in merged(word)])
+        return b"".join([codes[token.id] for token in merged(word)])
+
+    ids_of_word = Remembered(of_word).__getitem__
 
-    @lru_cache(maxsize=CACHED)
     def of_chunk(chunk: str) -> bytes:
         if special and special.search(chunk):
-            return packed(tokenizer.encode(chunk, add_special_tokens=False).ids)
-        return b"".join([of_word(word) for word in words(chunk)])
+            return b"".join([codes[i] for i in tokenizer.encode(chunk, add_special_tokens=False).ids])
+        return b"".join(map(ids_of_word, words(chunk)))
 
-    return of_chunk
+    return Remembered(of_chunk).__getitem__

@@ -89,8 +89,7 @@ def test_filters_reach_the_scan(spark, tables):
     assert "PushedFilters: [IsNotNull(id)" in plan or "IsNotNull(id)" in plan
     trusted_plan = cleaning.trusted_rows(read_table(spark, tables, "raw_inventory"), "2024-02-01 00:00:00")
     text = trusted_plan._jdf.queryExecution().executedPlan().toString()
-    # No Python evaluation and no keyed shuffle; a small input may be spread
-    # round-robin over the task slots before the tags parse.
+    # No Python evaluation and no keyed shuffle.
     assert "EvalPython" not in text
     assert "hashpartitioning" not in text and "rangepartitioning" not in text
 

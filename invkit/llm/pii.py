@@ -13,12 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invkit.llm.shared import text_or_empty
+from invkit.llm.shared import let, text_or_empty
 
 #: Spans with at least this score are reported.
 REPORT_FROM = 0.5
-#: Characters before a span in which context words count.
+#: Characters on either side of a span in which context words count.
 CONTEXT = 40
+#: Code points of a text that are masked at once.
+PIECE = 4096
 
 
 def _digits(value: Column) -> Column:
@@ -58,7 +60,7 @@ class Kind:
     """One kind of personal data.
 
     A span that matches ``pattern`` and passes ``confirmed`` scores ``score``,
-    plus ``lift`` if one of the ``context`` words stands shortly before it.
+    plus ``lift`` if one of the ``context`` words stands close to it.
     """
 
     name: str
@@ -82,30 +84,48 @@ KINDS = [
 ]
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    """Score of a confirmed span by the text before it."""
+def _score(kind: Kind, pairs: Column, at: Column) -> Column:
+    """Score of the confirmed span that is match ``at`` (from 0) of ``pairs``, by the text on both sides of it.
+
+    ``pairs`` are all matches with the gaps before them. As no match is empty,
+    ``CONTEXT + 1`` neighbours reach far enough. The outermost character on
+    each side only shows whether a word is cut there.
+    """
     if not kind.context:
         return F.lit(kind.score)
-    near = F.lower(F.right(before, F.lit(CONTEXT))).rlike(rf"\b(?:{kind.context})\b")
+    reach = CONTEXT + 1
+
+    def joined(some: Column, end: Callable[[Column, Column], Column]) -> Column:
+        return F.array_join(F.transform(some, lambda p: F.concat(
+            end(p["gap"], F.lit(reach)), F.coalesce(end(p["match"], F.lit(reach)), F.lit("")))), "")
+
+    first = F.greatest(at - reach, F.lit(0))
+    before = F.concat(F.lit(" "), joined(F.slice(pairs, first + 1, at - first), F.right), F.get(pairs, at)["gap"])
+    after = F.concat(joined(F.slice(pairs, at + 2, F.lit(reach)), F.left), F.lit(" "))
+    around = F.lower(F.concat(F.right(before, F.lit(reach)), F.lit("\n"), F.left(after, F.lit(reach))))
+    near = around.rlike(rf"(?<=[^\p{{L}}\p{{N}}])(?:{kind.context})(?=[^\p{{L}}\p{{N}}])")
     return F.when(near, min(kind.score + kind.lift, 1.0)).otherwise(kind.score)
 
 
 def _spans(kind: Kind, text: Column, found: Column) -> Column:
     """Reported spans of one kind; ``found`` are the matches of its pattern."""
     entry = "struct<kind: string, start: int, end: int, score: double>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{entry}>").alias("out"))
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), F.array().cast(f"array<{entry}>").alias("out"))
 
-    def step(acc: Column, pair: Column) -> Column:
+    def step(pairs: Column, acc: Column, pair: Column) -> Column:
         begin = acc["at"] + F.length(pair["gap"])
         end = begin + F.coalesce(F.length(pair["match"]), F.lit(0))
-        score = F.when(pair["match"].isNotNull() & kind.confirmed(pair["match"]), _score(kind, pair["gap"])).otherwise(0.0)
-        span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(end.alias("at"), F.when(score >= REPORT_FROM, F.array_append(acc["out"], span))
-                        .otherwise(acc["out"]).alias("out"))
+        sure = pair["match"].isNotNull() & kind.confirmed(pair["match"])
+        spans = let(F.when(sure, _score(kind, pairs, acc["n"])).otherwise(0.0), lambda score: F.when(
+            score >= REPORT_FROM, F.array_append(acc["out"], F.struct(
+                F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"), score.alias("score"))))
+            .otherwise(acc["out"]))
+        return F.struct((acc["n"] + 1).alias("n"), end.alias("at"), spans.alias("out"))
 
     pairs = F.arrays_zip(F.split(text, kind.pattern).alias("gap"), found.alias("match"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda acc: acc["out"])).otherwise(
-        F.array().cast(f"array<{entry}>"))
+    spans = let(pairs, lambda all_pairs: F.aggregate(
+        all_pairs, start, lambda acc, pair: step(all_pairs, acc, pair), lambda acc: acc["out"]))
+    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(f"array<{entry}>"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] = KINDS) -> DataFrame:
@@ -122,27 +142,33 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] =
     return step.select(*kept, F.concat(*[_spans(k, body, F.col(f"_pii_{k.name}")) for k in kinds]).alias("pii"))
 
 
-def _masking(kind: Kind) -> Callable[[Column, Column], Column]:
-    """The text before a match, and the match or what stands in for it."""
-    def part(gap: Column, match: Column) -> Column:
-        sure = kind.confirmed(match) & (_score(kind, gap) >= REPORT_FROM)
-        return F.concat(gap, F.when(match.isNull(), "").when(sure, f"<{kind.name.upper()}>").otherwise(match))
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with ``spans``, sorted by their start, replaced. It is cut in pieces, so the time grows with its length alone."""
+    def mask(piece: Column, number: Column) -> Column:
+        low = number * PIECE
+        high = low + PIECE
+
+        def step(acc: Column, s: Column) -> Column:
+            gap = F.substr(piece, acc["at"] - low + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
+            mark = F.when(s["start"] >= acc["at"], F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise("")
+            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["out"], gap, mark).alias("out"))
+
+        within = F.filter(spans, lambda s: (s["start"] < high) & (s["end"] > low))
+        return F.aggregate(within, F.struct(low.alias("at"), F.lit("").alias("out")), step,
+                           lambda acc: F.concat(acc["out"], F.substr(piece, acc["at"] - low + 1)))
 
-    return part
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE}}}+"), F.lit(0)), mask), "")
 
 
 def redact(docs: DataFrame, text: str = "text", kinds: list[Kind] = KINDS) -> DataFrame:
     """Replace personal data in ``text`` by its kind in angle brackets, such as ``<EMAIL>``.
 
-    Kinds are replaced in the order listed, so where spans of two kinds
-    overlap, the first is. Texts without personal data, NULL included, stay
-    as they are, and so do all other columns.
+    All that :func:`find_personal_data` reports is replaced. Spans that overlap
+    become one, named after the kind that begins first. Texts without personal
+    data, NULL included, stay as they are, and so do all other columns.
     """
-    order = [F.col(f"`{c}`") for c in docs.columns]
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    body, found = F.col(f"`{text}`"), F.col("_pii_found")
-    for kind in kinds:
-        docs = docs.select(*others, body, F.regexp_extract_all(body, F.lit(kind.pattern), F.lit(0)).alias("_pii_found"))
-        clean = F.array_join(F.zip_with(F.split(body, kind.pattern), found, _masking(kind)), "")
-        docs = docs.select(*others, F.when(F.size(found) > 0, clean).otherwise(body).alias(text))
-    return docs.select(*order)
+    found = find_personal_data(docs.withColumn("_pii_body", F.col(f"`{text}`")).withColumnRenamed("pii", "_pii_own"), "_pii_body", kinds)
+    body = F.col("_pii_body")
+    spans = F.array_sort(F.transform("pii", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    clean = F.when(F.size("pii") > 0, let(spans, lambda ordered: _masked(body, ordered))).otherwise(body)
+    return found.select(*[clean.alias(c) if c == text else F.col("_pii_own" if c == "pii" else f"`{c}`").alias(c) for c in docs.columns])

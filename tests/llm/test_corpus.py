@@ -153,17 +153,22 @@ def test_personal_data(spark):
         3: ("card 4111 1111 1111 1111 not 4111 1111 1111 1112", ["card:5:24"]),
         4: ("é +1 (243) 555-5526", ["phone:2:19"]),
         5: ("GB82 WEST 1234 5698 7654 32 / GB83 WEST 1234 5698 7654 32", ["iban:0:27"]),
-        6: ("ssn 078-05-1120, part 078-05-1120", None),
+        6: ("ssn 078-05-1120, part 078-05-1120", ["national_id:4:15", "national_id:22:33"]),
         7: (f"token = {'ab' * 20}", ["secret:8:48"]), 8: (f"digest {'ab' * 20}", []), 9: (None, []), 10: ("", []),
         11: ("1" * 100_000 + "a" * 100_000, []),
+        12: (f"api_key={'ab' * 20}", ["secret:8:48"]), 13: (f"{'ab' * 20} is the SECRET_KEY", ["secret:0:40"]),
+        14: (f"monkey {'x' * 35} {'ab' * 20} {'y' * 36} keys", []),
+        15: (f"token for a.long.name@mail.example.com {'ab' * 20}", ["email:10:38", "secret:39:79"]),
+        16: ("é😀" * 3000 + " 078-05-1120 (ssn)" + " x" * 3000 + " a@b.c", ["email:12019:12024", "national_id:6001:6012"]),
     }
     docs = docs_of(spark, [(i, t) for i, (t, _) in texts.items()])
     for row in pii.find_personal_data(docs).collect():
-        if texts[row.doc_id][1] is not None:
-            assert [f"{s.kind}:{s.start}:{s.end}" for s in row.pii] == texts[row.doc_id][1], row.doc_id
+        assert [f"{s.kind}:{s.start}:{s.end}" for s in row.pii] == texts[row.doc_id][1], row.doc_id
     clean = {r.doc_id: r.text for r in pii.redact(docs).collect()}
     assert clean[1] == "Mail <EMAIL>, or <EMAIL>@w.v now" and clean[2] == "host <IP> and 10.0.0.256"
     assert clean[9] is None and clean[10] == "" and clean[11] == texts[11][0]
+    assert clean[6] == "ssn <NATIONAL_ID>, part <NATIONAL_ID>" and clean[12] == "api_key=<SECRET>" and clean[15] == "token for <EMAIL> <SECRET>"
+    assert clean[16] == "é😀" * 3000 + " <NATIONAL_ID> (ssn)" + " x" * 3000 + " <EMAIL>"
 
 
 def test_quality_statistics_and_votes(spark):

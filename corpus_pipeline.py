@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from invkit.llm import decontamination, packing, pii, quality_classifier, simhash_dedup
 from invkit.llm.jobs import tokenizer_definition
-from invkit.llm.shared import broadcast_if_small, materialize, row_of_first
+from invkit.llm.shared import broadcast_if_small, materialize
 from invkit.sources.tables import read_table
 
 
@@ -23,24 +23,47 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.filter("predicted = 1").select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that no two rows share and that stays the same however often ``docs`` is read.
+
+    It is made of a row's file and its place there. ``docs`` are rows of
+    Parquet files, each at most once; what comes from elsewhere is written first.
+    """
+    if not docs.inputFiles():
+        docs = materialize(docs, "keyed_documents")
+    place = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    paths = sorted(r[0] for r in place.select("_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "_number long, _file string")
+    row = F.shiftleft("_number", 38).bitwiseOR(F.col("_index"))
+    return place.join(F.broadcast(files), "_file").select(*docs.columns, row.alias("_row"))
+
+
+def _without(keyed: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """The documents whose row is not among ``rows``."""
+    return keyed.join(broadcast_if_small(rows, label), "_row", "left_anti").drop("_row")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.
+    """Keep the row with the smallest id of every group of near duplicates.
 
-    Rows without an id stay unless their text is near that of a row with one;
-    rows that repeat an id become one.
+    Only near copies go: rows that share an id but not a text stay, and so do
+    those without an id. A row without one is kept only if its whole group has none.
     """
-    groups = simhash_dedup.near_duplicates(docs)
-    surplus = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_surplus")).distinct()
-    surplus = broadcast_if_small(surplus, "surplus_documents")
-    return row_of_first(docs, "doc_id").join(surplus, F.col("doc_id").eqNullSafe(F.col("_surplus")), "left_anti")
+    keyed = with_row_key(docs)
+    groups = simhash_dedup.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
+    groups = materialize(groups, "groups_of_rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    return _without(keyed, groups.join(kept, "_row", "left_anti").select("_row"), "surplus_documents")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item; rows with one id, or none, go together."""
-    found = decontamination.benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
-    leaking = found.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_leaking")).distinct()
-    leaking = broadcast_if_small(leaking, "leaking_documents")
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("_leaking")), "left_anti")
+    """Drop the rows that hold a passage of a benchmark item, and no others."""
+    keyed = with_row_key(docs)
+    found = decontamination.benchmark_overlaps(
+        keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return _without(keyed, found.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_row")), "leaking_documents")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

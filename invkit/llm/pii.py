@@ -55,6 +55,26 @@ def _is_account(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(moved, F.lit(0), step) == 1)
 
 
+#: Countries by the length of their account numbers, those that use the format without being registered included.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four; the country sets where one ends, so words after it are never taken in."""
+    def rest(length: int) -> str:
+        fours, left = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{fours}}}" + (rf"\x20?[A-Z0-9]{{{left}}}" if left else "")
+
+    each = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, names in ACCOUNT_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{each})(?![A-Za-z0-9])"
+
+
 @dataclasses.dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -77,8 +97,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, 0.6, "ip|address|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card, 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(9, 15), 0.6, "phone|tel|call|fax|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         _is_account, 0.8, "iban|account|konto|cuenta|compte"),
+    Kind("iban", _account_pattern(), _is_account, 0.8, "iban|account|konto|cuenta|compte"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _always, 0.3, "ssn|social security|national id"),
     Kind("secret", r"(?<![A-Za-z0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])", _always, 0.3, "token|key|secret|password"),
 ]

@@ -160,6 +160,7 @@ def test_personal_data(spark):
         14: (f"monkey {'x' * 35} {'ab' * 20} {'y' * 36} keys", []),
         15: (f"token for a.long.name@mail.example.com {'ab' * 20}", ["email:10:38", "secret:39:79"]),
         16: ("é😀" * 3000 + " 078-05-1120 (ssn)" + " x" * 3000 + " a@b.c", ["email:12019:12024", "national_id:6001:6012"]),
+        17: ("AT61 1904 3002 3457 3201 BIC or BE68 5390 0754 7034 EUR, NO93 8601 1117 947", ["iban:0:24", "iban:32:51", "iban:57:75"]),
     }
     docs = docs_of(spark, [(i, t) for i, (t, _) in texts.items()])
     for row in pii.find_personal_data(docs).collect():
@@ -168,6 +169,7 @@ def test_personal_data(spark):
     assert clean[1] == "Mail <EMAIL>, or <EMAIL>@w.v now" and clean[2] == "host <IP> and 10.0.0.256"
     assert clean[9] is None and clean[10] == "" and clean[11] == texts[11][0]
     assert clean[6] == "ssn <NATIONAL_ID>, part <NATIONAL_ID>" and clean[12] == "api_key=<SECRET>" and clean[15] == "token for <EMAIL> <SECRET>"
+    assert clean[17] == "<IBAN> BIC or <IBAN> EUR, <IBAN>"
     assert clean[16] == "é😀" * 3000 + " <NATIONAL_ID> (ssn)" + " x" * 3000 + " <EMAIL>"
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from invkit.llm import (
     decontamination,
     license_scan,
+    merkle_manifest,
     packing,
     pii,
     quality_classifier,
@@ -19,7 +20,9 @@ from invkit.llm import (
     token_counts,
     url_filter,
     warc_archive,
+    whitening,
 )
+from invkit.llm.shared import materialize
 from invkit.session import fresh_dir
 from invkit.sources.tables import read_table
 
@@ -109,3 +112,45 @@ def page_archive(spark: SparkSession, d: str) -> DataFrame:
 def license_notices(spark: SparkSession, d: str) -> DataFrame:
     """Find the licence notices in every document."""
     return license_scan.find_licenses(read_table(spark, d, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, d: str) -> DataFrame:
+    """Give every document its digest and proof in a manifest of the table, and check copies of the documents by them.
+
+    The copies of half of the documents have lost their line breaks, as a
+    faulty transfer would leave them; the manifest must tell which ones changed.
+    """
+    docs = read_table(spark, d, "documents")
+
+    def digest(text: Column) -> Column:
+        return merkle_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    text = F.col("text").cast("string")
+    harmed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copy = F.when(harmed & F.contains(text, F.lit("\n")), digest(F.replace(text, F.lit("\n"), F.lit(""))))
+    found = merkle_manifest.manifest(docs.select(F.col("source").alias("tree"), F.col("doc_id").alias("key"), digest(text).alias("leaf"),
+                                                 F.struct("doc_id", copy.alias("copy")).alias("row")))
+    again = merkle_manifest.folded(F.coalesce("row.copy", "leaf"), F.col("path"))
+    return found.select("row.doc_id", "leaf", "subroot", "root", merkle_manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                        again.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, d: str) -> DataFrame:
+    """Turn all embeddings into uncorrelated components of unit variance, one row each.
+
+    Entries are counted in whole 64ths, so that sums over all vectors, and each
+    vector's ``deviation`` from them, are exact. A deviation beyond the range of
+    BIGINT is NULL.
+    """
+    counted = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = read_table(spark, d, "embeddings").filter(whitening.is_whole(F.col("embedding"))).select("vec_id", counted.alias("vector"))
+    rows = whitening.of_one_length(materialize(rows, "counted_embeddings"))
+    found = whitening.fit(rows)
+    n, sums = F.lit(found.moments.n).cast("bigint"), F.lit(found.moments.sums).cast("array<bigint>")
+    apart = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, v: F.try_add(total, F.try_multiply(v, v)))
+    whitened = whitening.whiten(rows.withColumn("deviation", deviation), found)
+    shares, error = F.lit(found.explained.tolist()).cast("array<double>"), whitening.identity_error(whitened.select("whitened"))
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    shares[F.col("at")].alias("explained"), F.lit(error).alias("identity_error")))

@@ -52,8 +52,11 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(29))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and where each text's words start (one entry more than texts)."""
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray = _WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and where each text's words start (one entry more than texts).
+
+    ``word_bytes`` gives each of the 256 bytes a number, 0 for those that part words.
+    """
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
@@ -62,10 +65,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     up, down = _powers(2, _BASE), _powers(2, inverse)
     while begin < len(data):
         end = min(begin + PIECE, len(data))
-        while end < len(data) and _WORD_BYTES[data[end]]:  # up to the end of a word
-            more = np.flatnonzero(_WORD_BYTES[data[end:end + PIECE]] == 0)
+        while end < len(data) and word_bytes[data[end]]:  # up to the end of a word
+            more = np.flatnonzero(word_bytes[data[end:end + PIECE]] == 0)
             end = end + int(more[0]) if len(more) else min(end + PIECE, len(data))
-        letters = _WORD_BYTES[data[begin:end]]
+        letters = word_bytes[data[begin:end]]
         if len(letters) > len(up):
             up, down = _powers(len(letters), _BASE), _powers(len(letters), inverse)
         within = letters > 0
@@ -81,7 +84,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def _gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of ``size`` words."""
     n = max(len(words) - size + 1, 0)
     total = np.full(n, size, np.uint64)
@@ -92,7 +95,7 @@ def _gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def _fingerprints(words: np.ndarray, bounds: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the fingerprints of all texts."""
-    grams = _gram_hashes(words, gram)
+    grams = gram_hashes(words, gram)
     width = span - gram + 1
     if len(grams) < width:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -143,7 +146,7 @@ def _scanned(texts: DataFrame, key: str, span: int, gram: int, bitmap: bytes | N
             lengths = np.diff(bounds)
             found = [(*_fingerprints(words, bounds, span, gram), gram)]
             for size in short if known is not None else range(1, span):
-                keys = _gram_hashes(words, size)
+                keys = gram_hashes(words, size)
                 at = bounds[:-1][lengths == size] if known is None else np.arange(len(keys))
                 found.append((at, keys[at], size))
             if known is not None:

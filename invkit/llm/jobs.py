@@ -17,6 +17,7 @@ from invkit.llm import (
     quality_classifier,
     quality_rules,
     simhash_dedup,
+    substring_dedup,
     token_counts,
     url_filter,
     warc_archive,
@@ -154,3 +155,9 @@ def whitened_embeddings(spark: SparkSession, d: str) -> DataFrame:
     return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                     shares[F.col("at")].alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def repeated_passages_removed(spark: SparkSession, d: str) -> DataFrame:
+    """Remove from every document the passages that an earlier one has, and name what stays by a digest."""
+    kept = substring_dedup.remove_repeated(read_table(spark, d, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invkit.llm.decontamination import gram_hashes, word_hashes
@@ -154,7 +154,10 @@ def _of_several_documents(anchors: DataFrame) -> DataFrame:
 
 
 def _text_around_anchors(docs: DataFrame, span: int) -> DataFrame:
-    """The words of all windows around each of a document's ``anchors``: ``anchor``, ``doc_id``, ``mark``, ``start`` and ``words``."""
+    """The words of all windows around each of a document's ``anchors``: ``anchor``, ``doc_id``, ``mark``, ``words`` and their ``starts``.
+
+    Text that a document repeats is one row, whatever the number of its ``starts``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,17 +171,22 @@ def _text_around_anchors(docs: DataFrame, span: int) -> DataFrame:
             last = np.r_[first[1:], len(windows)] - 1
             low, high = windows[first], windows[last] + span
             short = words.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-            text = np.searchsorted(bounds, low, side="right") - 1
-            rows = pa.array(text)
+            text, places_of = np.searchsorted(bounds, low, side="right") - 1, {}
+            pieces = zip(text.tolist(), (low * HASH_BYTES).tolist(), (high * HASH_BYTES).tolist())
+            for run_no, (at, a, b) in enumerate(pieces):
+                places_of.setdefault((at, short[a:b]), []).append(run_no)
+            runs = np.array([one[0] for one in places_of.values()])
+            rows, starts = pa.array(text[runs]), (low - bounds[text]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[places[first]].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
-                 pa.array((low - bounds[text]).astype(np.int32)),
-                 pa.array([short[a:b] for a, b in zip((low * HASH_BYTES).tolist(), (high * HASH_BYTES).tolist())], pa.binary())],
-                ["anchor", "doc_id", "mark", "start", "words"])
+                [pa.array(grams[places[first[runs]]].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
+                 pa.array([piece for _, piece in places_of], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(one) for one in places_of.values()])], pa.int32()),
+                                          pa.array(starts[[run_no for one in places_of.values() for run_no in one]]))],
+                ["anchor", "doc_id", "mark", "words", "starts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "mark", "text", "anchors").mapInArrow(
-        run, f"anchor bigint, doc_id {kind}, mark bigint, start int, words binary")
+        run, f"anchor bigint, doc_id {kind}, mark bigint, words binary, starts array<int>")
 
 
 def _unpacked(words: bytes) -> list[int]:
@@ -194,15 +202,15 @@ def _repeated_passages(around: DataFrame, span: int) -> DataFrame:
         anchor, automaton = None, Automaton()
         for batch in batches:
             rows, starts, stops = [], [], []
-            columns = [batch.column(name).to_pylist() for name in ("anchor", "doc_id", "start", "words")]
-            for row, (key, doc, start, text) in enumerate(zip(*columns)):
+            columns = [batch.column(name).to_pylist() for name in ("anchor", "doc_id", "words", "starts")]
+            for row, (key, doc, text, places) in enumerate(zip(*columns)):
                 if key != anchor:
                     anchor, automaton = key, Automaton()
                 words = _unpacked(text)
                 ends, known = automaton.repeated(words, doc, span)
                 if not known:
                     automaton.add(words, doc)
-                for stop in (start + end + 1 for end in ends):
+                for stop in (start + end + 1 for start in places for end in ends):
                     if rows and rows[-1] == row and stops[-1] == stop - 1:
                         stops[-1] = stop
                     else:
@@ -218,6 +226,15 @@ def _repeated_passages(around: DataFrame, span: int) -> DataFrame:
             .mapInArrow(run, f"doc_id {kind}, mark bigint, start int, end int"))
 
 
+def _joined(passages: DataFrame) -> DataFrame:
+    """``doc_id``, ``mark`` and ``spans``: the passages of each document, those that touch or overlap made one."""
+    earlier = Window.partitionBy("doc_id", "mark").orderBy("start", "end")
+    reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    parts = passages.withColumn("apart", F.when(F.col("start") <= reach, 0).otherwise(1)).withColumn("part", F.sum("apart").over(earlier))
+    spans = parts.groupBy("doc_id", "mark", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
 def _without(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``text`` without the words in ``spans``."""
 
@@ -258,6 +275,5 @@ def remove_repeated(docs: DataFrame, span: int = SPAN, text: str = "text") -> Da
     shared = _of_several_documents(_anchors_of_documents(known, span)).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     marked = known.withColumn("mark", F.xxhash64("text"))  # tells the rows of one id apart
     passages = _repeated_passages(_text_around_anchors(marked.join(shared, "doc_id"), span), span)
-    spans = passages.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    spans = broadcast_if_small(spans, "repeated_passages")
+    spans = broadcast_if_small(_joined(passages), "repeated_passages")
     return _without(docs.withColumn("mark", F.xxhash64("text")).join(spans, ["doc_id", "mark"], "left"))

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.operators import changes, cleaning, files, kpi, notifications, profiling
-from invkit.plans import catalog, history, layers, loading, sinks
+from invkit.operators import changes, cleaning, files, kpi, notifications, pieces, profiling
+from invkit.plans import catalog, counts, history, layers, loading, sinks
 from invkit.functions.jsontext import with_tag_flags
 from invkit.session import ensure_conf, fresh_dir, run_ts_of
 from invkit.sources.landing import csv_records
 from invkit.sources.tables import read_table, table_path
-from invkit.streaming import aggregates, ingest, trusted, validate
+from invkit.streaming import aggregates, ingest, repairs, trusted, uploads, validate
 
 
 def _raw(spark, d):
@@ -243,6 +243,14 @@ def resource_history(spark: SparkSession, d: str) -> DataFrame:
     return history.read_history(spark, root)
 
 
+def business_merge(spark: SparkSession, d: str) -> DataFrame:
+    """Store the business counts of the last but one trusted rebuild, merge in what the last one changed, and return them."""
+    root, previous = fresh_dir(spark, "stored_counts"), _previous(spark, d)
+    counts.store_counts(spark, previous, root)
+    counts.merge_rebuild(spark, previous, _trusted(spark, d), root)
+    return counts.read_counts(spark, root)
+
+
 # ---- landed objects ---------------------------------------------------------
 
 def _landing(spark, d):
@@ -321,6 +329,16 @@ def misbound_loads(spark: SparkSession, d: str) -> DataFrame:
     return files.misbound_loads(_landing(spark, d), _schema_fields(spark, d))
 
 
+def split_large_exports(spark: SparkSession, d: str) -> DataFrame:
+    """Write every landed export as pieces that can be loaded side by side; return where each piece lies in its export."""
+    root = fresh_dir(spark, "export_pieces")
+    cuts = pieces.split_pieces(_landing(spark, d))
+    cuts.write.parquet(f"{root}/cuts")
+    cuts = spark.read.schema(cuts.schema).parquet(f"{root}/cuts")
+    pieces.piece_objects(_landing(spark, d), cuts).write.parquet(f"{root}/objects")
+    return cuts.drop("header_offset", "header_length")
+
+
 def object_versions(spark: SparkSession, d: str) -> DataFrame:
     """Landed object names with more than one version, in order, and whether the bytes changed."""
     return files.object_versions(_landing(spark, d))
@@ -499,3 +517,20 @@ def stream_trusted_incremental(spark: SparkSession, d: str) -> DataFrame:
     """Clean raw rows as they stream in; return the trusted rows appended."""
     ensure_conf(spark)
     return trusted.run_trusted_incremental(spark, d, fresh_dir(spark, "stream_trusted"))
+
+
+def unannounced_uploads(spark: SparkSession, d: str) -> DataFrame:
+    """Follow uploads and notifications as streams; return the uploads that none announced within a day."""
+    ensure_conf(spark)
+    return uploads.run_unannounced(spark, d, fresh_dir(spark, "unannounced_uploads"))
+
+
+def unrepaired_loads(spark: SparkSession, d: str) -> DataFrame:
+    """Follow the loader's outcomes as a stream; return the failures that no load repaired within an hour."""
+    return repairs.run_repairs(spark, d, _landing(spark, d), _schema_fields(spark, d), fresh_dir(spark, "unrepaired_loads"))
+
+
+def upload_bursts(spark: SparkSession, d: str) -> DataFrame:
+    """Follow uploads as a stream; return the bursts that they came in."""
+    ensure_conf(spark)
+    return uploads.run_bursts(spark, d, fresh_dir(spark, "upload_bursts"))

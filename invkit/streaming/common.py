@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from invkit.sources.tables import table_exists
+from invkit.sources.tables import child_names, table_exists
 
 
 def batch_dir(root: str, batch_id: int) -> str:
@@ -38,6 +38,23 @@ def run_to_end(query: StreamingQuery) -> None:
 def first_per(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Within one micro-batch, the first row of each key by ``order``; rows with a NULL key all stay."""
     rn = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return df.withColumn("__rn", rn).filter(F.col(key).isNull() | (F.col("__rn") == 1)).drop("__rn")
+    first = df.filter(F.col(key).isNotNull()).withColumn("__rn", rn).filter("__rn = 1").drop("__rn")
+    return first.unionByName(df.filter(F.col(key).isNull()))
 
 
+def state_before(spark: SparkSession, root: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+    """The state that the last micro-batch before ``batch_id``, or the last of all, left under ``root``.
+
+    A micro-batch that is run again finds the same state as before, so it
+    writes the same results.
+    """
+    done = [int(n.removeprefix("batch=")) for n in child_names(spark, root) if n.startswith("batch=")]
+    last = max((b for b in done if (batch_id is None or b < batch_id) and table_exists(spark, f"{batch_dir(root, b)}/_SUCCESS")),
+               default=None)
+    return spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(batch_dir(root, last))
+
+
+def start_batches(stream: DataFrame, root: str, process, available_now: bool = True) -> StreamingQuery:
+    """Run ``process(batch, batch_id)`` on every micro-batch of ``stream``, with its progress kept under ``root``."""
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(process)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.operators import changes, cleaning, files, kpi, notifications, pieces, profiling
+from invkit.operators import anomalies, changes, cleaning, files, kpi, notifications, pieces, profiling
 from invkit.plans import catalog, counts, history, layers, loading, sinks
 from invkit.functions.jsontext import with_tag_flags
 from invkit.session import ensure_conf, fresh_dir, run_ts_of
@@ -339,6 +339,16 @@ def split_large_exports(spark: SparkSession, d: str) -> DataFrame:
     return cuts.drop("header_offset", "header_length")
 
 
+def unusual_exports(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted exports beside the sizes that their exporter usually sends."""
+    return anomalies.unusual_exports(_landing(spark, d), read_table(spark, d, "object_sources"), _schema_fields(spark, d))
+
+
+def column_order_proposals(spark: SparkSession, d: str) -> DataFrame:
+    """A better column order for accepted exports whose values belong in other raw columns."""
+    return anomalies.column_order_proposals(_landing(spark, d), _schema_fields(spark, d), _raw(spark, d))
+
+
 def object_versions(spark: SparkSession, d: str) -> DataFrame:
     """Landed object names with more than one version, in order, and whether the bytes changed."""
     return files.object_versions(_landing(spark, d))
@@ -417,6 +427,11 @@ def approx_heavy_groups(spark: SparkSession, d: str) -> DataFrame:
     return profiling.approx_heavy_groups(_raw(spark, d))
 
 
+def name_typos(spark: SparkSession, d: str) -> DataFrame:
+    """Resources of one group whose names differ by a single typing error."""
+    return anomalies.name_typos(cleaning.trusted_rows(_raw(spark, d), run_ts_of(spark)))
+
+
 # ---- notifications ------------------------------------------------------------
 
 def _envelopes(spark, d):

@@ -290,24 +290,23 @@ def normalize_headers(landing: DataFrame) -> DataFrame:
 def header_layouts(landing: DataFrame) -> DataFrame:
     """Distinct header lines among landed exports and whether they bind to raw correctly.
 
-    One parse gives each object's first line and header record; the
-    per-object rows are then grouped by header line.
+    Objects are grouped by their first line. Each distinct line is then read
+    as a CSV text of its own, so a quoted line break in a header changes
+    neither its number of columns nor that of others with the same line.
     """
-    per = parse_objects(landing, "csv", header_only=True).groupBy("generation").agg(
-        F.max("utf8").alias("utf8"), F.max("n_bytes").alias("n_bytes"),
-        F.max("first_line").alias("header_line"), _header(F.col("record_no") == 1).alias("header"))
-    per = per.filter(F.col("utf8") & (F.col("n_bytes") > 0))
+    per = parse_objects(landing, "csv", header_only=True).filter("record_no = 0 AND utf8 AND n_bytes > 0").select(
+        "generation", F.col("first_line").alias("header_line")).join(landing.select("generation", "time_created"), "generation")
+    lines = per.groupBy("header_line").agg(F.count(F.lit(1)).alias("objects"), F.min("time_created").alias("first_seen"),
+                                           F.max("time_created").alias("last_seen"))
+    texts = lines.select(F.xxhash64("header_line").alias("generation"), F.col("header_line").cast("binary").alias("content"))
+    header = parse_objects(texts, "csv", header_only=True).filter("record_no = 1").select("generation", F.col("fields").alias("header"))
     names = F.transform(F.col("header"), lambda f: pascal_to_snake(f))
     raw = F.array(*[F.lit(c) for c in schemas.RAW_COLUMNS])
     raw_alt = F.array(*[F.lit("resource_id" if c == "id" else c) for c in schemas.RAW_COLUMNS])
     matches = (F.col("header_line") != "") & F.coalesce((names == raw) | (names == raw_alt), F.lit(False))
     columns = F.when(F.col("header_line") == "", F.lit(0)).otherwise(F.coalesce(F.size("header"), F.lit(0)))
-    j = per.select("generation", "header_line", matches.alias("matches_raw"), columns.alias("columns")).join(
-        landing.select("generation", "time_created"), "generation")
-    return j.groupBy("header_line").agg(
-        F.count(F.lit(1)).alias("objects"), F.min("time_created").alias("first_seen"),
-        F.max("time_created").alias("last_seen"), F.first("columns").cast("int").alias("columns"),
-        F.max("matches_raw").alias("matches_raw"))
+    return lines.withColumn("generation", F.xxhash64("header_line")).join(header, "generation", "left").select(
+        "header_line", "objects", "first_seen", "last_seen", columns.cast("int").alias("columns"), matches.alias("matches_raw"))
 
 
 # ---- profiling ----------------------------------------------------------------

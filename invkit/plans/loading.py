@@ -23,14 +23,13 @@ class LoadReport:
     events_path: str
 
 
-def load_events_per_object(checks: DataFrame, landing: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def load_events_per_object(checks: DataFrame, landing: DataFrame) -> DataFrame:
     """One load event per object: rows loaded, or an error code with the rule broken.
 
     ``details`` also carries the object's header converted to snake_case, the
     names a load writes.
     """
-    records = records if records is not None else files.parse_objects(landing, "csv")
-    header = records.filter(F.col("record_no") == 1).select(
+    header = files.parse_objects(landing, "csv", header_only=True).filter(F.col("record_no") == 1).select(
         "generation", F.concat_ws(",", F.transform(files.strip_bom(F.col("fields")), pascal_to_snake)).alias("snake"))
     j = checks.join(header, "generation", "left")
     details = F.when(F.col("accepted"), F.concat(F.lit("columns: "), F.coalesce("snake", F.lit("")))).otherwise(
@@ -54,18 +53,16 @@ def csv_load_append(spark: SparkSession, landing: DataFrame, schema_fields: Data
     declared = [name for _, name, _, _ in schemas.declared_fields(schema_fields, "raw_inventory")]
     if declared != schemas.RAW_COLUMNS:
         raise sinks.RequiredFieldError(f"declared raw schema differs from the load layout: {declared}")
-    # Tokenising is the expensive step and its records feed the checks, the
-    # appended rows and the events, so they are kept (spilling to disk) for
-    # the duration of the load; a lost executor recomputes its share.
-    records = files.parse_objects(landing, "csv").persist(StorageLevel.MEMORY_AND_DISK)
-    checks = files.load_checks(landing, schema_fields, records).persist(StorageLevel.MEMORY_AND_DISK)
+    # Records are read once to judge an object and once more to load it. Keeping them in between would take as much
+    # room as everything that landed; of the checks there is one row per object.
+    checks = files.load_checks(landing, schema_fields).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = files.bind_raw(files.accepted_records(landing, schema_fields, checks, records), schema_fields)
-        rows.write.mode("append").parquet(raw_path)
-        sinks.append(load_events_per_object(checks, landing, records), events_path, ["status"])
+        accepted = landing.join(checks.filter("accepted").select("generation"), "generation", "left_semi").select(*landing.columns)
+        records = files.parse_objects(accepted, "csv").filter(F.col("record_no") > 1)
+        files.bind_raw(records, schema_fields).write.mode("append").parquet(raw_path)
+        sinks.append(load_events_per_object(checks, landing), events_path, ["status"])
     finally:
         checks.unpersist()
-        records.unpersist()
     return LoadReport(raw_path, events_path)
 
 

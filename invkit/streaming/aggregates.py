@@ -3,7 +3,8 @@
 Both run in update mode: each micro-batch emits the keys it changed, written
 to its own batch folder; the current result is the latest version of each
 key. Hourly windows close once the watermark passes their end plus the
-allowed lateness, which bounds the state kept.
+allowed lateness, which bounds the state kept. Events are counted per object,
+so no hour is one large value; objects are summed up when the counts are read.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from invkit.streaming.common import batch_dir, latest_per_key, read_batches, run
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("event_type", T.StringType()),
-    T.StructField("events", T.LongType()), T.StructField("objects", T.LongType()),
-    T.StructField("bytes", T.LongType()),
+    T.StructField("bucket", T.StringType()), T.StructField("name", T.StringType()),
+    T.StructField("events", T.LongType()), T.StructField("bytes", T.LongType()),
 ])
 
 KPI_SCHEMA = T.StructType([
@@ -29,14 +30,18 @@ KPI_SCHEMA = T.StructType([
 ])
 
 
-def hourly_event_counts(events: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Per one-hour UTC window and event type: distinct events, distinct objects, bytes."""
+def hourly_object_events(events: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Per one-hour UTC window, event type and object: distinct events and bytes."""
     deduped = events.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    return deduped.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set(F.struct("bucket", "name"))).cast("long").alias("objects"),
-        F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("bytes"),
-    ).select(F.col("w.start").alias("window_start"), "event_type", "events", "objects", "bytes")
+    return deduped.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type", "bucket", "name").agg(
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("bytes"),
+    ).select(F.col("w.start").alias("window_start"), "event_type", "bucket", "name", "events", "bytes")
+
+
+def hourly_event_counts(per_object: DataFrame) -> DataFrame:
+    """Per one-hour UTC window and event type: distinct events, distinct objects, bytes."""
+    return per_object.groupBy("window_start", "event_type").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("objects"), F.sum("bytes").alias("bytes"))
 
 
 def _start_update(df: DataFrame, root: str, available_now: bool):
@@ -51,8 +56,9 @@ def _start_update(df: DataFrame, root: str, available_now: bool):
 
 def run_events_per_hour(spark: SparkSession, source_dir: str, root: str, lateness: str = "3 days") -> DataFrame:
     events = stream_table(spark, source_dir, "bucket_events")
-    run_to_end(_start_update(hourly_event_counts(events, lateness), root, True))
-    return latest_per_key(read_batches(spark, f"{root}/updates", HOURLY_SCHEMA), ["window_start", "event_type"])
+    run_to_end(_start_update(hourly_object_events(events, lateness), root, True))
+    updates = read_batches(spark, f"{root}/updates", HOURLY_SCHEMA)
+    return hourly_event_counts(latest_per_key(updates, ["window_start", "event_type", "bucket", "name"]))
 
 
 def running_kpi(raw: DataFrame) -> DataFrame:

@@ -22,6 +22,25 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(root)
 
 
+def read_parts(spark: SparkSession, root: str, column: str, values: list, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`write_parts` stored under some values of ``column``, with their ``batch``.
+
+    Only the folders of these values are listed and read, however many there are.
+    """
+    there = sorted({f"{column}={v}" for v in values} & set(child_names(spark, root)))
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    if not there:
+        return spark.createDataFrame([], full)
+    found = spark.read.schema(full).option("basePath", root).parquet(*[f"{root}/{name}" for name in there])
+    return found.select(*full.fieldNames())
+
+
+def write_parts(df: DataFrame, root: str, column: str, batch_id: int) -> None:
+    """Store a micro-batch's rows by ``column``; when it is run again, it replaces its own."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column, "batch").parquet(root))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch") -> DataFrame:
     """The most recent version of each key among update-mode outputs."""
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in df.columns if c not in keys]), F.col(order)).alias("r"))

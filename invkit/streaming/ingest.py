@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from invkit import schemas
 from invkit.operators import files, notifications
-from invkit.sources.tables import stream_table, table_exists
-from invkit.streaming.common import batch_dir, first_per, read_batches, run_to_end
+from invkit.sources.tables import stream_table
+from invkit.streaming.common import batch_dir, first_per, read_batches, read_parts, run_to_end, write_parts
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("delivery_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -68,8 +68,22 @@ def versions_of(landing: DataFrame, named: DataFrame) -> DataFrame:
     return landing.join(named, ["bucket", "name"], "left_semi").select(*landing.columns)
 
 
-SEEN_SCHEMA = T.StructType([T.StructField("message_id", T.StringType()),
-                            T.StructField("received_at", T.TimestampType())])
+SEEN_SCHEMA = T.StructType([T.StructField("message_id", T.StringType())])
+
+#: Parts, by hash, in which the ids of processed messages are stored.
+MESSAGE_PARTS = 1024
+
+
+def seen_before(messages: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Ids of messages that other micro-batches processed, from the parts that those in ``messages`` fall in."""
+    parts = [r[0] for r in messages.filter(F.col("message_id").isNotNull()).select("part").distinct().collect()]
+    return read_parts(messages.sparkSession, root, "part", parts, SEEN_SCHEMA).filter(F.col("batch") != batch_id).select("message_id")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df``, written to ``path`` and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: DataFrame,
@@ -80,26 +94,24 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing
         if dedup:
             d = notifications.deliveries(batch).select("delivery_id", "received_at", "message_id")
             d = first_per(d, "message_id", ["received_at", "delivery_id"])
-            if table_exists(spark, paths.seen_messages):
-                seen = read_batches(spark, paths.seen_messages, SEEN_SCHEMA)
-                # Ids recorded by this same batch id (a replay) do not count as seen.
-                seen = seen.filter(F.col("batch") != batch_id).select("message_id")
-                d = d.join(seen, "message_id", "left_anti")
-            (d.filter(F.col("message_id").isNotNull()).select("message_id", "received_at")
-             .sortWithinPartitions("received_at").write.mode("overwrite").parquet(
-                 batch_dir(paths.seen_messages, batch_id)))
+            d = d.withColumn("part", F.pmod(F.xxhash64("message_id"), F.lit(MESSAGE_PARTS))).persist()
+            d_new = d.join(seen_before(d, paths.seen_messages, batch_id), "message_id", "left_anti").persist()
+            write_parts(d_new.filter(F.col("message_id").isNotNull()).select("message_id", "part"), paths.seen_messages, "part", batch_id)
+            d = d_new
             batch = batch.join(d.select("delivery_id"), "delivery_id", "left_semi")
-        decoded = notifications.deliveries(batch).persist()
+        # Each step is stored before the next one reads it: the steps stay small plans, a lost executor costs none
+        # of them, and no object's bytes or records are kept in memory.
+        decoded = _stored(notifications.deliveries(batch), batch_dir(f"{paths.root}/deliveries", batch_id))
         named = decoded.filter(F.col("status") == "decoded").select("bucket", "name").distinct()
-        objects = versions_of(landing, named).persist()
-        records = files.parse_objects(objects, "csv").persist()
-        checks = files.load_checks(objects, schema_fields, records).persist()
-        outcomes = notifications.delivery_outcomes(batch, objects, schema_fields, gated=gated, checks=checks,
-                                                   decoded=decoded).persist()
-        outcomes.select(*OUTCOME_SCHEMA.fieldNames()).write.mode("overwrite").parquet(batch_dir(paths.outcomes, batch_id))
+        objects = versions_of(landing, named)
+        checks = _stored(files.load_checks(objects, schema_fields).select("generation", "accepted", "rows_loaded"),
+                         batch_dir(f"{paths.root}/checks", batch_id))
+        outcomes = notifications.delivery_outcomes(batch, objects, schema_fields, gated=gated, checks=checks, decoded=decoded)
+        outcomes = _stored(outcomes.select(*OUTCOME_SCHEMA.fieldNames()), batch_dir(paths.outcomes, batch_id))
         loaded = outcomes.filter(F.col("status") == "loaded").select("delivery_id", "generation")
-        recs = files.accepted_records(objects, schema_fields, checks, records).join(loaded, "generation")
-        files.bind_raw(recs, schema_fields).write.mode("overwrite").parquet(batch_dir(paths.raw, batch_id))
+        accepted = landing.join(loaded.select("generation").distinct(), "generation", "left_semi").select(*landing.columns)
+        records = files.parse_objects(accepted, "csv").filter(F.col("record_no") > 1).join(loaded, "generation")
+        files.bind_raw(records, schema_fields).write.mode("overwrite").parquet(batch_dir(paths.raw, batch_id))
         (notifications.load_events(outcomes).write.mode("overwrite").partitionBy("status")
          .parquet(batch_dir(paths.load_events, batch_id)))
         if gated:
@@ -108,8 +120,6 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing
                 F.when(F.col("reason") == "passed", F.lit("success")).otherwise(F.lit("error")).alias("status"),
                 "reason")
             ev.write.mode("overwrite").partitionBy("status").parquet(batch_dir(paths.validation_events, batch_id))
-        for cached in (outcomes, checks, records, objects, decoded):
-            cached.unpersist()
     finally:
         batch.unpersist()
 
@@ -120,7 +130,7 @@ def start_ingest(spark: SparkSession, source_dir: str, landing: DataFrame, schem
     """Start the loader stream over the ``push_envelopes`` table in ``source_dir``.
 
     With ``dedup`` a message id is never loaded again, however late it returns.
-    Only the ids of earlier messages are read to tell.
+    Only stored ids of the same hash are read to tell.
     """
     stream = stream_table(spark, source_dir, "push_envelopes", max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(

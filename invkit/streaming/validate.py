@@ -1,9 +1,10 @@
 """Continuous validation: one verdict per object-finalize event.
 
-A redelivered event is one whose event_id has a stored verdict, or that is
+A redelivered event is one whose event_id was judged before, or that is
 repeated within its micro-batch. So events get their verdict however late they
-arrive, and the stream keeps no state. Each micro-batch validates only the
-object versions its events name.
+arrive, and the stream keeps no state. Ids of judged events are stored by the
+day of the event, which a repeated one shares, so a micro-batch reads only the
+days of its own events. It validates only the object versions they name.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from invkit.operators import files
+from invkit.session import utc_date
 from invkit.sources.tables import stream_table
-from invkit.streaming.common import batch_dir, read_batches, run_to_end
+from invkit.streaming.common import batch_dir, read_batches, read_parts, run_to_end, write_parts
 
 VERDICT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("bucket", T.StringType()),
@@ -22,6 +24,14 @@ VERDICT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
 ])
 
+JUDGED_SCHEMA = T.StructType([T.StructField("event_id", T.LongType())])
+
+
+def judged_before(events: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Ids of events judged in other micro-batches, as far as ``events`` could repeat them."""
+    days = [r[0] for r in events.select(utc_date(F.col("event_time")).cast("string")).distinct().collect()]
+    return read_parts(events.sparkSession, f"{root}/judged", "day", days, JUDGED_SCHEMA).filter(F.col("batch") != batch_id).select("event_id")
+
 
 def verdicts_for_events(finalizes: DataFrame, landing: DataFrame) -> DataFrame:
     """Verdicts of the object versions named by finalize events (same bucket and generation)."""
@@ -41,13 +51,12 @@ def start_validate(spark: SparkSession, source_dir: str, landing: DataFrame, roo
     finals = events.filter(F.col("event_type") == "OBJECT_FINALIZE")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Verdicts that this same batch stored before a replay do not count as earlier ones.
-        judged = read_batches(spark, f"{root}/verdicts", VERDICT_SCHEMA).filter(F.col("batch") != batch_id).select("event_id")
-        fresh = batch.dropDuplicates(["event_id"]).join(judged, "event_id", "left_anti")
-        out = verdicts_for_events(fresh.persist(), landing).persist()
+        fresh = batch.dropDuplicates(["event_id"]).join(judged_before(batch, root, batch_id), "event_id", "left_anti").persist()
+        out = verdicts_for_events(fresh, landing).persist()
         out.write.mode("overwrite").parquet(batch_dir(f"{root}/verdicts", batch_id))
         (out.withColumnRenamed("name", "file").write.mode("overwrite").partitionBy("status")
          .parquet(batch_dir(f"{root}/validation_events", batch_id)))
+        write_parts(fresh.select("event_id", utc_date(F.col("event_time")).alias("day")), f"{root}/judged", "day", batch_id)
         out.unpersist()
         fresh.unpersist()
 

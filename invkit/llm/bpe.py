@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 
 #: Chunks, and words within them, that a worker remembers.
 CACHED = 1 << 19
+#: Longest chunk worth remembering: longer ones, such as sentences without spaces or encoded data, rarely come again.
+REMEMBERED = 64
 #: Normalisers that do nothing to a chunk of Latin-1 characters but lower-case it.
 _LOWERING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 _LATIN = re.compile("[\x00-\xff]*")
@@ -25,13 +27,15 @@ _ODD_SPACES = re.compile("[\x1c-\x1f]")
 
 
 class Remembered(dict):
-    """The results of a function by its argument; forgets all of them when there are ``CACHED``."""
+    """The results of a function by its argument, if short; forgets all of them when there are ``CACHED``."""
 
     def __init__(self, function: Callable[[str], object]):
         super().__init__()
         self.function = function
 
     def __missing__(self, argument: str):
+        if len(argument) > REMEMBERED:
+            return self.function(argument)
         if len(self) >= CACHED:
             self.clear()
         result = self[argument] = self.function(argument)

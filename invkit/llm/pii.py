@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invkit.llm.shared import let, text_or_empty
+from invkit.llm.shared import brought_back, let, set_aside, text_or_empty
 
 #: Spans with at least this score are reported.
 REPORT_FROM = 0.5
@@ -21,6 +21,8 @@ REPORT_FROM = 0.5
 CONTEXT = 40
 #: Code points of a text that are masked at once.
 PIECE = 4096
+#: Matches of a pattern that are gathered at once. Arrays are copied as they grow, so a long one is made of short ones.
+BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -129,7 +131,6 @@ def _score(kind: Kind, pairs: Column, at: Column) -> Column:
 def _spans(kind: Kind, text: Column, found: Column) -> Column:
     """Reported spans of one kind; ``found`` are the matches of its pattern."""
     entry = "struct<kind: string, start: int, end: int, score: double>"
-    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), F.array().cast(f"array<{entry}>").alias("out"))
 
     def step(pairs: Column, acc: Column, pair: Column) -> Column:
         begin = acc["at"] + F.length(pair["gap"])
@@ -141,9 +142,16 @@ def _spans(kind: Kind, text: Column, found: Column) -> Column:
             .otherwise(acc["out"]))
         return F.struct((acc["n"] + 1).alias("n"), end.alias("at"), spans.alias("out"))
 
+    def block(pairs: Column, acc: Column, first: Column) -> Column:
+        start = F.struct(first.alias("n"), acc["at"].alias("at"), F.array().cast(f"array<{entry}>").alias("out"))
+        spans = F.aggregate(F.slice(pairs, first + 1, F.lit(BLOCK)), start, lambda a, pair: step(pairs, a, pair))
+        return let(spans, lambda s: F.struct(s["at"].alias("at"), F.array_append(acc["out"], s["out"]).alias("out")))
+
     pairs = F.arrays_zip(F.split(text, kind.pattern).alias("gap"), found.alias("match"))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{entry}>>").alias("out"))
     spans = let(pairs, lambda all_pairs: F.aggregate(
-        all_pairs, start, lambda acc, pair: step(all_pairs, acc, pair), lambda acc: acc["out"]))
+        F.sequence(F.lit(0), F.size(all_pairs) - 1, F.lit(BLOCK)), none, lambda acc, first: block(all_pairs, acc, first),
+        lambda acc: F.flatten(acc["out"])))
     return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(f"array<{entry}>"))
 
 
@@ -154,29 +162,41 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] =
     kind as listed, then by start; those of one kind never overlap. NULL and
     empty texts have none. Other columns and repeated rows pass through.
     """
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != "pii"]
-    body = F.col("_pii_text")
-    found = [F.regexp_extract_all(body, F.lit(k.pattern), F.lit(0)).alias(f"_pii_{k.name}") for k in kinds]
-    step = docs.select(*kept, text_or_empty(text).alias("_pii_text")).select(*kept, body, *found)
-    return step.select(*kept, F.concat(*[_spans(k, body, F.col(f"_pii_{k.name}")) for k in kinds]).alias("pii"))
+    aside, names = set_aside(docs)
+    body = F.col("body")
+    given = next(new for new, c in names.items() if c == text)
+    kept = [c for c, old in names.items() if old != "pii"]
+    found = [F.regexp_extract_all(body, F.lit(k.pattern), F.lit(0)).alias(f"found_{k.name}") for k in kinds]
+    step = aside.select(*kept, text_or_empty(given).alias("body")).select(*kept, body, *found)
+    spans = F.concat(*[_spans(k, body, F.col(f"found_{k.name}")) for k in kinds])
+    return brought_back(step.select(*kept, spans.alias("pii")), names)
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """``text`` with ``spans``, sorted by their start, replaced. It is cut in pieces, so the time grows with its length alone."""
-    def mask(piece: Column, number: Column) -> Column:
-        low = number * PIECE
-        high = low + PIECE
+    """``text`` with ``spans``, sorted by their start, replaced.
+
+    It is cut in pieces, and each takes the next spans in line, so the time
+    grows with the length of both alone.
+    """
+    def mask(done: Column, piece: Column) -> Column:
+        low = done["low"]
 
         def step(acc: Column, s: Column) -> Column:
             gap = F.substr(piece, acc["at"] - low + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
             mark = F.when(s["start"] >= acc["at"], F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise("")
             return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(acc["out"], gap, mark).alias("out"))
 
-        within = F.filter(spans, lambda s: (s["start"] < high) & (s["end"] > low))
-        return F.aggregate(within, F.struct(low.alias("at"), F.lit("").alias("out")), step,
-                           lambda acc: F.concat(acc["out"], F.substr(piece, acc["at"] - low + 1)))
+        # No more spans can start in a piece than it has characters.
+        within = F.filter(F.slice(spans, done["next"] + 1, F.lit(PIECE)), lambda s: s["start"] < low + PIECE)
+        start = F.struct(F.greatest(done["at"], low).alias("at"), F.lit("").alias("out"))
+        masked = let(within, lambda some: F.struct(F.size(some).alias("n"), F.aggregate(some, start, step).alias("acc")))
+        return let(masked, lambda m: F.struct(
+            (low + PIECE).alias("low"), (done["next"] + m["n"]).alias("next"), m["acc"]["at"].alias("at"),
+            F.array_append(done["out"], F.concat(m["acc"]["out"], F.substr(piece, m["acc"]["at"] - low + 1))).alias("out")))
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE}}}+"), F.lit(0)), mask), "")
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE}}}+"), F.lit(0))
+    start = F.struct(F.lit(0).alias("low"), F.lit(0).alias("next"), F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.aggregate(pieces, start, mask, lambda done: F.array_join(done["out"], ""))
 
 
 def redact(docs: DataFrame, text: str = "text", kinds: list[Kind] = KINDS) -> DataFrame:
@@ -186,8 +206,9 @@ def redact(docs: DataFrame, text: str = "text", kinds: list[Kind] = KINDS) -> Da
     become one, named after the kind that begins first. Texts without personal
     data, NULL included, stay as they are, and so do all other columns.
     """
-    found = find_personal_data(docs.withColumn("_pii_body", F.col(f"`{text}`")).withColumnRenamed("pii", "_pii_own"), "_pii_body", kinds)
-    body = F.col("_pii_body")
+    aside, names = set_aside(docs)
+    given = next(new for new, c in names.items() if c == text)
+    found = find_personal_data(aside, given, kinds)
     spans = F.array_sort(F.transform("pii", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    clean = F.when(F.size("pii") > 0, let(spans, lambda ordered: _masked(body, ordered))).otherwise(body)
-    return found.select(*[clean.alias(c) if c == text else F.col("_pii_own" if c == "pii" else f"`{c}`").alias(c) for c in docs.columns])
+    clean = F.when(F.size("pii") > 0, let(spans, lambda ordered: _masked(F.col(given), ordered))).otherwise(F.col(given))
+    return brought_back(found.select(*[clean.alias(c) if c == given else c for c in names]), names)

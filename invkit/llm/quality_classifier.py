@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invkit.llm.shared import text_or_empty, white_space_words
+from invkit.llm.shared import brought_back, set_aside, text_or_empty, white_space_words
 
 #: Labelled documents the model is fitted on at most (those with the smallest id hashes).
 MAX_TRAINING_ROWS = 20_000
@@ -132,7 +132,7 @@ def classify(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFram
     the same score each; other columns pass through.
     """
     model = fit(docs, labels.filter(~held_out(F.col("doc_id"))), text=text)
-    taken = [c for c in docs.columns if c not in ("held_out", "score", "predicted")]
-    return (model.score(docs.select(*[F.col(f"`{c}`") for c in taken]), text)
-            .withColumn("held_out", held_out(F.col("doc_id")))
-            .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int")))
+    aside, names = set_aside(docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("held_out", "score", "predicted")]), "doc_id", text)
+    scored = (model.score(aside, text).withColumn("held_out", held_out(F.col("doc_id")))
+              .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int")))
+    return brought_back(scored, names)

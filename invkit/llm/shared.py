@@ -64,12 +64,15 @@ def white_space_words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]"), "")
 
 
-def row_of_first(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``; rows whose key is NULL all stay.
+def set_aside(df: DataFrame, *needed: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with all columns but the ``needed`` ones renamed, so that no name made in between can clash with them.
 
-    Only rows of repeated keys are shuffled with their other columns.
+    Also the given names by the new ones, for :func:`brought_back`.
     """
-    repeated = df.groupBy(key).count().filter((F.col("count") > 1) & F.col(key).isNotNull()).select(key)
-    repeated = broadcast_if_small(repeated, "repeated_keys")
-    once = df.join(repeated, key, "left_anti")
-    return once.unionByName(df.join(repeated, key, "left_semi").dropDuplicates([key])).select(*df.columns)
+    names = {c if c in needed else f"aside_{i}": c for i, c in enumerate(df.columns)}
+    return df.toDF(*names), names
+
+
+def brought_back(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """``df`` with the columns that :func:`set_aside` renamed under their given names."""
+    return df.toDF(*[names.get(c, c) for c in df.columns])

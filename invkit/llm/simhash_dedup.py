@@ -177,8 +177,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     group's id, which is NULL if no row of the group has an id.
     """
     prints = materialize(with_fingerprints(docs, shingle_words, text), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
+    # A fingerprint is its own number in the graph; ids only name the groups found.
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fingerprint"))
     nodes = materialize(nodes, "distinct_fingerprints")
-    groups = smallest_reachable(near_links(nodes.filter(F.col("node").isNotNull()), max_bits))
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    groups = smallest_reachable(near_links(nodes.select("node", "fingerprint"), max_bits))
+    grouped = nodes.join(groups, "node", "left").select("fingerprint", "first", F.coalesce("component", "node").alias("group"))
+    names = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = grouped.select("fingerprint", "group").join(names, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

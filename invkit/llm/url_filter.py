@@ -15,6 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invkit.llm.shared import brought_back, set_aside
+
 #: Characters of tokens; URLs are lower-cased before they are cut into tokens.
 _TOKEN = re.compile("[a-z0-9]+")
 
@@ -89,8 +91,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     Repeated rows are judged each.
     """
     made = ["host", "path", "rule", "verdict", "pattern"]
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in made]
-    located = pages.select(*kept, host(F.col(f"`{url}`")).alias("host"), path(F.col(f"`{url}`")).alias("path"))
+    aside, names = set_aside(pages)
+    given = F.col(next(new for new, c in names.items() if c == url))
+    kept = [c for c, old in names.items() if old not in made]
+    located = aside.select(*kept, host(given).alias("host"), path(given).alias("path"))
     address = F.concat("host", "path").alias("_address")
     tokens = located.select(address).distinct().select("_address", F.explode(_tokens(F.col("_address"))).alias("token"))
     fitting = (tokens.join(_index(pages.sparkSession, tokens, rules), "token")
@@ -99,6 +103,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
                    "site", F.length("rule").alias("length"), (F.col("verdict") == "block").alias("blocks"), "rule", "verdict"))
                    .alias("_best")))
     best = F.col("_best")
-    return located.withColumn("_address", address).join(fitting, "_address", "left").select(
+    return brought_back(located.withColumn("_address", address).join(fitting, "_address", "left").select(
         *kept, "host", "path", F.when(best["site"], best["rule"]).alias("rule"),
-        F.coalesce(best["verdict"], F.lit("allow")).alias("verdict"), F.when(~best["site"], best["rule"]).alias("pattern"))
+        F.coalesce(best["verdict"], F.lit("allow")).alias("verdict"), F.when(~best["site"], best["rule"]).alias("pattern")), names)

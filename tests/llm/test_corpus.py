@@ -6,14 +6,16 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from invkit.llm import (bpe, components, decontamination, license_scan, packing, pii, quality_classifier, quality_rules,
-                        shared, simhash_dedup, token_counts, url_filter, warc_archive)
+                        simhash_dedup, token_counts, url_filter, warc_archive)
 from invkit.llm.jobs import tokenizer_definition
 from invkit.sources.tables import read_table
 
@@ -236,6 +238,54 @@ def test_every_licence_template_is_found(spark):
     assert all(i >= 100 for i, _ in found)
 
 
-def test_one_row_per_repeated_key(spark):
-    kept = shared.row_of_first(docs_of(spark, ODD + [(None, "no id")]), "doc_id").collect()
-    assert sorted(str(r.doc_id) for r in kept) == ["1", "2", "3", "4", "5", "6", "None", "None"]
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    prints = {"a": 0, "b": 0b11, "c": 0b11111, "d": 0b111 << 40}
+    monkeypatch.setattr(simhash_dedup, "with_fingerprints", lambda docs, *_: docs.replace(
+        {k: str(v) for k, v in prints.items()}, subset="text").selectExpr("doc_id", "cast(text as bigint) as fingerprint"))
+    for kind, ids in (("long", (5, None, 7, None)), ("string", ("e5", None, "e7", None))):
+        docs = spark.createDataFrame(list(zip(ids, prints)), f"doc_id {kind}, text string")
+        got = {r.fingerprint: r.component_id for r in simhash_dedup.near_duplicates(docs).collect()}
+        # "b" has no id and is 2 bits from "a" and 3 from "c"; "d" is 3 bits from "a".
+        assert got == dict.fromkeys(prints.values(), ids[0])
+
+
+def test_fingerprints_in_plain_python():
+    for text in ["", "one", "One two", "a b c", "a b c d " * 40, prose(3, 500), "é 中文 x \v y"]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash_dedup.fingerprint(text) % (1 << 64) == want
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["_address", "_best", "_n", "_w", "_pii_text", "_text", "aside_1", "body", "found_email", "a.b", "score"]
+    rows = spark.createDataFrame([(1, "http://a.net/", "mail a@b.c", *names)], "id int, url string, text string, " + ", ".join(f"`{n}` string" for n in names))
+    rows = rows.withColumn("doc_id", rows["id"])
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    for found in (url_filter.judge_urls(rows, [url_filter.Rule("net/", "block")]), pii.find_personal_data(rows), pii.redact(rows),
+                  quality_classifier.classify(rows, none)):
+        row = found.first().asDict()
+        assert all(row[n] == n for n in names if n != "score" or "predicted" not in row)
+
+
+def test_time_for_personal_data_grows_with_the_text(spark):
+    # Made-up addresses, far more of them than any real document has.
+    def text(n):
+        return " ".join(f"u{i}@mail.example.com 10.{i % 256}.{i // 256 % 256}.7 host" for i in range(n))
+
+    took = {}
+    for n in (1000, 25_000, 50_000):
+        docs, start = docs_of(spark, [(1, text(n))]), time.monotonic()
+        clean = pii.redact(docs).first().text
+        took[n] = time.monotonic() - start
+        assert clean == " ".join(["<EMAIL> <IP> host"] * n)
+    assert took[50_000] < 3.5 * took[25_000] + 2
+    found = pii.find_personal_data(docs_of(spark, [(1, text(3000))])).first().pii
+    want = [(k, m.start(), m.end()) for k, p in (("email", r"u\d+@mail\.example\.com"), ("ip", r"10\.\d+\.\d+\.7")) for m in re.finditer(p, text(3000))]
+    assert [(s.kind, s.start, s.end) for s in found] == want
+
+
+def test_long_chunks_are_not_remembered():
+    counted = bpe.Remembered(len)
+    assert counted["x" * 65] == 65 and not counted and counted["x" * 64] == 64 and len(counted) == 1

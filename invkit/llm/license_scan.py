@@ -10,7 +10,10 @@ equal windows. A template of at least one and a half windows that stands in
 a text word for word covers a window of it in full. Shorter templates are looked
 up shingle by shingle, which misses nothing. Whatever is retrieved counts only
 if the text holds at least ``CONTAINED`` of the template's shingles in that
-place. All of it is done by built-in column functions.
+place. Notices of related licences share most of their words, so where several
+templates overlap, only the one that fits best counts. Machine-readable tags,
+too short for shingles, are read as they are. All of it is done by built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -34,6 +37,15 @@ CONTAINED = 0.8
 #: Templates whose index is broadcast at once; each has a few rows per word.
 TEMPLATES_AT_ONCE = 500
 
+#: What the notices of the GNU licences have in common.
+_GNU = ("it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your "
+        "option) any later version")
+#: The conditions that both BSD licences set.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+
 #: Public licence notices by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -43,24 +55,31 @@ TEMPLATES = [
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    ("Apache-2.0", "Licensed under Apache License 2.0"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                            "promote products derived from this software without specific prior written permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-                "version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation; either "
-                "version 2 of the License, or (at your option) any later version"),
-    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either "
-                 "version 3 of the License, or (at your option) any later version"),
+    ("GPL-3.0", _GNU.format("General Public License", 3)),
+    ("GPL-2.0", _GNU.format("General Public License", 2)),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", 3)),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", 3)),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    *[(f"CC-{short}-4.0", text) for short, long in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ) for text in (f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {long} 4.0 International License")],
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
+#: Tags that name a licence for programs to read.
+_TAG = r"SPDX-License-Identifier:[\x20\t]*\(?([A-Za-z0-9.+-]+)"
+
 
 def _with_shingles(df: DataFrame, keep: list[str], text: Column) -> DataFrame:
     """``keep`` and ``shingles``, the hashes of all runs of ``SHINGLE`` words; none for shorter texts."""
@@ -94,15 +113,49 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """``doc_id``, ``license``, ``first_word`` and ``contained`` of every licence found in a whole text.
 
     A row per document and licence: ``contained`` is the largest part of a
-    template found, ``first_word`` about where its first occurrence starts.
+    template found (1 for a tag), ``first_word`` about where its first
+    occurrence starts. A licence is only found where no other fits better;
+    notices of related licences with fewer than ``WINDOW`` words between them
+    can count as one.
     Documents without a licence have no row; neither have NULL, empty and very
     short texts. Rows with one ``doc_id`` count as one document. Templates
     need at least ``SHINGLE`` words. The index of ``TEMPLATES_AT_ONCE`` templates
     is sent to all executors; more templates are scanned for in turns.
     """
     turns = [_find(docs, templates[i:i + TEMPLATES_AT_ONCE], text) for i in range(0, len(templates), TEMPLATES_AT_ONCE)]
-    return (reduce(DataFrame.union, turns).groupBy("doc_id", "license")
-            .agg(F.min("first_word").alias("first_word"), F.max("contained").alias("contained")))
+    best = _best_of_each_place(reduce(DataFrame.union, turns))
+    return best.union(_tagged(docs, text)).groupBy("doc_id", "license").agg(
+        F.min("first_word").alias("first_word"), F.max("contained").alias("contained"))
+
+
+def _best_of_each_place(found: DataFrame) -> DataFrame:
+    """Occurrences whose place no better one takes up: one that is contained more, or as much and longer.
+
+    Places are known to within half a window, so two share one if more than half of the shorter template overlaps.
+    """
+    fit = F.struct("contained", "n", "license", "first_word")
+    places = found.groupBy("doc_id", "license", "place").agg(F.max(fit).alias("fit"))
+    entry = F.struct("place", "fit")
+    # A document has a place for every notice in it, so these lists stay short.
+    all_places = places.groupBy("doc_id").agg(F.collect_list(entry).alias("all"))
+
+    def better(one: Column, other: Column) -> Column:
+        shared = F.least(one["place"] + one["fit"]["n"], other["place"] + other["fit"]["n"]) - F.greatest(one["place"], other["place"])
+        fits = [F.struct(x["fit"]["contained"], x["fit"]["n"], x["fit"]["license"]) for x in (one, other)]
+        return (2 * shared > F.least(one["fit"]["n"], other["fit"]["n"])) & (fits[1] > fits[0])
+
+    best = F.filter("all", lambda one: ~F.exists("all", lambda other: better(one, other)))
+    return all_places.select("doc_id", F.explode(best).alias("one")).select(
+        "doc_id", "one.fit.license", "one.fit.first_word", "one.fit.contained")
+
+
+def _tagged(docs: DataFrame, text: str) -> DataFrame:
+    """The licences that tags name."""
+    tags = docs.select("doc_id", text_or_empty(text).alias("text")).filter(F.contains("text", F.lit("SPDX-License-Identifier:")))
+    tags = tags.select("doc_id", F.split("text", _TAG).alias("parts"), F.posexplode(F.regexp_extract_all("text", F.lit(_TAG), F.lit(1))).alias("at", "license"))
+    before = F.array_join(F.slice("parts", 1, F.col("at") + 1), " ")
+    return tags.select("doc_id", "license", F.size(F.array_remove(F.split(before, r"[^\p{L}\p{N}]+"), "")).alias("first_word"),
+                       F.lit(1.0).alias("contained"))
 
 
 def _find(docs: DataFrame, templates: list[tuple[str, str]], text: str) -> DataFrame:
@@ -126,5 +179,6 @@ def _find(docs: DataFrame, templates: list[tuple[str, str]], text: str) -> DataF
     wanted = known.select("template", "license", F.array_distinct("shingles").alias("wanted"))
     contained = F.size(F.array_intersect("wanted", "found")) / F.size("wanted")
     first = F.col("start") + F.greatest(F.array_position("found", F.element_at(F.array_intersect("found", "wanted"), 1)), F.lit(1)) - 1
-    return (retrieved.join(F.broadcast(wanted), "template").select("doc_id", "license", first.alias("first_word"), contained.alias("contained"))
+    return (retrieved.join(F.broadcast(wanted), "template").select("doc_id", "license", first.alias("first_word"), contained.alias("contained"), F.size("wanted").alias("n"),
+                                                                       (F.col("start") + STEP).alias("place"))
             .filter(F.col("contained") >= CONTAINED))

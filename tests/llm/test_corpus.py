@@ -231,11 +231,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert records == len(pages)
 
 
-def test_every_licence_template_is_found(spark):
-    docs = [(i, f"{prose(i, i * 5)} {t} {prose(i + 50, 30)}") for i, (_, t) in enumerate(license_scan.TEMPLATES)]
-    found = {(r.doc_id, r.license) for r in license_scan.find_licenses(docs_of(spark, ODD[:4] + [(i + 100, t) for i, t in docs])).collect()}
-    assert {(i + 100, name) for i, (name, _) in enumerate(license_scan.TEMPLATES)} <= found
-    assert all(i >= 100 for i, _ in found)
+def test_each_notice_names_its_own_licence(spark):
+    notices = license_scan.TEMPLATES + [
+        ("MIT", "SPDX-License-Identifier: MIT"), ("GPL-2.0-only", "// SPDX-License-Identifier: (GPL-2.0-only"),
+        ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+        ("Apache-2.0", "It is licensed under the Apache License 2.0, as all else here.")]
+    docs = [(i + 100, f"{prose(i, i * 5)} {t} {prose(i + 50, 30)}") for i, (_, t) in enumerate(notices)]
+    docs += [(99, f"{notices[0][1]} {prose(1, 20)} {notices[3][1]}"), (98, f"{notices[10][1]} {prose(2, 20)} {notices[14][1]}")]
+    found = {(r.doc_id, r.license) for r in license_scan.find_licenses(docs_of(spark, ODD[:4] + docs)).collect()}
+    assert found == {(i + 100, name) for i, (name, _) in enumerate(notices)} | {(99, "MIT"), (99, "Apache-2.0"), (98, "GPL-3.0"), (98, "AGPL-3.0")}
 
 
 def test_rows_without_an_id_link_others(spark, monkeypatch):

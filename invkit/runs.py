@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invkit import schemas
-from invkit.operators import anomalies, changes, cleaning, files, kpi, notifications, pieces, profiling
+from invkit.operators import anomalies, changes, cleaning, dependencies, files, kpi, notifications, pieces, profiling
 from invkit.plans import catalog, counts, history, layers, loading, sinks
 from invkit.functions.jsontext import with_tag_flags
 from invkit.session import ensure_conf, fresh_dir, run_ts_of
@@ -427,6 +427,19 @@ def approx_heavy_groups(spark: SparkSession, d: str) -> DataFrame:
     return profiling.approx_heavy_groups(_raw(spark, d))
 
 
+def column_dependencies(spark: SparkSession, d: str) -> DataFrame:
+    """Columns of the cleaned raw layer that determine others; the rows that break such a rule are written beside."""
+    root, columns = fresh_dir(spark, "column_dependencies"), schemas.RAW_COLUMNS
+    merged = dependencies.merged_rows(cleaning.trusted_rows(_raw(spark, d), run_ts_of(spark)), columns)
+    merged.write.parquet(f"{root}/merged_rows")
+    merged = spark.read.schema(merged.schema).parquet(f"{root}/merged_rows")
+    found = dependencies.column_dependencies(merged, columns)
+    if found:
+        dependencies.breaking_rows(merged, columns, list(found)).write.parquet(f"{root}/breaking_rows")
+    rows = [([columns[a] for a in r.determinant], columns[r.dependent], *counts) for r, counts in found.items()]
+    return spark.createDataFrame(rows, "determinant array<string>, dependent string, shared_rows long, violations long")
+
+
 def name_typos(spark: SparkSession, d: str) -> DataFrame:
     """Resources of one group whose names differ by a single typing error."""
     return anomalies.name_typos(cleaning.trusted_rows(_raw(spark, d), run_ts_of(spark)))

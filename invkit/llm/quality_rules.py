@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,18 +37,14 @@ FUNCTION_WORDS = (
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _repeated_positions(words: Column, keys: Column, width: Column) -> Column:
-    """Positions of three-word windows that occur more than once.
+def _window_hash(words: Column, at: Column) -> Column:
+    """Hash of the three words from position ``at`` on."""
+    return F.xxhash64(F.get(words, at), F.get(words, at + 1), F.get(words, at + 2))
 
-    ``keys`` are sorted and hold a window's hash above its position in the
-    lowest ``width`` bits, so equal windows are neighbours.
-    """
-    def window(x: Column) -> Column:
-        return F.call_function("shiftright", x, width)
 
-    same = F.filter(keys, lambda x, i: (window(x) == window(F.get(keys, i - 1))) | (window(x) == window(F.get(keys, i + 1))))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), width) - 1
-    return F.transform(same, lambda x: x.bitwiseAND(mask))
+def _with_equals(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their key with a neighbour."""
+    return F.filter(ordered, lambda x, i: (key(x) == key(F.get(ordered, i - 1))) | (key(x) == key(F.get(ordered, i + 1))))
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -57,8 +54,12 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     ``#*$%&|<>``. ``n_dup_lines``: lines with a word that equal an earlier one.
     ``n_repeat_words``: words in three-word windows found at least twice. NULL
     and empty texts have zeros.
+
+    To find repeated windows, numbers are sorted that hold a window's position
+    in their lowest bits and as much of its hash as fits above. The few windows
+    that agree there are sorted again by their whole hash.
     """
-    made = [*STATISTICS, "n_odd", "n_marks", "n_capitals", "n_lines", "n_function_words"]
+    made = [*STATISTICS, "n_odd", "n_marks", "n_capitals", "n_lines", "n_function_words", "n_foreign"]
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in made]
     t, words, keys, width = F.col("_text"), F.col("_words"), F.col("_keys"), F.col("_width")
 
@@ -75,13 +76,18 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         left(r"[\p{L}\p{N}\s.,;:'\"()?-]+").alias("n_odd"), left("[^!]+").alias("n_marks"),
         left("[^A-ZÀ-Þ]+").alias("n_capitals"), F.size("_lines").cast("long").alias("n_lines"),
         F.size(F.filter(words, lambda w: w.isin(FUNCTION_WORDS))).cast("long").alias("n_function_words"),
+        left(r"[\P{L}A-Za-zÀ-ÖØ-öø-ÿŒœ]+").alias("n_foreign"),
         F.ceil(F.log2(F.size(words) + 2)).cast("int").alias("_width"))
     numbers = [F.col(c) for c in made if c != "n_repeat_words"]
-    windows = F.transform(words, lambda w, i: F.call_function(
-        "shiftleft", F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), width).bitwiseOR(i.cast("bigint")))
+    windows = F.transform(words, lambda w, i: F.call_function("shiftleft", _window_hash(words, i), width).bitwiseOR(i.cast("bigint")))
     step = step.select(*kept, *numbers, words, width, F.sort_array(
         F.slice(windows, 1, F.greatest(F.size(words) - 2, F.lit(0)))).alias("_keys"))
-    step = step.select(*kept, *numbers, _repeated_positions(words, keys, width).alias("_at"))
+    place = F.call_function("shiftleft", F.lit(1).cast("bigint"), width) - 1
+    alike = F.transform(_with_equals(keys, lambda x: F.call_function("shiftright", x, width)), lambda x: x.bitwiseAND(place).cast("int"))
+    step = step.select(*kept, *numbers, words, alike.alias("_alike"))
+    step = step.select(*kept, *numbers, F.sort_array(
+        F.transform("_alike", lambda p: F.struct(_window_hash(words, p).alias("hash"), p.alias("at")))).alias("_found"))
+    step = step.select(*kept, *numbers, _with_equals(F.col("_found"), lambda x: x["hash"])["at"].alias("_at"))
     covered = F.array_distinct(F.flatten(F.transform("_at", lambda p: F.array(p, p + 1, p + 2))))
     return step.select(*kept, *numbers, F.size(covered).cast("long").alias("n_repeat_words"))
 
@@ -94,9 +100,13 @@ def rules() -> dict[str, Column]:
     """The rules' votes by name: 1 (good), -1 (bad) or 0 (abstains).
 
     A symptom speaks against a text where it shows and is silent where it
-    doesn't. Function words, which all running text has, speak both ways.
+    doesn't. Function words, which all running text has, speak both ways. Their
+    absence says nothing about a text in another language, which shows by
+    letters that the known ones don't have; nor does the length of its words,
+    as some scripts put no blanks between them.
     """
     running = _share("n_function_words", "n_words")
+    known = _share("n_foreign", "word_chars") <= 0.02
     symptoms = {
         "symbols": _share("n_symbols", "word_chars") > 0.02,
         "odd_characters": _share("n_odd", "word_chars") > 0.05,
@@ -104,9 +114,9 @@ def rules() -> dict[str, Column]:
         "capitals": _share("n_capitals", "word_chars") > 0.25,
         "repeated_windows": _share("n_repeat_words", "n_words") > 0.35,
         "repeated_lines": _share("n_dup_lines", "n_lines") > 0.3,
-        "word_length": ~_share("word_chars", "n_words").between(2.5, 12),
+        "word_length": known & ~_share("word_chars", "n_words").between(2.5, 12),
     }
-    return {"function_words": F.when(running >= 0.1, 1).when(running >= 0.05, 0).otherwise(-1),
+    return {"function_words": F.when(running >= 0.1, 1).when((running >= 0.05) | ~known, 0).otherwise(-1),
             **{name: F.when(seen, -1).otherwise(0) for name, seen in symptoms.items()}}
 
 

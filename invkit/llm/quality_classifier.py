@@ -19,15 +19,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invkit.llm.shared import brought_back, set_aside, text_or_empty, white_space_words
+from invkit.llm.shared import broadcast_if_small, brought_back, materialize, set_aside, text_or_empty, white_space_words
 
-#: Labelled documents the model is fitted on at most (those with the smallest id hashes).
+#: Labelled documents that the weights are fitted on, about: those with the smallest id hashes.
 MAX_TRAINING_ROWS = 20_000
 #: Preference pairs drawn from them.
 PAIRS = 200_000
 #: Score at which a document counts as good.
 GOOD_FROM = 0.3
 
+#: Two characters of a script without blanks between words, about a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{2}"
+
 FEATURES = ["symbols", "bars", "shouting", "capitals", "digits", "variety", "word_length", "length", "line_length"]
 _MADE = [f"_quality_{name}" for name in FEATURES]
 
@@ -42,7 +45,7 @@ def with_features(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = [F.col(f"`{c}`") for c in docs.columns]
     t = F.col("_quality_text")
     step = docs.select(*kept, text_or_empty(text).alias("_quality_text"))
-    step = step.select(*kept, t, white_space_words(t).alias("_quality_words"))
+    step = step.select(*kept, t, white_space_words(F.regexp_replace(t, UNSPACED, "$0 ")).alias("_quality_words"))
     words = F.col("_quality_words")
     step = step.select(
         *kept, F.greatest(F.length(t), F.lit(1)).alias("_n"), F.size(words).alias("_w"),
@@ -66,11 +69,14 @@ class QualityModel:
     weights: tuple[float, ...]
     cut: float
 
+    def strength(self) -> Column:
+        """The weighed sum of a row's features."""
+        return sum((F.col(name) * F.lit(w) for name, w in zip(_MADE, self.weights)), F.lit(0.0))
+
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``: 0 to 1, ``GOOD_FROM`` at the cut, higher for better texts."""
-        strength = sum((F.col(name) * F.lit(w) for name, w in zip(_MADE, self.weights)), F.lit(0.0))
         offset = float(np.log(GOOD_FROM / (1 - GOOD_FROM)))
-        scored = 1 / (1 + F.exp(-(strength - F.lit(self.cut) + F.lit(offset))))
+        scored = 1 / (1 + F.exp(-(self.strength() - F.lit(self.cut) + F.lit(offset))))
         return with_features(docs, text).withColumn("score", scored).drop(*_MADE)
 
 
@@ -78,11 +84,9 @@ class QualityModel:
 UNINFORMED = QualityModel((0.0,) * len(FEATURES), 0.0)
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge: float = 1e-3) -> QualityModel:
-    """Fit the weights by Newton steps on the logistic loss over pairs of one good and one bad row."""
+def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge: float = 1e-3) -> tuple[float, ...]:
+    """Fit the weights by Newton steps on the logistic loss over pairs of one good and one bad row, of which there must be some."""
     better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return UNINFORMED
     spread = features.std(axis=0)
     scale = np.where(spread > 1e-9, spread, 1.0)
     scaled = features / scale
@@ -97,26 +101,35 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS,
         w += step
         if np.abs(step).max() < 1e-6:
             break
-    strength = scaled @ w
-    cut = float(np.quantile(strength, len(worse) / len(strength), method="midpoint"))
-    return QualityModel(tuple(float(x) for x in w / scale), cut)
+    return tuple(float(x) for x in w / scale)
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, text: str = "text") -> QualityModel:
     """Learn from documents labelled ``quality`` 1 or 0 in ``labels`` (``doc_id``, ``quality``).
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their
-    id, so the features gathered have a fixed bound. Rows without an id or a
-    label teach nothing. With labels of one kind only, all documents score alike.
+    The weights are fitted on about ``max_rows`` labelled documents, chosen by
+    a hash of their id, so what the driver gathers has a fixed bound. The cut is
+    the quantile over all labelled documents. Rows without an id or a label
+    teach nothing; of several labels the highest counts. With labels of one
+    kind only, all documents score alike.
     """
-    chosen = (labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    known = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = with_features(known).select(*_MADE, "quality").limit(2 * max_rows).toArrow()
-    if not rows.num_rows:
+    known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    features = with_features(docs.select("doc_id", F.col(f"`{text}`").alias("text"))).drop("text")
+    rows = materialize(features.join(broadcast_if_small(known, "labels"), "doc_id"), "labelled_features")
+    n, bad = rows.agg(F.count(F.lit(1)), F.count_if(~F.col("good"))).first()
+    if bad in (0, n):
+        return UNINFORMED
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(max_rows / n, 1) * (1 << 30))
+    sample = rows.filter(part).select(*_MADE, "good").limit(2 * max_rows).toArrow()
+    table = np.column_stack([sample.column(name).to_numpy() for name in [*_MADE, "good"]]).astype(float)
+    table = table[np.lexsort(table.T)]  # the same pairs are drawn in whatever order the rows come
+    if len({*table[:, -1]}) < 2:
         return UNINFORMED
-    table = np.column_stack([rows.column(name).to_numpy() for name in _MADE])
-    return fit_preferences(table, rows.column("quality").to_numpy() == 1)
+    model = QualityModel(fit_preferences(table[:, :-1], table[:, -1] == 1), 0.0)
+    strengths = rows.select(model.strength().alias("s"))
+    below = strengths.agg(F.percentile_approx("s", bad / n, 100_000)).first()[0]
+    above = strengths.filter(F.col("s") > below).agg(F.min("s")).first()[0]
+    return dataclasses.replace(model, cut=below if above is None else (below + above) / 2)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -4,7 +4,7 @@ Two tables make up an archive. ``payloads`` holds the bytes of each distinct
 payload once, under their SHA-256 digest. ``records`` holds the exact headers
 of every record and the digest of its payload. Joined on the digest, they give
 back the original records byte by byte; stored bytes that no longer match
-their digest raise an error.
+their digest raise an error, and so do headers that no longer fit their record.
 """
 
 from __future__ import annotations
@@ -63,31 +63,48 @@ def archive_pages(pages: DataFrame, root: str, date: str = "1970-01-01T00:00:00Z
         ("WARC-Profile", F.when(revisits, REVISIT_PROFILE)),
         ("WARC-Refers-To", F.when(revisits, _record_id(F.col("refers_to"), F.col("payload_sha256")))),
         ("Content-Type", "application/http; msgtype=response"), ("Content-Length", length.cast("string"))), F.lit("\r\n"))
-    records.select("page_id", "url", "record_type", "refers_to", header.alias("warc_header"), "http_header",
+    records.select("page_id", "url", "refers_to", header.alias("warc_header"), "http_header",
                    "payload_sha256").write.parquet(f"{root}/records")
     # Equal payloads are merged before they are shuffled.
     (digested.groupBy("payload_sha256").agg(F.first("payload").alias("payload")).write.parquet(f"{root}/payloads"))
 
 
+def _field(name: str) -> Column:
+    """A field's value in the stored header, '' where it has none."""
+    return F.regexp_extract("warc_header", rf"\r\n{name}: ([^\r\n]*)\r\n", 1)
+
+
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every record of an archive with its ``payload``, checked against its digest.
 
+    ``record_type`` is read from the stored header. It raises an error if the
+    header's length, payload digest or reference is not that of the record:
+    the HTTP header and, unless it is a revisit, the payload.
+
     Also ``payload_bytes`` and ``payload_sha1``, computed from the stored
-    bytes, and ``block``, the record's content: headers, and the payload unless
-    the record is a revisit. Columns that are not selected cost nothing.
+    bytes, and ``block``, the record's content. Columns that are not selected
+    cost nothing; the checks need the payload's length and digest only, so
+    they don't send its bytes through the join.
     """
     stored = spark.read.parquet(f"{root}/payloads")
     intact = F.when(F.sha2("payload", 256) == F.col("payload_sha256"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("archived payload does not match its digest "), F.col("payload_sha256"))))
     stored = stored.select("payload_sha256", intact.alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_sha1"))
-    content = F.when(F.col("record_type") == "revisit", F.lit("").cast("binary")).otherwise(F.col("payload"))
-    return spark.read.parquet(f"{root}/records").join(stored, "payload_sha256").withColumn(
-        "block", F.concat(F.col("http_header").cast("binary"), content))
+    joined = spark.read.parquet(f"{root}/records").join(stored, "payload_sha256")
+    revisit = _field("WARC-Type") == "revisit"
+    length = F.octet_length("http_header") + F.when(revisit, 0).otherwise(F.col("payload_bytes"))
+    refers = F.when(revisit, _record_id(F.col("refers_to"), F.col("payload_sha256"))).otherwise("")
+    fits = (_field("WARC-Type").isin("response", "revisit") & (_field("Content-Length") == length.cast("string")) & (_field("WARC-Refers-To") == refers)
+            & (_field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), F.col("payload_sha1"))))
+    checked = F.when(fits, _field("WARC-Type")).otherwise(
+        F.raise_error(F.concat(F.lit("archived header does not fit its record: "), F.col("warc_header"))))
+    content = F.when(revisit, F.lit("").cast("binary")).otherwise(F.col("payload"))
+    return joined.withColumn("record_type", checked).withColumn("block", F.concat(F.col("http_header").cast("binary"), content))
 
 
 def export_warc(spark: SparkSession, root: str, path: str, compression: str = "gzip") -> None:
     """Write the records of an archive as WARC files, which any WARC reader opens."""
     # The two line ends that close a record are the writer's separator.
     whole = F.concat(F.col("warc_header").cast("binary"), F.col("block")).cast("string")
-    read_archive(spark, root).select(whole).write.option("lineSep", "\r\n\r\n").option("compression", compression).text(path)
+    read_archive(spark, root).filter(F.col("record_type").isNotNull()).select(whole).write.option("lineSep", "\r\n\r\n").option("compression", compression).text(path)

@@ -8,10 +8,12 @@ import re
 import struct
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from invkit.llm import (bpe, components, decontamination, license_scan, packing, pii, quality_classifier, quality_rules,
@@ -182,6 +184,53 @@ def test_quality_statistics_and_votes(spark):
     assert quality_rules.judge(docs_of(spark, [])).count() == 0
 
 
+# Invented prose in languages whose function words the rules don't know.
+RUSSIAN = ("Вчера вечером мы долго гуляли по старому городу и говорили о том, как изменилась наша жизнь за последние годы. Сестра вспомнила дом у реки, "
+           "где летом собиралась вся семья, а отец рассказывал детям истории о далёких странах. Потом пошёл дождь, и нам пришлось спрятаться под крышей "
+           "маленького кафе. Там было тепло, пахло свежим хлебом, хозяйка принесла чай с мёдом и спросила, откуда мы приехали.")
+POLISH = ("Wczoraj wieczorem długo spacerowaliśmy po starym mieście i rozmawialiśmy o tym, jak zmieniło się nasze życie. Siostra przypomniała sobie dom nad "
+          "rzeką, gdzie latem spotykała się cała rodzina, a ojciec opowiadał dzieciom historie o dalekich krajach. Potem zaczął padać deszcz, więc "
+          "schowaliśmy się pod dachem małej kawiarni. Było tam ciepło, pachniało świeżym chlebem, właścicielka przyniosła herbatę z miodem.")
+CHINESE = ("昨天晚上我们在老城里走了很久,谈起这些年生活的变化。姐姐想起河边的房子,夏天全家人都在那里团聚,父亲给孩子们讲远方国家的故事。"
+           "后来下起了雨,我们只好躲进一家小咖啡馆。里面很暖和,有新鲜面包的香味,老板娘端来蜂蜜茶,问我们从哪里来。"
+           "我们坐到很晚才离开,街上已经没有人了,只有路灯照着潮湿的石板。第二天早晨,天空放晴,我们决定坐船去对岸看看。")
+
+
+def test_prose_in_other_languages_is_kept(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
+    more = docs.unionByName(docs_of(spark, [(-1, RUSSIAN), (-2, POLISH), (-3, CHINESE)]))
+    judged = {r.doc_id: r for r in quality_rules.judge(more).filter("doc_id < 0").collect()}
+    assert judged[-1].kept and judged[-2].kept and judged[-3].quality > 0.5
+    scored = {r.doc_id: r.predicted for r in quality_classifier.classify(more, labels).filter("doc_id < 0").collect()}
+    assert scored == {-1: 1, -2: 1, -3: 1}
+
+
+def test_statistics_equal_plain_python(spark):
+    pick = random.Random(5)
+    texts = [None, "", " \n", "#a |b|\n\n#a |b|\n x\n x ", "a b", "a b c", "a a a a", prose(1, 200)]
+    texts += ["".join(pick.choice("ab# \n\té😀") for _ in range(n)) for n in range(0, 400, 7)]
+    texts += [" ".join(pick.choice("abcdef") for _ in range(n)) for n in (50, 200, 3000)]
+    for row in quality_rules.text_statistics(docs_of(spark, list(enumerate(texts)))).collect():
+        text = texts[row.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = Counter(windows)
+        covered = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)}
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
+        assert tuple(row[c] for c in quality_rules.STATISTICS) == want, text
+
+
+def test_cut_comes_from_all_labels(spark):
+    # The sample holds a few dozen of 600 documents, of which every third is bad.
+    docs = [(i, prose(i, 60) if i % 3 else "$$ | " * (20 + i % 7) + prose(i, 30)) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in docs], "doc_id long, quality int")
+    model = quality_classifier.fit(docs_of(spark, docs), labels, max_rows=40)
+    rows = model.score(docs_of(spark, docs)).collect()
+    assert all((r.score >= quality_classifier.GOOD_FROM) == (r.doc_id % 3 > 0) for r in rows)
+
+
 def test_votes_are_weighed_by_agreement():
     found = quality_rules.estimate([((1, 1, -1), 40), ((1, 1, 1), 40), ((-1, -1, 1), 10), ((-1, -1, -1), 10)])
     assert found.rules[0] > 0.9 > 0.7 > found.rules[2]
@@ -231,6 +280,18 @@ def test_archive_round_trip(spark, tmp_path):
     assert records == len(pages)
 
 
+@pytest.mark.parametrize("found, put", [("Content-Length: ", "Content-Length: 1"), ("WARC-Type: revisit", "WARC-Type: response"),
+                                        ("WARC-Refers-To: <urn:uuid:", "WARC-Refers-To: <urn:uuid:0"), ("sha1:", "sha1:0"), ("WARC-Type", "Type")])
+def test_damaged_headers_are_noticed(spark, tmp_path, found, put):
+    warc_archive.archive_pages(spark.createDataFrame([(1, "u", "x" * 1000), (2, "u", "x" * 1000)], "page_id long, url string, html string"), str(tmp_path / "a"))
+    records = spark.read.parquet(str(tmp_path / "a/records"))
+    records.withColumn("warc_header", F.replace("warc_header", F.lit(found), F.lit(put))).write.parquet(str(tmp_path / "b/records"))
+    spark.read.parquet(str(tmp_path / "a/payloads")).write.parquet(str(tmp_path / "b/payloads"))
+    assert warc_archive.read_archive(spark, str(tmp_path / "a")).select("record_type").count() == 2
+    with pytest.raises(Exception, match="does not fit its record"):
+        warc_archive.read_archive(spark, str(tmp_path / "b")).select("record_type").collect()
+
+
 def test_each_notice_names_its_own_licence(spark):
     notices = license_scan.TEMPLATES + [
         ("MIT", "SPDX-License-Identifier: MIT"), ("GPL-2.0-only", "// SPDX-License-Identifier: (GPL-2.0-only"),

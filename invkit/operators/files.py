@@ -130,17 +130,23 @@ def required_positions(schema_fields: DataFrame, table: str = "raw_inventory") -
     return [p for p, _, _, mode in schemas.declared_fields(schema_fields, table) if mode.upper() == "REQUIRED"]
 
 
+def record_rules(schema_fields: DataFrame) -> dict[str, Column]:
+    """What a load demands of each data record: whether one breaks the rule, by the rule's name, in the order they are told."""
+    req_empty = F.lit(False)
+    for p in required_positions(schema_fields):
+        req_empty = req_empty | F.coalesce(F.try_element_at("fields", F.lit(p)) == F.lit(""), F.lit(False))
+    return {"field_count": F.size("fields") != RAW_FIELD_COUNT,
+            "quoted_line_break": F.exists("fields", lambda f: f.rlike("[\\r\\n]")), "required_empty": req_empty}
+
+
 def _load_stats(schema_fields: DataFrame) -> list[Column]:
     """Per-object aggregates over records read as CSV, for :func:`_load_verdict`."""
     record = ~F.col("by_line")
     data = record & (F.col("record_no") > 1)
-    line_break = F.exists("fields", lambda f: f.rlike("[\\r\\n]"))
-    req_empty = F.lit(False)
-    for p in required_positions(schema_fields):
-        req_empty = req_empty | F.coalesce(F.try_element_at("fields", F.lit(p)) == F.lit(""), F.lit(False))
+    count, line_break, req_empty = record_rules(schema_fields).values()
     stats = [F.max("utf8").alias("utf8"), F.max("n_bytes").alias("n_bytes"), F.count_if(data).alias("n_data"),
              F.coalesce(F.max(record & (F.col("record_no") == 1) & line_break), F.lit(False)).alias("header_break")]
-    for rule, broken in (("count", F.size("fields") != RAW_FIELD_COUNT), ("break", line_break), ("req", req_empty)):
+    for rule, broken in (("count", count), ("break", line_break), ("req", req_empty)):
         stats += [F.count_if(data & broken).alias(f"n_{rule}"),
                   F.min(F.when(data & broken, F.col("record_no"))).alias(f"r_{rule}")]
     return stats
@@ -186,14 +192,14 @@ def object_verdicts(landing: DataFrame, schema_fields: DataFrame, column: str =
     return stats.select("generation", _validation_reason(column).alias("verdict"), *_load_verdict())
 
 
-def bind_raw(records: DataFrame, schema_fields: DataFrame) -> DataFrame:
-    """Data records bound by position to the raw columns; an empty nullable field becomes NULL."""
+def bind_raw(records: DataFrame, schema_fields: DataFrame, *others: str) -> DataFrame:
+    """Data records bound by position to the raw columns, after the ``others`` as they are; an empty nullable field becomes NULL."""
     declared = schemas.declared_fields(schema_fields, "raw_inventory")
     cols = []
     for pos, name, _, mode in declared:
         v = F.try_element_at("fields", F.lit(pos))
         cols.append((v if mode.upper() == "REQUIRED" else F.nullif(v, F.lit(""))).alias(name))
-    return records.select(*cols)
+    return records.select(*others, *cols)
 
 
 def accepted_records(landing: DataFrame, schema_fields: DataFrame, checks: DataFrame | None = None,

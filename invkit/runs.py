@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from invkit import schemas
 from invkit.operators import anomalies, changes, cleaning, dependencies, files, kpi, notifications, pieces, profiling
-from invkit.plans import catalog, counts, history, layers, loading, sinks
+from invkit.plans import backfill, catalog, counts, history, layers, loading, salvage, sinks
 from invkit.functions.jsontext import with_tag_flags
 from invkit.session import ensure_conf, fresh_dir, run_ts_of
 from invkit.sources.landing import csv_records
@@ -383,6 +383,21 @@ def daily_cycle(spark: SparkSession, d: str) -> DataFrame:
     return layers.read_business(spark, paths.business)
 
 
+def salvage_rejected_exports(spark: SparkSession, d: str) -> DataFrame:
+    """Save the good records of exports that a load rejects whole, and set the bad ones aside with the rule they break."""
+    ensure_conf(spark)
+    root = fresh_dir(spark, "salvaged")
+    salvage.salvage_rejected(spark, _landing(spark, d), _schema_fields(spark, d), root)
+    return salvage.read_salvaged(spark, root)
+
+
+def business_backfill(spark: SparkSession, d: str) -> DataFrame:
+    """Rebuild the business counts of every past day from the exports landed by then."""
+    paths = layers.LayerPaths(fresh_dir(spark, "layers"))
+    backfill.backfill_business(spark, _landing(spark, d), _schema_fields(spark, d), paths.business, paths.lineage, run_ts_of(spark))
+    return layers.read_business(spark, paths.business).select("report_date", *schemas.KPI_KEYS, "resource_count")
+
+
 # ---- raw layer quality ----------------------------------------------------------
 
 def profile_table(spark: SparkSession, d: str) -> DataFrame:

@@ -28,8 +28,9 @@ PAIRS = 200_000
 #: Score at which a document counts as good.
 GOOD_FROM = 0.3
 
-#: Two characters of a script without blanks between words, about a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{2}"
+#: Two characters of a script without blanks between words, about a word: Thai to Burmese, Khmer, and Japanese and Chinese.
+#: One range spans them all, so that most characters are ruled out by a single comparison.
+UNSPACED = r"[\u0E00-\u9FFF&&[^\u10A0-\u177F\u1800-\u303F]]{2}"
 
 FEATURES = ["symbols", "bars", "shouting", "capitals", "digits", "variety", "word_length", "length", "line_length"]
 _MADE = [f"_quality_{name}" for name in FEATURES]

@@ -76,7 +76,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         left(r"[\p{L}\p{N}\s.,;:'\"()?-]+").alias("n_odd"), left("[^!]+").alias("n_marks"),
         left("[^A-ZÀ-Þ]+").alias("n_capitals"), F.size("_lines").cast("long").alias("n_lines"),
         F.size(F.filter(words, lambda w: w.isin(FUNCTION_WORDS))).cast("long").alias("n_function_words"),
-        left(r"[\P{L}A-Za-zÀ-ÖØ-öø-ÿŒœ]+").alias("n_foreign"),
+        left(r"[\x00-ÿŒœ\P{L}]+").alias("n_foreign"),
         F.ceil(F.log2(F.size(words) + 2)).cast("int").alias("_width"))
     numbers = [F.col(c) for c in made if c != "n_repeat_words"]
     windows = F.transform(words, lambda w, i: F.call_function("shiftleft", _window_hash(words, i), width).bitwiseOR(i.cast("bigint")))

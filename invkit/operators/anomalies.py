@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from invkit import schemas
 from invkit.functions.text import strip_ws
 from invkit.operators import files
+from invkit.session import fresh_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
 
@@ -142,29 +143,43 @@ def name_typos(trusted: DataFrame) -> DataFrame:
     are joined on what is left of them. Names that only number resources differ
     in digits alone; since one of the lost characters must not be a digit, long
     series of numbered names do not meet at all.
+
+    There are as many rests as characters, so they are joined as hashes and
+    never broadcast. The few pairs found are then compared as texts.
     """
     names = trusted.filter("resource_group <> '' AND resource_name <> ''").groupBy("resource_group", "resource_name").agg(
-        F.count(F.lit(1)).alias("rows"))
-    name = F.col("resource_name")
+        F.count(F.lit(1)).alias("rows")).withColumn("id", F.xxhash64("resource_group", "resource_name"))
+    path = fresh_dir(trusted.sparkSession, "resource_names")
+    names.write.parquet(path)
+    names = trusted.sparkSession.read.schema(names.schema).parquet(path)
+
+    def without(name: Column, i: Column) -> Column:
+        return F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))
 
-    def without(i: Column) -> Column:
-        rest = F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))
-        return F.struct(rest.alias("rest"), i.alias("at"), F.substring(name, i, F.lit(1)).alias("lost"))
+    def key(i: Column) -> Column:
+        name = F.col("resource_name")
+        return F.struct(F.xxhash64("resource_group", without(name, i)).alias("rest"), i.alias("at"), F.substring(name, i, F.lit(1)).alias("lost"))
 
-    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), without)
-    whole = F.array(F.struct(name.alias("rest"), F.lit(0).alias("at"), F.lit("").alias("lost")))
-    keyed = names.select("resource_group", name.alias("name"), "rows", F.explode(F.concat(whole, shorter)).alias("k")).select(
-        "resource_group", "name", "rows", "k.*")
+    whole = F.struct(F.xxhash64("resource_group", "resource_name").alias("rest"), F.lit(0).alias("at"), F.lit("").alias("lost"))
+    shorter = F.transform(F.sequence(F.lit(1), F.length("resource_name")), key)
+    keyed = names.select("id", F.explode(F.concat(F.array(whole), shorter)).alias("k")).select("id", "k.*")
     one = keyed.filter("at > 0 AND NOT lost RLIKE '[0-9]'").alias("one")
     other = keyed.alias("other")
     gap = F.abs(F.col("one.at") - F.col("other.at"))
     single = (F.col("other.at") == 0) | (gap == 0) | ((gap == 1) & (F.col("one.lost") == F.col("other.lost")))
+    met = one.join(other.hint("merge"), (F.col("one.rest") == F.col("other.rest")) & (F.col("one.id") != F.col("other.id")) & single).select(
+        F.col("one.id").alias("one_id"), F.col("one.at").alias("one_at"), F.col("other.id").alias("other_id"), F.col("other.at").alias("other_at"))
+
+    def named(side: str) -> DataFrame:
+        return names.select(F.col("id").alias(f"{side}_id"), F.struct("resource_group", F.col("resource_name").alias("name"), "rows").alias(side))
 
     def letters(side: str) -> Column:
         return F.regexp_replace(F.col(f"{side}.name"), "[0-9]", "")
 
-    pairs = one.join(other, (F.col("one.resource_group") == F.col("other.resource_group")) & (F.col("one.rest") == F.col("other.rest"))
-                     & (F.col("one.name") != F.col("other.name")) & single & (letters("one") != letters("other")))
+    pairs = met.join(named("one").hint("merge"), "one_id").join(named("other").hint("merge"), "other_id").filter(
+        (F.col("one.resource_group") == F.col("other.resource_group")) & (letters("one") != letters("other"))
+        & (without(F.col("one.name"), F.col("one_at")) == F.when(F.col("other_at") == 0, F.col("other.name")).otherwise(
+            without(F.col("other.name"), F.col("other_at")))))
     sides = F.array_sort(F.array(F.struct("one.name", "one.rows"), F.struct("other.name", "other.rows")))
     return pairs.select("one.resource_group", sides.alias("s")).distinct().select(
         "resource_group", F.col("s")[0]["name"].alias("name_a"), F.col("s")[1]["name"].alias("name_b"),

@@ -107,3 +107,11 @@ def test_typing_errors(spark, tables):
     assert sorted(map(tuple, anomalies.name_typos(made_up).collect())) == brute_typos(rows)
     trusted = cleaning.trusted_rows(read_table(spark, tables, "raw_inventory"), "2024-02-01").select("resource_group", "resource_name")
     assert sorted(map(tuple, anomalies.name_typos(trusted).collect())) == brute_typos(trusted.collect())
+
+
+def test_what_is_left_of_names_is_never_broadcast(spark, capsys):
+    names = spark.createDataFrame([("g", "abc"), ("g", "abd")], "resource_group string, resource_name string")
+    pairs = anomalies.name_typos(names)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in pairs.collect()] == [("g", "abc", "abd", 1, 1)]

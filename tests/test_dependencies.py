@@ -43,3 +43,10 @@ def test_rules_and_the_rows_that_break_them(spark):
 def test_an_empty_table_has_no_rules(spark):
     merged = dependencies.merged_rows(spark.createDataFrame([], "a string, b string, c string"), [*"abc"])
     assert dependencies.column_dependencies(merged, [*"abc"]) == {}
+
+
+def test_rules_that_a_third_of_the_rows_break_are_not_counted_in_full(spark):
+    rows = [(str(i % 50), str(i % 3), str(i % 50 // 7)) for i in range(3000)]
+    merged = dependencies.merged_rows(spark.createDataFrame(rows, [*"abc"]), [*"abc"]).cache()
+    rules = [dependencies.Rule((a,), c) for a in range(3) for c in range(3) if a != c]
+    assert dependencies._possible(merged, rules) == [dependencies.Rule((0,), 2)]

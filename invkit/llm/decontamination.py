@@ -18,10 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invkit.llm.shared import bound_batches, materialize
+from invkit.llm.shared import materialize
+from invkit.session import bound_batches
 
 #: Words that document and item must share in a row.
 SPAN = 10
@@ -130,6 +132,17 @@ def _spots(words: np.ndarray, bounds: np.ndarray, at: np.ndarray, keys: np.ndarr
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, bounds), pa.int32()), rows)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` with about ``PIECE`` bytes of text at a time: hashes take many times the room of their text."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PIECE, side="right"))
+        stop = max(stop, start + 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def _scanned(texts: DataFrame, key: str, span: int, gram: int, bitmap: bytes | None, short: list[int]) -> DataFrame:
     """``key``, ``n_words`` and ``spots`` of each row of ``texts`` (``key``, ``text``).
 
@@ -141,20 +154,23 @@ def _scanned(texts: DataFrame, key: str, span: int, gram: int, bitmap: bytes | N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if bitmap is None else np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").view(bool)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             words, bounds = word_hashes(batch.column(1))
             lengths = np.diff(bounds)
-            found = [(*_fingerprints(words, bounds, span, gram), gram)]
+
+            def probable(at: np.ndarray, keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+                if known is None:
+                    return at, keys, size
+                held = known[(keys & _U(len(known) - 1)).astype(np.int64)]
+                at, keys = at[held], keys[held]
+                inside = at + size <= bounds[np.searchsorted(bounds, at, side="right")]
+                return at[inside], keys[inside], size
+
+            found = [probable(*_fingerprints(words, bounds, span, gram), gram)]
             for size in short if known is not None else range(1, span):
                 keys = gram_hashes(words, size)
                 at = bounds[:-1][lengths == size] if known is None else np.arange(len(keys))
-                found.append((at, keys[at], size))
-            if known is not None:
-                kept = [known[(keys & _U(len(known) - 1)).astype(np.int64)] for _, keys, _ in found]
-                found = [(at[k], keys[k], size) for k, (at, keys, size) in zip(kept, found)]
-                ends = [np.searchsorted(bounds, at, side="right") for at, _, _ in found]
-                inside = [at + size <= bounds[e] for e, (at, _, size) in zip(ends, found)]
-                found = [(at[k], keys[k], size) for k, (at, keys, size) in zip(inside, found)]
+                found.append(probable(at, keys[at], size))
             spots = _spots(words, bounds, *[np.concatenate(x) for x in (
                 [at for at, _, _ in found], [keys for _, keys, _ in found],
                 [np.full(len(at), size, np.int64) for at, _, size in found])], span - gram, int(known is None))

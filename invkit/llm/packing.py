@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from invkit.llm.bpe import chunks, token_ids
-from invkit.llm.shared import bound_batches, text_or_empty
+from invkit.llm.shared import text_or_empty
+from invkit.session import bound_batches
 
 #: Tokens of a full sequence; a power of two.
 LENGTH = 2048

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invkit.llm.components import smallest_reachable
-from invkit.llm.shared import bound_batches, materialize
+from invkit.llm.shared import materialize
+from invkit.session import bound_batches
 
 #: Groups of segments that form the grid.
 GROUPS = 6

@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invkit.llm.decontamination import gram_hashes, word_hashes
-from invkit.llm.shared import bound_batches, broadcast_if_small, text_or_empty
+from invkit.llm.shared import broadcast_if_small, text_or_empty
+from invkit.session import bound_batches
 
 #: Words in a row that make a repeated passage.
 SPAN = 13

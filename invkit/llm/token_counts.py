@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invkit.llm.bpe import chunks, token_counter
-from invkit.llm.shared import bound_batches, text_or_empty
+from invkit.llm.shared import text_or_empty
+from invkit.session import bound_batches
 
 
 def count_tokens(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:

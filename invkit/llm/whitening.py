@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invkit.llm.eigen import largest
-from invkit.llm.shared import bound_batches
+from invkit.session import bound_batches
 
 #: Components kept.
 COMPONENTS = 32

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ def prose(seed: int, n: int) -> str:
     return " ".join("".join(pick.choice("abcdefgh") for _ in range(pick.randrange(2, 7))) for _ in range(n))
 
 
+def test_texts_are_hashed_a_megabyte_at_a_time():
+    texts = pa.array(["a" * n for n in (700_000, 300_000, 100_000, 3_000_000, 0, 5)])
+    whole = pa.record_batch([pa.array(range(6)), texts], ["doc_id", "text"]).slice(1)
+    parts = list(decontamination._parts(whole))
+    assert [p.column(0).to_pylist() for p in parts] == [[1, 2], [3], [4, 5]]
+
+
 def test_decontamination_equals_brute_force(spark):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

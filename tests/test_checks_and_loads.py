@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from invkit import runs, schemas
 from invkit.operators import files, notifications
+from invkit.sources import landing as landing_source
 from invkit.sources.tables import read_table
 from invkit.streaming import ingest, validate
 from invkit.streaming.common import write_parts
@@ -25,6 +26,24 @@ def test_header_with_a_quoted_line_break(spark):
     assert got == {'A,"B': (3, 2, False), "": (1, 0, False)}
 
 
+def test_objects_are_read_in_slices(spark, monkeypatch):
+    # Made-up objects whose line ends, quotes and characters lie across the slices; the last is not UTF-8.
+    texts = ['A,B\r\n"é\r\n😀",2\r\n\r\n3,"a""b"\r4,5\u2028 6', "", "\ufeffX\n", "\r\n1"]
+    landing = spark.createDataFrame([*enumerate([t.encode() for t in texts] + [b"A\n\xff\n"])], "generation long, content binary").coalesce(1)
+
+    def parsed():
+        return sorted(map(repr, landing_source.parse_objects(landing, "both").collect()))
+
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    whole = parsed()
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 16 << 20
+    monkeypatch.setattr(landing_source, "SLICE", 3)
+    assert parsed() == whole
+    records = {(r.generation, r.record_no): r.fields for r in landing_source.csv_records(landing).collect()}
+    assert records == {(0, 1): ["A", "B"], (0, 2): ["é\r\n😀", "2"], (0, 3): ["3", 'a"b'], (0, 4): ["4", "5\u2028 6"],
+                       (2, 1): ["\ufeffX"], (3, 1): ["1"]}
+
+
 def test_bad_rows_of_both_stages(spark, tmp_path):
     # Made-up rows: three cannot be cleaned, one has no id and is dropped, and one is clean.
     clean = dict.fromkeys(schemas.RAW_COLUMNS, "x") | {"tags": "{}"}

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from invkit import runs, schemas
@@ -44,6 +45,22 @@ def test_objects_are_read_in_slices(spark, monkeypatch):
                        (2, 1): ["\ufeffX"], (3, 1): ["1"]}
 
 
+def test_large_objects_never_reach_python_whole(spark, monkeypatch):
+    most = 1 << 20
+    text = b"A,B\n" + b"1,2\n" * most  # made up, a little over four slices
+    landing = spark.createDataFrame([(1, text), (2, b""), (3, None)], "generation long, content binary")
+    assert landing_source.csv_records(landing).count() == most + 1
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({**dict.fromkeys(landing_source.PARSED_SCHEMA.fieldNames()), "generation": batch["generation"],
+                                "n_bytes": [len(c or b"") for c in batch["content"]]})
+
+    monkeypatch.setattr(landing_source, "_parser", lambda *_: sizes)
+    rows = landing_source.parse_objects(landing, "both").groupBy("generation").agg(F.max("n_bytes"), F.sum("n_bytes")).collect()
+    assert sorted(map(tuple, rows)) == [(1, most, 2 * len(text)), (2, 0, 0), (3, 0, 0)]
+
+
 def test_bad_rows_of_both_stages(spark, tmp_path):
     # Made-up rows: three cannot be cleaned, one has no id and is dropped, and one is clean.
     clean = dict.fromkeys(schemas.RAW_COLUMNS, "x") | {"tags": "{}"}

@@ -61,6 +61,20 @@ def test_large_objects_never_reach_python_whole(spark, monkeypatch):
     assert sorted(map(tuple, rows)) == [(1, most, 2 * len(text)), (2, 0, 0), (3, 0, 0)]
 
 
+def test_python_gets_few_bytes_at_a_time(spark):
+    text = b"A,B\n" + b"1,2\n" * 50_000  # made up, about 200 kB
+    landing = spark.createDataFrame([(n, text) for n in range(40)], "generation long, content binary").coalesce(1)
+    assert landing_source.csv_records(landing).count() == 40 * 50_001
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n_bytes": [sum(map(len, batch["content"]))]})
+
+    held = [r.n_bytes for r in landing.mapInPandas(sizes, "n_bytes long").collect()]
+    assert sum(held) == 40 * len(text)
+    assert max(held) <= (1 << 20) + len(text)
+
+
 def test_bad_rows_of_both_stages(spark, tmp_path):
     # Made-up rows: three cannot be cleaned, one has no id and is dropped, and one is clean.
     clean = dict.fromkeys(schemas.RAW_COLUMNS, "x") | {"tags": "{}"}
